@@ -178,3 +178,114 @@ def load_audit(drop: Drop) -> DataFrame:
     return grid.join(counts, [scope, "stage", "table_name"], "left").select(
         scope, "stage", "table_name",
         F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
+
+
+# --- DuckDB SQL stating the same results (used by the tests) ----------------
+
+def _pct(num: str, den: str) -> str:
+    from forecourt.operators.reports import half_up_pct_sql
+    return half_up_pct_sql(num, den)
+
+
+REJECTED_ORDERS_SQL = """
+WITH cc AS (SELECT * FROM raw_customers WHERE first_name IS NOT NULL AND last_name IS NOT NULL),
+cf AS (SELECT * FROM raw_fuel
+       WHERE fuel_type IS NOT NULL AND amount IS NOT NULL AND fuel_price IS NOT NULL),
+ct AS (SELECT * FROM raw_trailers
+       WHERE trailer_status IS NOT NULL
+         AND (trailer_status IN ('rented', 'reserved')
+              AND (start_date IS NULL OR end_date IS NULL OR end_date < start_date)) IS NOT TRUE),
+cp AS (SELECT * FROM raw_products WHERE (quantity < 0 OR price <= 0) IS NOT TRUE),
+pt AS (SELECT * FROM ct
+       WHERE registry_number IS NULL OR regexp_full_match(registry_number, '[0-9]+')),
+judged AS (
+  SELECT o.*, CASE
+    WHEN (o.customer_id NOT IN (SELECT customer_id FROM cc WHERE cc.drop_month = o.drop_month))
+         IS TRUE THEN 'customer_ref'
+    WHEN (o.fuel_id NOT IN (SELECT fuel_id FROM cf WHERE cf.drop_month = o.drop_month))
+         IS TRUE THEN 'fuel_ref'
+    WHEN o.trailer_id IS NOT NULL AND (o.trailer_id NOT IN
+         (SELECT trailer_id FROM ct WHERE ct.drop_month = o.drop_month)) IS TRUE THEN 'trailer_ref'
+    WHEN o.product_id IS NOT NULL AND (o.product_id NOT IN
+         (SELECT product_id FROM cp WHERE cp.drop_month = o.drop_month)) IS TRUE THEN 'product_ref'
+    WHEN (o.customer_id IN (SELECT customer_id FROM cc WHERE cc.drop_month = o.drop_month)
+              AND o.fuel_id IN (SELECT fuel_id FROM cf WHERE cf.drop_month = o.drop_month)
+              AND (o.trailer_id IS NULL OR o.trailer_id IN
+                   (SELECT trailer_id FROM pt WHERE pt.drop_month = o.drop_month))
+              AND (o.product_id IS NULL OR o.product_id IN
+                   (SELECT product_id FROM cp WHERE cp.drop_month = o.drop_month))) IS NOT TRUE
+         THEN 'not_promoted'
+    WHEN o.order_date IS NULL OR o.order_date NOT BETWEEN
+         CAST(CAST(strptime(o.drop_month || '_01', '%Y_%m_%d') AS DATE) - INTERVAL 35 MONTH AS DATE)
+         AND CAST(CAST(strptime(o.drop_month || '_01', '%Y_%m_%d') AS DATE) + INTERVAL 1 MONTH
+                  + INTERVAL 365 DAY AS DATE) THEN 'date_outside_calendar'
+  END AS reason
+  FROM raw_orders o)
+SELECT drop_month, order_id, order_status, order_date, customer_id, trailer_id, product_id,
+       fuel_id, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_ORDER_LINES_SQL = """
+SELECT drop_month, order_id, CAST(COUNT(*) AS BIGINT) AS copies,
+       COUNT(DISTINCT (order_status, order_date, customer_id, trailer_id, product_id, fuel_id)) = 1
+         AS identical
+FROM raw_orders GROUP BY drop_month, order_id HAVING COUNT(*) > 1
+"""
+
+LATE_ORDERS_SQL = """
+SELECT drop_month, order_id, order_date,
+       CAST((CAST(substr(drop_month, 1, 4) AS INTEGER) * 12 + CAST(substr(drop_month, 6, 2) AS INTEGER))
+            - (year(order_date) * 12 + month(order_date)) AS INTEGER) AS months_off
+FROM raw_orders
+WHERE order_date IS NOT NULL AND strftime(order_date, '%Y_%m') <> drop_month
+"""
+
+FUEL_PRICE_OUTLIERS_SQL = """
+WITH priced AS (SELECT * FROM raw_fuel WHERE fuel_type IS NOT NULL AND fuel_price IS NOT NULL),
+counts AS (SELECT drop_month, fuel_type, fuel_price, COUNT(*) AS n FROM priced GROUP BY ALL),
+mode AS (SELECT drop_month, fuel_type, fuel_price AS month_price FROM (
+           SELECT *, ROW_NUMBER() OVER (PARTITION BY drop_month, fuel_type
+                                        ORDER BY n DESC, fuel_price ASC) AS rn FROM counts)
+         WHERE rn = 1)
+SELECT p.drop_month, p.fuel_id, p.fuel_type, p.fuel_price, m.month_price,
+       p.fuel_price - m.month_price AS diff
+FROM priced p JOIN mode m USING (drop_month, fuel_type)
+WHERE p.fuel_price <> m.month_price
+"""
+
+TRAILER_REGISTRY_AUDIT_SQL = """
+SELECT drop_month,
+       CASE WHEN registry_number IS NULL THEN 'null'
+            WHEN regexp_full_match(registry_number, '[0-9]+') THEN 'digits'
+            ELSE 'rejected' END AS outcome,
+       CAST(COUNT(*) AS BIGINT) AS trailers
+FROM raw_trailers
+WHERE trailer_status IS NOT NULL
+  AND (trailer_status IN ('rented', 'reserved')
+       AND (start_date IS NULL OR end_date IS NULL OR end_date < start_date)) IS NOT TRUE
+GROUP BY ALL
+"""
+
+ORDER_STATUS_MIX_SQL = f"""
+SELECT drop_month, order_status, lines,
+       CAST({_pct('lines', 'month_lines')} AS DECIMAL(5,2)) AS share_pct
+FROM (SELECT *, SUM(lines) OVER (PARTITION BY drop_month) AS month_lines
+      FROM (SELECT drop_month, order_status, CAST(COUNT(*) AS BIGINT) AS lines
+            FROM raw_orders GROUP BY ALL))
+"""
+
+CUSTOMER_STATUS_MIX_SQL = """
+SELECT drop_month, customer_status, CAST(COUNT(*) AS BIGINT) AS customers,
+       CAST(COUNT(*) FILTER (WHERE customer_status = 'active') AS BIGINT) AS active
+FROM raw_customers WHERE first_name IS NOT NULL AND last_name IS NOT NULL
+GROUP BY ALL
+"""
+
+FUEL_VOLUME_BY_TYPE_SQL = """
+SELECT drop_month, fuel_type, CAST(COUNT(*) AS BIGINT) AS transactions,
+       CAST(SUM(amount) AS BIGINT) AS litres,
+       CAST(SUM(CAST(amount AS DECIMAL(38,0)) * fuel_price * 0.01) AS DECIMAL(18,2)) AS value
+FROM raw_fuel
+WHERE fuel_type IS NOT NULL AND amount IS NOT NULL AND fuel_price IS NOT NULL
+GROUP BY ALL
+"""

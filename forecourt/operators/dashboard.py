@@ -73,3 +73,40 @@ def name_slicer_values(rolling: DataFrame) -> DataFrame:
 def dash_name_slicer(rolling: DataFrame, name: str = DEFAULT_NAME) -> DataFrame:
     """Running-spend rows of one exact customer name."""
     return rolling.filter(F.col("full_name") == F.lit(name))
+
+
+# --- DuckDB SQL stating the same results (used by the tests) ----------------
+
+def _over(view_sql_name: str, body: str) -> str:
+    from forecourt.operators import reports
+    source = getattr(reports, view_sql_name)
+    return f"WITH view AS ({source})\n{body}"
+
+
+DASH_FUEL_REVENUE_SQL = _over("TOP_FUEL_REVENUE_SQL", """
+SELECT fuel_type, CAST(SUM(total_cost) AS DECIMAL(18,2)) AS total_cost FROM view GROUP BY fuel_type
+""")
+
+DASH_ORDERS_PER_WEEK_SQL = _over("TOP_WEEKS_ORDERS_SQL", """
+SELECT week_period, CAST(SUM(weekly_orders) AS BIGINT) AS weekly_orders FROM view GROUP BY 1
+""")
+
+DASH_WEEKLY_REVENUE_SQL = _over("TOP_WEEKS_REVENUE_SQL", """
+SELECT week_period, CAST(SUM(weekly_revenue) AS DECIMAL(18,2)) AS weekly_revenue
+FROM view GROUP BY 1
+""")
+
+DASH_CUSTOMER_TREND_SQL = _over("ROLLING_ORDERS_SUM_SQL", """
+SELECT full_name, dist_date, CAST(SUM(rolling_sum_over_orders) AS DECIMAL(18,2))
+         AS rolling_sum_over_orders
+FROM view GROUP BY full_name, dist_date
+""")
+
+DASH_DATE_SLICER_SQL = _over("ROLLING_ORDERS_SUM_SQL", """
+SELECT * FROM view
+WHERE dist_date BETWEEN (SELECT MIN(dist_date) FROM view) AND (SELECT MAX(dist_date) FROM view)
+""")
+
+DASH_NAME_SLICER_SQL = _over("ROLLING_ORDERS_SUM_SQL", f"""
+SELECT * FROM view WHERE full_name = '{DEFAULT_NAME}'
+""")

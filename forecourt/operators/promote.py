@@ -69,3 +69,26 @@ def production(drop: Drop) -> Drop:
                 trailers=promote_trailers(parents.trailers, drop.scope),
                 products=promote_products(parents.products, drop.scope),
                 orders=promote_orders(drop), scope=drop.scope)
+
+
+# --- DuckDB SQL stating the same results (used by the tests) ----------------
+
+PROMOTE_MASTER_DATA_SQL = """
+SELECT customer_id, first_name, last_name, customer_status, drop_month
+FROM raw_customers WHERE first_name IS NOT NULL AND last_name IS NOT NULL
+"""
+
+PROMOTE_FUEL_SQL = """
+SELECT fuel_id, fuel_type, amount, fuel_price, drop_month FROM raw_fuel
+WHERE fuel_type IS NOT NULL AND amount IS NOT NULL AND fuel_price IS NOT NULL
+"""
+
+PROMOTE_TRAILERS_SQL = """
+SELECT trailer_id, CAST(registry_number AS INTEGER) AS registry_number, trailer_status,
+       start_date, end_date, drop_month
+FROM raw_trailers
+WHERE trailer_status IS NOT NULL
+  AND (trailer_status IN ('rented', 'reserved')
+       AND (start_date IS NULL OR end_date IS NULL OR end_date < start_date)) IS NOT TRUE
+  AND (registry_number IS NULL OR regexp_full_match(registry_number, '[0-9]+'))
+"""

@@ -235,3 +235,76 @@ def removed_counts(drop: Drop) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+# --- DuckDB SQL stating the same results (used by the tests) ----------------
+# Rules are written as the DELETE predicates they stand for: a row goes when
+# the predicate IS TRUE.  Order rules use correlated NOT IN, so three-valued
+# logic applies exactly as written.
+
+CLEAN_CUSTOMERS_SQL = """
+SELECT * FROM raw_customers WHERE first_name IS NOT NULL AND last_name IS NOT NULL
+"""
+
+CLEAN_FUEL_SQL = """
+SELECT * FROM raw_fuel
+WHERE fuel_type IS NOT NULL AND amount IS NOT NULL AND fuel_price IS NOT NULL
+"""
+
+CLEAN_TRAILER_STATUS_SQL = """
+SELECT * FROM raw_trailers WHERE trailer_status IS NOT NULL
+"""
+
+CLEAN_TRAILER_PERIOD_SQL = """
+SELECT * FROM raw_trailers
+WHERE (trailer_status IN ('rented', 'reserved')
+       AND (start_date IS NULL OR end_date IS NULL OR end_date < start_date)) IS NOT TRUE
+"""
+
+CLEAN_PRODUCTS_SQL = """
+SELECT * FROM raw_products WHERE (quantity < 0 OR price <= 0) IS NOT TRUE
+"""
+
+CLEANED_PARENTS_CTE = f"""
+cc AS ({CLEAN_CUSTOMERS_SQL}),
+cf AS ({CLEAN_FUEL_SQL}),
+ct AS (SELECT * FROM raw_trailers
+       WHERE trailer_status IS NOT NULL
+         AND (trailer_status IN ('rented', 'reserved')
+              AND (start_date IS NULL OR end_date IS NULL OR end_date < start_date)) IS NOT TRUE),
+cp AS ({CLEAN_PRODUCTS_SQL})
+"""
+
+REQUIRED_REFS_FAIL = """(
+  (o.customer_id NOT IN (SELECT customer_id FROM cc WHERE cc.drop_month = o.drop_month)) IS TRUE
+  OR (o.fuel_id NOT IN (SELECT fuel_id FROM cf WHERE cf.drop_month = o.drop_month)) IS TRUE)"""
+
+TRAILER_REF_FAIL = """(o.trailer_id IS NOT NULL AND
+  (o.trailer_id NOT IN (SELECT trailer_id FROM ct WHERE ct.drop_month = o.drop_month)) IS TRUE)"""
+
+PRODUCT_REF_FAIL = """(o.product_id IS NOT NULL AND
+  (o.product_id NOT IN (SELECT product_id FROM cp WHERE cp.drop_month = o.drop_month)) IS TRUE)"""
+
+ORDER_SELECT = ("o.order_id, o.order_status, o.order_date, o.customer_id, o.trailer_id, "
+                "o.product_id, o.fuel_id, o.drop_month")
+
+CLEAN_ORDERS_REQUIRED_REFS_SQL = f"""
+WITH {CLEANED_PARENTS_CTE}
+SELECT {ORDER_SELECT} FROM raw_orders o WHERE NOT {REQUIRED_REFS_FAIL}
+"""
+
+CLEAN_ORDERS_TRAILER_REF_SQL = f"""
+WITH {CLEANED_PARENTS_CTE}
+SELECT {ORDER_SELECT} FROM raw_orders o WHERE NOT {TRAILER_REF_FAIL}
+"""
+
+CLEAN_ORDERS_PRODUCT_REF_SQL = f"""
+WITH {CLEANED_PARENTS_CTE}
+SELECT {ORDER_SELECT} FROM raw_orders o WHERE NOT {PRODUCT_REF_FAIL}
+"""
+
+CLEAN_AND_VALIDATE_SQL = f"""
+WITH {CLEANED_PARENTS_CTE}
+SELECT {ORDER_SELECT} FROM raw_orders o
+WHERE NOT {REQUIRED_REFS_FAIL} AND NOT {TRAILER_REF_FAIL} AND NOT {PRODUCT_REF_FAIL}
+"""

@@ -202,3 +202,165 @@ def month_over_month_revenue(fact: DataFrame, months: DataFrame,
     change = F.when(F.col("prev_revenue") != 0,
                     pct_of(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue"), 12, 2))
     return joined.select(scope, "revenue", "prev_revenue", change.alias("change_pct"))
+
+
+# --- DuckDB SQL stating the same results (used by the tests) ----------------
+
+def half_up_pct_sql(num: str, den: str, scale_digits: int = 2) -> str:
+    """SQL for num x 100 / den rounded half away from zero, in exact integers.
+
+    ``num`` and ``den`` must be integer expressions (counts, or cents).
+    """
+    unit = 10 ** scale_digits
+    return (f"CASE WHEN ({den}) = 0 THEN NULL ELSE "
+            f"CAST(sign({num}) * sign({den}) * ((2 * abs(CAST({num} AS HUGEINT)) * 100 * {unit} "
+            f"+ abs({den})) // (2 * abs(CAST({den} AS HUGEINT)))) AS DECIMAL(38,0)) "
+            f"/ {unit}::DECIMAL(38,0) END")
+
+
+def _cents(expr: str) -> str:
+    return f"CAST(({expr}) * 100 AS HUGEINT)"
+
+
+def report_sql(body: str) -> str:
+    from forecourt.operators.star import FACT_LINES_CTE
+    return f"WITH {FACT_LINES_CTE}, done AS (SELECT * FROM fact WHERE order_status = 'completed')\n{body}"
+
+
+ROLLING_ORDERS_SUM_SQL = report_sql("""
+SELECT drop_month, customer_id, full_name, order_date AS dist_date,
+       CAST(SUM(day_total) OVER (PARTITION BY drop_month, customer_id ORDER BY order_date)
+            AS DECIMAL(18,2)) AS rolling_sum_over_orders
+FROM (SELECT drop_month, customer_id, full_name, order_date, SUM(total_cost) AS day_total
+      FROM fact GROUP BY ALL)
+""")
+
+TOP_CUSTOMERS_SQL = report_sql("""
+SELECT drop_month, customer_name, customer_id, order_count, rnk,
+       CAST(CASE rnk WHEN 1 THEN 0.15 WHEN 2 THEN 0.10 ELSE 0.05 END AS DECIMAL(3,2))
+         AS discount_percentage
+FROM (SELECT drop_month, customer_id,
+             COALESCE(first_name, '') || ' ' || COALESCE(last_name, '') AS customer_name,
+             CAST(COUNT(order_id) AS BIGINT) AS order_count,
+             CAST(DENSE_RANK() OVER (PARTITION BY drop_month ORDER BY COUNT(order_id) DESC)
+                  AS BIGINT) AS rnk
+      FROM done WHERE order_date >= CAST(as_of - INTERVAL 6 MONTH AS DATE)
+      GROUP BY drop_month, customer_id, first_name, last_name)
+WHERE rnk <= 3
+""")
+
+TOP_FUEL_REVENUE_SQL = report_sql("""
+SELECT drop_month, fuel_type, CAST(SUM(fuel_cost) AS DECIMAL(18,2)) AS total_cost
+FROM done GROUP BY drop_month, fuel_type
+""")
+
+TOP_SPENDERS_SQL = report_sql("""
+SELECT drop_month, full_name, total_cost AS total_spend
+FROM (SELECT *, RANK() OVER (PARTITION BY drop_month ORDER BY total_cost DESC) AS rnk FROM done)
+WHERE rnk <= 5
+""")
+
+TOP_SPENDERS_BY_CUSTOMER_SQL = report_sql("""
+SELECT drop_month, customer_id, full_name, total_spend, rnk
+FROM (SELECT drop_month, customer_id, full_name,
+             CAST(SUM(total_cost) AS DECIMAL(18,2)) AS total_spend,
+             CAST(RANK() OVER (PARTITION BY drop_month ORDER BY SUM(total_cost) DESC) AS BIGINT)
+               AS rnk
+      FROM done GROUP BY drop_month, customer_id, full_name)
+WHERE rnk <= 5
+""")
+
+_WEEK = ("CASE WHEN day(order_date) <= 7 THEN 'Week 1' WHEN day(order_date) <= 14 THEN 'Week 2' "
+         "WHEN day(order_date) <= 21 THEN 'Week 3' ELSE 'Week 4+' END")
+
+TOP_WEEKS_ORDERS_SQL = report_sql(f"""
+SELECT drop_month, month, week_period, weekly_orders,
+       CAST({half_up_pct_sql('weekly_orders', 'month_total')} AS DECIMAL(9,2))
+         AS percentage_of_month
+FROM (SELECT *, SUM(weekly_orders) OVER (PARTITION BY drop_month, month) AS month_total
+      FROM (SELECT drop_month, strftime(order_date, '%Y-%m') AS month, {_WEEK} AS week_period,
+                   CAST(COUNT(DISTINCT order_date) AS BIGINT) AS weekly_orders
+            FROM done GROUP BY ALL))
+""")
+
+WEEKLY_ORDER_COUNT_SQL = report_sql(f"""
+SELECT drop_month, month, week_period, weekly_orders,
+       CAST({half_up_pct_sql('weekly_orders', 'month_total')} AS DECIMAL(9,2))
+         AS percentage_of_month
+FROM (SELECT *, SUM(weekly_orders) OVER (PARTITION BY drop_month, month) AS month_total
+      FROM (SELECT drop_month, strftime(order_date, '%Y-%m') AS month, {_WEEK} AS week_period,
+                   CAST(COUNT(*) AS BIGINT) AS weekly_orders
+            FROM done GROUP BY ALL))
+""")
+
+TOP_WEEKS_REVENUE_SQL = report_sql(f"""
+SELECT drop_month, month, week_period, CAST(revenue AS DECIMAL(18,2)) AS weekly_revenue,
+       CAST({half_up_pct_sql(_cents('revenue'), _cents('month_total'))} AS DECIMAL(9,2))
+         AS percentage_of_month
+FROM (SELECT *, SUM(revenue) OVER (PARTITION BY drop_month, month) AS month_total
+      FROM (SELECT drop_month, strftime(order_date, '%Y-%m') AS month, {_WEEK} AS week_period,
+                   SUM(total_cost) AS revenue
+            FROM done GROUP BY ALL))
+""")
+
+MONTHLY_KPIS_SQL = report_sql("""
+, months AS (SELECT DISTINCT drop_month FROM raw_orders),
+agg AS (SELECT drop_month, COUNT(*) AS fact_lines,
+               COUNT(*) FILTER (WHERE order_status = 'completed') AS completed_lines,
+               SUM(total_cost) FILTER (WHERE order_status = 'completed') AS revenue,
+               SUM(fuel_amount) FILTER (WHERE order_status = 'completed') AS litres,
+               COUNT(DISTINCT customer_id) FILTER (WHERE order_status = 'completed') AS buyers
+        FROM fact GROUP BY drop_month)
+SELECT m.drop_month, CAST(COALESCE(fact_lines, 0) AS BIGINT) AS fact_lines,
+       CAST(COALESCE(completed_lines, 0) AS BIGINT) AS completed_lines,
+       CAST(COALESCE(revenue, 0) AS DECIMAL(18,2)) AS completed_revenue,
+       CAST(COALESCE(litres, 0) AS DECIMAL(18,2)) AS completed_litres,
+       CAST(COALESCE(buyers, 0) AS BIGINT) AS buying_customers,
+       CASE WHEN COALESCE(completed_lines, 0) = 0 THEN NULL ELSE
+         CAST(CAST(sign(revenue) * ((2 * abs(CAST(revenue * 100 AS HUGEINT)) + completed_lines)
+              // (2 * completed_lines)) AS DECIMAL(38,0)) / 100::DECIMAL(38,0) AS DECIMAL(18,2))
+       END AS avg_completed_value
+FROM months m LEFT JOIN agg USING (drop_month)
+""")
+
+PRODUCT_REVENUE_BY_CATEGORY_SQL = report_sql("""
+SELECT drop_month, category, product_type, CAST(COUNT(*) AS BIGINT) AS units,
+       CAST(SUM(product_cost) AS DECIMAL(18,2)) AS revenue
+FROM done WHERE product_id IS NOT NULL GROUP BY ALL
+""")
+
+REVENUE_BY_QUARTER_SQL = report_sql("""
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter,
+       CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(total_cost) AS DECIMAL(18,2)) AS revenue
+FROM done GROUP BY ALL
+""")
+
+REVENUE_BY_WEEKDAY_SQL = report_sql("""
+SELECT drop_month, CAST(isodow(order_date) - 1 AS INTEGER) AS day_of_week,
+       dayname(order_date) AS day_name, isodow(order_date) >= 6 AS is_weekend,
+       CAST(COUNT(*) AS BIGINT) AS order_lines, CAST(SUM(total_cost) AS DECIMAL(18,2)) AS revenue
+FROM done GROUP BY ALL
+""")
+
+FLEET_CUSTOMER_SHARE_SQL = report_sql(f"""
+SELECT drop_month, customer_id, full_name, CAST(revenue AS DECIMAL(18,2)) AS revenue,
+       CAST({half_up_pct_sql(_cents('revenue'), _cents('month_total'))} AS DECIMAL(5,2)) AS share_pct
+FROM (SELECT *, MAX(revenue) OVER (PARTITION BY drop_month) AS top,
+             SUM(revenue) OVER (PARTITION BY drop_month) AS month_total
+      FROM (SELECT drop_month, customer_id, full_name, SUM(total_cost) AS revenue
+            FROM done GROUP BY ALL))
+WHERE revenue = top
+""")
+
+MONTH_OVER_MONTH_REVENUE_SQL = report_sql(f"""
+, months AS (SELECT DISTINCT drop_month FROM raw_orders),
+rev AS (SELECT m.drop_month, CAST(COALESCE(SUM(d.total_cost), 0) AS DECIMAL(18,2)) AS revenue,
+               CAST(substr(m.drop_month, 1, 4) AS INTEGER) * 12
+                 + CAST(substr(m.drop_month, 6, 2) AS INTEGER) AS ord
+        FROM months m LEFT JOIN done d USING (drop_month) GROUP BY m.drop_month)
+SELECT cur.drop_month, cur.revenue, prev.revenue AS prev_revenue,
+       CAST(CASE WHEN prev.revenue IS NULL OR prev.revenue = 0 THEN NULL ELSE
+            {half_up_pct_sql(_cents('cur.revenue - prev.revenue'), _cents('prev.revenue'))} END
+            AS DECIMAL(12,2)) AS change_pct
+FROM rev cur LEFT JOIN rev prev ON prev.ord = cur.ord - 1
+""")

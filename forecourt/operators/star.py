@@ -302,3 +302,77 @@ def fct_orders(drop: Drop) -> DataFrame:
 __all__ = ["MONEY", "Star", "date_key_lookup", "dim_customer", "dim_date", "dim_fuel",
            "dim_product", "dim_trailer", "dimensions", "fact_lines", "fct_orders",
            "keyed_parents", "order_costing", "order_enrich", "star_schema"]
+
+
+# --- DuckDB SQL stating the same results (used by the tests) ----------------
+# Order lines are judged with correlated IN / NOT IN subqueries, costed with
+# exact decimal multiplication, and dated with interval arithmetic.
+
+FACT_LINES_CTE = """
+cc AS (SELECT * FROM raw_customers WHERE first_name IS NOT NULL AND last_name IS NOT NULL),
+cf AS (SELECT * FROM raw_fuel
+       WHERE fuel_type IS NOT NULL AND amount IS NOT NULL AND fuel_price IS NOT NULL),
+ct AS (SELECT * FROM raw_trailers
+       WHERE trailer_status IS NOT NULL
+         AND (trailer_status IN ('rented', 'reserved')
+              AND (start_date IS NULL OR end_date IS NULL OR end_date < start_date)) IS NOT TRUE),
+cp AS (SELECT * FROM raw_products WHERE (quantity < 0 OR price <= 0) IS NOT TRUE),
+pt AS (SELECT * FROM ct
+       WHERE registry_number IS NULL OR regexp_full_match(registry_number, '[0-9]+')),
+po AS (SELECT * FROM raw_orders o
+       WHERE o.customer_id IN (SELECT customer_id FROM cc WHERE cc.drop_month = o.drop_month)
+         AND o.fuel_id IN (SELECT fuel_id FROM cf WHERE cf.drop_month = o.drop_month)
+         AND (o.trailer_id IS NULL
+              OR o.trailer_id IN (SELECT trailer_id FROM pt WHERE pt.drop_month = o.drop_month))
+         AND (o.product_id IS NULL
+              OR o.product_id IN (SELECT product_id FROM cp WHERE cp.drop_month = o.drop_month))),
+enriched AS (
+  SELECT po.drop_month, po.order_id, po.order_status, po.order_date, po.customer_id,
+         po.trailer_id, po.product_id, po.fuel_id, cc.first_name, cc.last_name,
+         cc.first_name || ' ' || cc.last_name AS full_name,
+         cf.fuel_type, cf.amount, cf.fuel_price, cp.product_type, cp.price,
+         CAST(cf.amount AS DECIMAL(18,2)) AS fuel_amount,
+         CAST(CAST(cf.amount AS DECIMAL(38,0)) * cf.fuel_price * 0.01 AS DECIMAL(18,2)) AS fuel_cost,
+         CAST(COALESCE(CAST(cp.price AS DECIMAL(38,0)) * 0.01, 0) AS DECIMAL(18,2)) AS product_cost,
+         CAST(CASE WHEN po.trailer_id IS NOT NULL THEN 50 ELSE 0 END AS DECIMAL(18,2)) AS trailer_cost,
+         CASE WHEN cp.product_id IS NULL THEN NULL
+              WHEN cp.product_type IN ('engine oil', 'windshield fluid', 'car bulb')
+              THEN 'Car Maintenance' ELSE 'Convenience Items' END AS category,
+         CAST(strptime(po.drop_month || '_01', '%Y_%m_%d') AS DATE) + INTERVAL 1 MONTH AS as_of
+  FROM po
+  JOIN cf ON cf.drop_month = po.drop_month AND cf.fuel_id = po.fuel_id
+  JOIN cc ON cc.drop_month = po.drop_month AND cc.customer_id = po.customer_id
+  LEFT JOIN cp ON cp.drop_month = po.drop_month AND cp.product_id = po.product_id),
+fact AS (
+  SELECT *, CAST(fuel_cost + product_cost + trailer_cost AS DECIMAL(18,2)) AS total_cost,
+         CAST(year(order_date) * 10000 + month(order_date) * 100 + day(order_date) AS BIGINT)
+           AS date_key
+  FROM enriched
+  WHERE order_date IS NOT NULL
+    AND order_date BETWEEN CAST(as_of - INTERVAL 36 MONTH AS DATE)
+                       AND CAST(as_of + INTERVAL 365 DAY AS DATE))
+"""
+
+PROMOTE_ORDERS_SQL = f"""
+WITH {FACT_LINES_CTE}
+SELECT order_id, order_status, order_date, customer_id, trailer_id, product_id, fuel_id,
+       drop_month FROM po
+"""
+
+ORDER_ENRICH_SQL = f"""
+WITH {FACT_LINES_CTE}
+SELECT drop_month, order_id, order_status, order_date, customer_id, trailer_id, product_id,
+       fuel_id, fuel_type, amount, fuel_price, product_type, price FROM enriched
+"""
+
+ORDER_COSTING_SQL = f"""
+WITH {FACT_LINES_CTE}
+SELECT drop_month, order_id, order_status, order_date, fuel_amount, fuel_cost, product_cost,
+       trailer_cost, CAST(fuel_cost + product_cost + trailer_cost AS DECIMAL(18,2)) AS total_cost
+FROM enriched
+"""
+
+DATE_KEY_LOOKUP_SQL = f"""
+WITH {FACT_LINES_CTE}
+SELECT drop_month, order_id, order_date, date_key, total_cost FROM fact
+"""

@@ -16,8 +16,7 @@ join:
   side (``spark.sql.adaptive.skewJoin.enabled``).
 
 A parent id that occurs twice in one scope would silently multiply order
-lines, so the parent side is grouped by key first and such an id fails the
-job with a clear error.
+lines, so such an id fails the job with a clear error instead.
 """
 
 from __future__ import annotations
@@ -36,16 +35,24 @@ def null_spread(key: Column, *salt: Column) -> Column:
 
 def unique_parent(parent: DataFrame, scope: str, key: str, columns: list[str],
                   what: str) -> DataFrame:
-    """One row per (scope, key) with ``columns``; a repeated key raises."""
-    agg = parent.groupBy(scope, key).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.first(c).alias(c) for c in columns])
-    guarded = F.when(F.col("_copies") > 1,
+    """``parent`` restricted to (scope, key, columns); a repeated key fails the job.
+
+    Repeats are found by counting keys alone (a hash aggregate over two
+    columns), reduced to at most one offending key per scope, and joined
+    back onto the parent rows as a broadcast of that small table; the
+    parent rows themselves are not regrouped.
+    """
+    repeated = parent.groupBy(scope, key).agg(F.count(F.lit(1)).alias("_copies")) \
+        .filter(F.col("_copies") > 1) \
+        .groupBy(scope).agg(F.min(key).alias("_repeated"))
+    # At most one row per scope (month), so the broadcast is bounded.
+    checked = parent.select(scope, key, *columns).join(F.broadcast(repeated), scope, "left")
+    guarded = F.when(F.col("_repeated").isNotNull(),
                      F.raise_error(F.concat(F.lit(f"duplicate {what} id "),
-                                            F.col(key).cast("string"),
+                                            F.col("_repeated").cast("string"),
                                             F.lit(" in "), F.col(scope).cast("string")))
                      ).otherwise(F.col(key))
-    return agg.select(F.col(scope), guarded.cast("bigint").alias(key), *columns)
+    return checked.select(F.col(scope), guarded.cast("bigint").alias(key), *columns)
 
 
 def lookup(left: DataFrame, parent: DataFrame, scope: str, left_key: str,

@@ -7,12 +7,18 @@ the same month is rebuilt, and identical wherever the dimension is used
     month_ordinal(drop_month) << 40  |  (1 + rank of the natural id within the month)
 
 The rank is computed without a global single-partition window: rows are
-range-partitioned by (month, id) and sorted within partitions, the result
-is checkpointed to the shared checkpoint folder (so every later use sees
-the same rows in the same places, even after an executor loss), and each
+range-partitioned by (month, id) and sorted within partitions, and each
 partition's offset within its month comes from a small table of
 per-partition counts (one row per partition and month).  Keys of different
 months never collide, so a month can be rebuilt on its own.
+
+The keys are a deterministic function of the input rows: range bounds are
+sampled with fixed seeds, (month, id) is unique so the order within a
+partition is fixed, and the partition count is explicit.  A recomputation
+after a lost executor therefore yields the same keys, and so does every
+plan that uses the same dimension.  ``materialize=True`` additionally
+checkpoints the ordered rows to the shared checkpoint folder, for inputs
+that are not themselves deterministic.
 """
 
 from __future__ import annotations
@@ -28,17 +34,19 @@ RANK_BITS = 40
 
 def with_surrogate_key(df: DataFrame, id_column: str, key_column: str,
                        month_column: str = "drop_month",
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None,
+                       materialize: bool = False) -> DataFrame:
     """``df`` with a positive bigint ``key_column``; (month, id) must be unique."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(partitions, F.col(month_column), F.col(id_column))
                .sortWithinPartitions(month_column, id_column)
                .withColumn("_part", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+               .withColumn("_pos", F.monotonically_increasing_id()))
+    if materialize:
+        checkpoint_dir(spark)
+        ordered = ordered.checkpoint(eager=True)
     spans = ordered.groupBy("_part", month_column).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(month_column).orderBy("_part") \

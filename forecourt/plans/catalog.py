@@ -266,3 +266,45 @@ def approx_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "approx", "audits", "dashboard", "promote",
     "quality", "reports", "star", "read_drop", "read_raw_table"}]
+
+
+# --- landing area -----------------------------------------------------------
+
+def latest_landed_as_of(files: DataFrame) -> str:
+    """Run date for the newest landed month: the first day of the month after it."""
+    from forecourt.sources.landing import path_month
+
+    label = files.select(F.max(path_month(F.col("path"))).alias("m")).first()["m"]
+    year, month = int(label[:4]), int(label[5:7])
+    year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return f"{year:04d}-{month:02d}-01"
+
+
+def month_scan(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    from forecourt.sources import landing
+    from forecourt.sources.tables import read_landing_files
+
+    files = read_landing_files(spark, data_dir)
+    as_of = as_of or latest_landed_as_of(files)
+    return landing.month_scan(files, as_of).select("path", "size_bytes", "modified_at")
+
+
+def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.sources import landing
+    from forecourt.sources.tables import read_landing_files
+
+    return landing.csv_ingest(read_landing_files(spark, data_dir), "orders")
+
+
+def source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.sources import landing
+    from forecourt.sources.tables import read_landing_files
+
+    return landing.source_lineage(read_landing_files(spark, data_dir))
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.sources import landing
+    from forecourt.sources.tables import read_landing_files
+
+    return landing.ingest_report(read_landing_files(spark, data_dir))

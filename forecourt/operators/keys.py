@@ -12,13 +12,13 @@ partition's offset within its month comes from a small table of
 per-partition counts (one row per partition and month).  Keys of different
 months never collide, so a month can be rebuilt on its own.
 
-The keys are a deterministic function of the input rows: range bounds are
-sampled with fixed seeds, (month, id) is unique so the order within a
-partition is fixed, and the partition count is explicit.  A recomputation
-after a lost executor therefore yields the same keys, and so does every
-plan that uses the same dimension.  ``materialize=True`` additionally
-checkpoints the ordered rows to the shared checkpoint folder, for inputs
-that are not themselves deterministic.
+The ordered rows are checkpointed to the shared checkpoint folder before
+the offsets are computed.  Range bounds come from sampling whose seed
+depends on the RDD id, so two evaluations of the same range shuffle can
+place rows differently; reading both the per-partition counts and the rows
+from one materialised copy keeps them consistent, and keeps the keys
+stable for every later use of the returned DataFrame, even after an
+executor is lost.
 """
 
 from __future__ import annotations
@@ -35,8 +35,11 @@ RANK_BITS = 40
 def with_surrogate_key(df: DataFrame, id_column: str, key_column: str,
                        month_column: str = "drop_month",
                        partitions: int | None = None,
-                       materialize: bool = False) -> DataFrame:
-    """``df`` with a positive bigint ``key_column``; (month, id) must be unique."""
+                       materialize: bool = True) -> DataFrame:
+    """``df`` with a positive bigint ``key_column``; (month, id) must be unique.
+
+    ``materialize=False`` skips the checkpoint; only for inputs evaluated once.
+    """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -253,8 +253,9 @@ def date_key_lookup(drop: Drop) -> DataFrame:
 def fact_lines(drop: Drop) -> DataFrame:
     """Fact rows without surrogate keys, with the attributes reports need."""
     dated = dated_lines(costed_lines(promoted_lines(drop)))
+    month = [] if drop.scope == "drop_month" else ["drop_month"]
     return dated.select(
-        drop.scope, "order_id", "order_status", "order_date", "date_key", "customer_id",
+        drop.scope, *month, "order_id", "order_status", "order_date", "date_key", "customer_id",
         "trailer_id", "product_id", "fuel_id", "first_name", "last_name",
         full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
         "fuel_type", "product_type",
@@ -376,3 +377,9 @@ DATE_KEY_LOOKUP_SQL = f"""
 WITH {FACT_LINES_CTE}
 SELECT drop_month, order_id, order_date, date_key, total_cost FROM fact
 """
+
+FACT_OUTPUT_SQL = f"""
+WITH {FACT_LINES_CTE}
+SELECT drop_month, order_id, order_status, order_date, fuel_amount, fuel_cost, product_cost,
+       trailer_cost, total_cost FROM fact
+"""

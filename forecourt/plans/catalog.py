@@ -308,3 +308,124 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     from forecourt.sources.tables import read_landing_files
 
     return landing.ingest_report(read_landing_files(spark, data_dir))
+
+
+# --- streams ----------------------------------------------------------------
+
+def stream_fuel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.session import scratch_path
+    from forecourt.streaming import running
+
+    return running.stream_fuel_revenue(spark, data_dir, scratch_path(spark, "stream_fuel_revenue"))
+
+
+def stream_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.session import scratch_path
+    from forecourt.streaming import running
+
+    return running.stream_order_counts(spark, data_dir, scratch_path(spark, "stream_order_counts"))
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.session import scratch_path
+    from forecourt.streaming import incremental
+
+    return incremental.incremental_refresh(spark, data_dir,
+                                           scratch_path(spark, "incremental_refresh"))
+
+
+# --- jobs that write layers -------------------------------------------------
+# Each writes under a new folder of the session's checkpoint location and
+# returns what the job's contract names, read back from what it wrote.
+
+def _root(spark: SparkSession, name: str) -> str:
+    from forecourt.session import scratch_path
+
+    return scratch_path(spark, name)
+
+
+def _latest_month_as_of(spark: SparkSession, data_dir: str) -> str:
+    orders = read_raw_table(spark, data_dir, "orders")
+    label = orders.agg(F.max("drop_month").alias("m")).first()["m"]
+    year, month = int(label[:4]), int(label[5:7])
+    year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return f"{year:04d}-{month:02d}-01"
+
+
+def monthly_run(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    from forecourt.plans import jobs
+
+    as_of = as_of or _latest_month_as_of(spark, data_dir)
+    return jobs.monthly_run(spark, data_dir, _root(spark, "monthly_run"), as_of)
+
+
+def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.plans import jobs
+
+    return jobs.backfill_months(spark, data_dir, _root(spark, "backfill_months"))
+
+
+def full_refresh(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    from forecourt.plans import jobs
+
+    month = month or jobs.previous_month(_latest_month_as_of(spark, data_dir))
+    return jobs.full_refresh(spark, data_dir, _root(spark, "full_refresh"), month)
+
+
+def promote_to_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.plans import jobs
+
+    return jobs.promote_to_production(spark, data_dir, _root(spark, "promote_to_production"))
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.plans import jobs
+
+    return jobs.star_schema_load(spark, data_dir, _root(spark, "star_schema_load"))
+
+
+def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.plans import jobs
+
+    return jobs.snapshot_archive(spark, data_dir, _root(spark, "snapshot_archive"))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.plans import jobs
+
+    return jobs.dashboard_refresh(spark, data_dir, _root(spark, "dashboard_refresh"))
+
+
+def view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.plans import jobs, publish
+
+    root = _root(spark, "view_publish")
+    jobs.star_schema_load(spark, data_dir, root)
+    return publish.publish_views(spark, f"{root}/star")
+
+
+def view_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.plans import jobs, publish
+
+    root = _root(spark, "view_export")
+    jobs.star_schema_load(spark, data_dir, root)
+    _, results, _ = jobs.publish_and_export(spark, root)
+    return publish.export_table(spark, results)
+
+
+def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.plans import jobs
+
+    root = _root(spark, "export_manifest")
+    jobs.star_schema_load(spark, data_dir, root)
+    _, _, summary = jobs.publish_and_export(spark, root)
+    return summary
+
+
+def landing_stage_load(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    from forecourt.plans import jobs
+    from forecourt.sources.tables import read_landing_files
+
+    files = read_landing_files(spark, data_dir)
+    as_of = as_of or latest_landed_as_of(files)
+    return jobs.landing_stage_load(spark, files, _root(spark, "landing_stage_load"), as_of)

@@ -110,8 +110,9 @@ def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out_header.append(header)
                 out_fields.append(record)
                 out_raw.append(_as_text(record))
-        yield pd.DataFrame({"path": out_path, "record_number": out_no, "header": out_header,
-                            "fields": out_fields, "raw": out_raw})
+        if out_path:
+            yield pd.DataFrame({"path": out_path, "record_number": out_no,
+                                "header": out_header, "fields": out_fields, "raw": out_raw})
 
 
 def split_records(files: DataFrame) -> DataFrame:

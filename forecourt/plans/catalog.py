@@ -76,10 +76,6 @@ def promote_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- star schema ------------------------------------------------------------
 
-def _parents(spark, data_dir):
-    return quality.clean_parents(read_drop(spark, data_dir))
-
-
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.keyed_dimension(read_drop(spark, data_dir), "dim_customer")
 
@@ -263,11 +259,6 @@ def approx_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_customers(read_raw_table(spark, data_dir, "orders"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "annotations", "approx", "audits", "dashboard", "promote",
-    "quality", "reports", "star", "read_drop", "read_raw_table"}]
-
-
 # --- landing area -----------------------------------------------------------
 
 def latest_landed_as_of(files: DataFrame) -> str:

@@ -327,7 +327,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- jobs that write layers -------------------------------------------------
 # Each writes under a new folder of the session's checkpoint location and
-# returns what the job's contract names, read back from what it wrote.
+# returns the job's result, read back from what it wrote.
 
 def _root(spark: SparkSession, name: str) -> str:
     from forecourt.session import scratch_path

@@ -1,4 +1,4 @@
-"""Each query against the DuckDB SQL that states its result, on the smallest test tables."""
+"""Each query against DuckDB SQL that states its result, on the smallest test tables."""
 
 from __future__ import annotations
 

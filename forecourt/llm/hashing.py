@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -39,3 +44,12 @@ def spans_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     sums = np.zeros(len(data) + 1, dtype="u8")
     np.cumsum(_BYTE[data] * power[:len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype("u8"))
+
+
+def chunks(batch: pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts of about ``size`` bytes of its column ``text``, never inside a text."""
+    if batch.num_rows:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()) // size
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import (
-    mixing, packing, pivot_search, rollups, shingle_join, tile_search, token_store, toxicity, url_filter,
+    mixing, packing, passages, pivot_search, rollups, shingle_join, tile_search, token_store, toxicity, url_filter,
 )
 from forecourt.llm.common import settled
 from forecourt.llm.tokens import BYTE_FILE, WORD_FILE, read_tokenizer
@@ -95,3 +95,9 @@ def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by shared shingles of five words."""
     return shingle_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document when passages of 50 bytes that an earlier document has are cut."""
+    return passages.cut_repeats(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.common import connected_components, settled
-from forecourt.llm.hashing import mixed, spans_hash
+from forecourt.llm.hashing import chunks, mixed, spans_hash
 
 WORDS = 5
-CHUNK_BYTES = 1 << 20
+BATCH_ROWS = 2_000_000
 FRAGMENT_ROWS = 1_500_000
 SEGMENTS = 8
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -61,13 +61,11 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     return sets
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Parts of a batch of about CHUNK_BYTES of text, with their shingle sets."""
-    texts = batch["text"].to_pylist()
-    size = np.cumsum([len(t or "") for t in texts]) // CHUNK_BYTES
-    for part in np.unique(size):
-        a, b = np.searchsorted(size, [part, part + 1])
-        yield batch.slice(a, b - a), shingle_sets(texts[a:b])
+def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Small parts of the batches with their shingle sets."""
+    for batch in batches:
+        for part in chunks(batch):
+            yield part, shingle_sets(part["text"].to_pylist())
 
 
 def _set_key(shingles: np.ndarray) -> bytes | None:
@@ -78,11 +76,10 @@ def _set_key(shingles: np.ndarray) -> bytes | None:
 
 
 def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, sets in _chunks(batch):
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(map(_set_key, sets), pa.binary())],
-                names=["doc_id", "n", "key"])
+    for part, sets in _set_batches(batches):
+        yield pa.RecordBatch.from_arrays(
+            [part["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(map(_set_key, sets), pa.binary())],
+            names=["doc_id", "n", "key"])
 
 
 def _postings(fragments: int):
@@ -93,35 +90,40 @@ def _postings(fragments: int):
     """
     names = ["fragment", "hashes", "owner", "owners"]
 
+    def rows_of(sets: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys = np.array([0, *sets], dtype="u8")
+        shingle = np.concatenate(list(sets.values()))
+        owner = np.repeat(np.arange(1, len(keys), dtype="u4"), [len(s) for s in sets.values()])
+        order = np.argsort(shingle)
+        shingle, owner = shingle[order], owner[order]
+        new = np.diff(shingle, prepend=~shingle[:1]) != 0
+        alone = new & np.append(new[1:], True)
+        count = np.bincount(owner[~alone], minlength=len(keys))
+        known = np.flatnonzero(count)
+        rows = [(fragments + int(keys[1] % np.uint64(fragments)), b"", count[known].astype("<u4").tobytes(),
+                 keys[known].tobytes())]
+        owner[~alone] = 0
+        shingle, owner = shingle[new], owner[new]
+        fragment = ((shingle >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
+        cuts = np.flatnonzero(np.diff(fragment.astype("i8"), prepend=-1, append=-1))
+        for a, b in zip(cuts, cuts[1:]):
+            own, at = np.unique(owner[a:b], return_inverse=True)
+            rows.append((int(fragment[a]), shingle[a:b].astype("<u4").tobytes(),
+                         at.astype("<u2" if len(own) <= 1 << 16 else "<u4").tobytes(), keys[own].tobytes()))
+        for a in range(0, len(rows), 64):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip(zip(*rows[a:a + 64]), [pa.int32()] + 3 * [pa.binary()])], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = {}
-            for _, found in _chunks(batch):
-                sets.update((int.from_bytes(_set_key(s)[:8]), s) for s in found if len(s))
-            keys = np.array([0, *sets], dtype="u8")
-            if not sets:
-                continue
-            shingle = np.concatenate(list(sets.values()))
-            owner = np.repeat(np.arange(1, len(keys), dtype="u4"), [len(s) for s in sets.values()])
-            order = np.argsort(shingle)
-            shingle, owner = shingle[order], owner[order]
-            new = np.diff(shingle, prepend=~shingle[:1]) != 0
-            alone = new & np.append(new[1:], True)
-            count = np.bincount(owner[~alone], minlength=len(keys))
-            known = np.flatnonzero(count)
-            rows = [(fragments + int(keys[1] % np.uint64(fragments)), b"", count[known].astype("<u4").tobytes(),
-                     keys[known].tobytes())]
-            owner[~alone] = 0
-            shingle, owner = shingle[new], owner[new]
-            fragment = ((shingle >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-            cuts = np.flatnonzero(np.diff(fragment, prepend=fragments + 1, append=fragments + 1))
-            for a, b in zip(cuts, cuts[1:]):
-                own, at = np.unique(owner[a:b], return_inverse=True)
-                rows.append((int(fragment[a]), shingle[a:b].astype("<u4").tobytes(),
-                             at.astype("<u2" if len(own) <= 1 << 16 else "<u4").tobytes(), keys[own].tobytes()))
-            for a in range(0, len(rows), 64):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows[a:a + 64]), [pa.int32()] + 3 * [pa.binary()])], names=names)
+        sets, size = {}, 0
+        for _, found in _set_batches(batches):
+            sets.update((int.from_bytes(_set_key(s)[:8]), s) for s in found if len(s))
+            size += sum(map(len, found))
+            if size > BATCH_ROWS:
+                yield from rows_of(sets)
+                sets, size = {}, 0
+        if sets:
+            yield from rows_of(sets)
 
     return run
 
@@ -150,18 +152,17 @@ def _shared(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, sets in _chunks(batch):
-            rows = []
-            for key, shingles in zip(part["key"].to_pylist(), sets):
-                if _set_key(shingles) == key:
-                    cuts = np.searchsorted(shingles >> np.uint64(61), np.arange(SEGMENTS + 1))
-                    rows += [(key, len(shingles), i, shingles[a:b].view("i8"))
-                             for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), [pa.binary(), pa.int64(), pa.int32(), pa.list_(pa.int64())])],
-                    names=["key", "n", "segment", "shingles"])
+    types = [pa.binary(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
+    for part, sets in _set_batches(batches):
+        rows = []
+        for key, shingles in zip(part["key"].to_pylist(), sets):
+            if _set_key(shingles) == key:
+                cuts = np.searchsorted(shingles >> np.uint64(61), np.arange(SEGMENTS + 1))
+                rows += [(key, len(shingles), i, shingles[a:b].view("i8"))
+                         for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)],
+                                             names=["key", "n", "segment", "shingles"])
 
 
 def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:

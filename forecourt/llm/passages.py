@@ -32,8 +32,8 @@ from forecourt.llm.hashing import chunks, mixed, spans_hash
 LEAST = 50
 GRAM = 20
 REACH = LEAST - GRAM
-FRAGMENT_ROWS = 1_000_000
-BATCH_ROWS = 1_000_000
+FRAGMENT_ROWS = 500_000
+BATCH_ROWS = 400_000
 BIN_ROWS = 12_000
 _PLACED = "doc_id long, content long, covered binary, edges binary"
 
@@ -79,9 +79,13 @@ def _occurrences(fragments: int):
     types = [pa.int32()] + 5 * [pa.binary()]
 
     def rows_of(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        doc_id, content, place, anchor, around = (np.concatenate(x) for x in zip(*found))
+        docs = np.concatenate([x[0] for x in found])
+        base = np.cumsum([0] + [len(x[0]) for x in found])
+        owner = np.concatenate([x[1] + b for x, b in zip(found, base)])
+        place, anchor, around = (np.concatenate(x) for x in list(zip(*found))[2:])
+        doc_id = docs[owner, 0]
         order = np.lexsort((doc_id, around, anchor))
-        doc_id, content, place, anchor, around = (x[order] for x in (doc_id, content, place, anchor, around))
+        owner, doc_id, place, anchor, around = (x[order] for x in (owner, doc_id, place, anchor, around))
         new = np.diff(anchor, prepend=~anchor[:1]).astype(bool) | np.diff(around, prepend=~around[:1]).astype(bool)
         first = doc_id[np.flatnonzero(new)][np.cumsum(new) - 1] == doc_id
         fragment = (((anchor >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)).astype("i8")
@@ -91,8 +95,8 @@ def _occurrences(fragments: int):
         rows = []
         for a, b in zip(cuts, cuts[1:]):
             part = order[a:b]
-            docs, own = np.unique(np.stack([doc_id[part], content[part]], axis=1), axis=0, return_inverse=True)
-            rows.append((int(fragment[part[0]]), docs.tobytes(), own.astype("<u4").tobytes(), place[part].astype("<u4").tobytes(),
+            used, own = np.unique(owner[part], return_inverse=True)
+            rows.append((int(fragment[part[0]]), docs[used].tobytes(), own.astype("<u4").tobytes(), place[part].astype("<u4").tobytes(),
                          anchor[part].astype("<u4").tobytes(), around[part].astype("<u4").tobytes()))
         for a in range(0, len(rows), 64):
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows[a:a + 64]), types)], names=names)
@@ -101,9 +105,9 @@ def _occurrences(fragments: int):
         found, size = [], 0
         for batch in batches:
             for part in chunks(batch):
-                text, *rest = find_anchors([t.encode() for t in part["text"].to_pylist()])
-                found.append((part["doc_id"].to_numpy()[text], part["content"].to_numpy()[text], *rest))
-                size += len(text)
+                docs = np.stack([part["doc_id"].to_numpy(), part["content"].to_numpy()], axis=1)
+                found.append((docs, *find_anchors([t.encode() for t in part["text"].to_pylist()])))
+                size += len(found[-1][1])
                 if size > BATCH_ROWS:
                     yield from rows_of(found)
                     found, size = [], 0
@@ -176,14 +180,17 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     the start of a string.  Equal suffixes keep the order of their strings.
     """
     rows, width = text.shape
-    rank, reach = text.astype("i8"), 1
+    # Nine bits for each of the first seven bytes, then ranks of twice the length each time.
+    joint, reach = np.zeros((rows, width + 7), dtype="i8"), 7
+    for i in range(7):
+        joint[:, :width - i] |= text[:, i:].astype("i8") << 9 * (6 - i)
+    joint = joint[:, :width]
     while reach < width:
-        after = np.zeros_like(rank)
-        after[:, :-reach] = rank[:, reach:]
-        joint = rank * (int(rank.max()) + 1) + after
         rank = np.unique(joint, return_inverse=True)[1].reshape(rows, width)
+        joint = rank * (int(rank.max()) + 2)
+        joint[:, :-reach] += rank[:, reach:] + 1
         reach *= 2
-    order = np.argsort(rank.ravel(), kind="stable")
+    order = np.argsort(joint.ravel(), kind="stable")
     before = np.zeros_like(text)
     before[:, 1:] = text[:, :-1]
     return order, before.ravel()[order]
@@ -199,14 +206,14 @@ def repeated_starts(text: np.ndarray, doc_id: np.ndarray, least: int = LEAST) ->
     # Where the suffix one byte longer stands in the order.
     longer = np.empty(len(suffix), dtype="i8")
     longer[np.argsort(before, kind="stable")] = np.arange(len(suffix))
-    row = np.arange(len(suffix))
-    interval = np.zeros(len(suffix), dtype="i8")
+    row, interval = np.arange(len(suffix)), np.zeros(len(suffix), dtype="i8")
     for _ in range(least):
         can = before[row] > 0
-        row, interval = row[can], interval[can] * 257 + before[row[can]]
-        row = longer[row]
-        order = np.argsort(row)
-        row, interval = row[order], interval[order]
+        row, interval = row[can], interval[can]
+        extended = np.full(len(suffix), -1)
+        extended[longer[row]] = interval * 257 + before[row]
+        row = np.flatnonzero(extended >= 0)
+        interval = extended[row]
         new = np.diff(interval, prepend=-1) != 0
         several = ~(new & np.append(new[1:], True))
         row, interval = row[several], np.cumsum(new)[several]

@@ -9,8 +9,8 @@ counts on its own, and the partial counts are summed.
    have no partner, and drops out.  Few are left.
 3. Among these, shingles are ordered from rare to common.  Two similar sets
    must share one of their first few, so only these make candidate pairs.
-   First, all classes with a shingle meet one leader; where that leaves more
-   than one component, the members outside the largest meet all others.
+   At first, all classes with a shingle meet one leader only; where that
+   leaves several components, those outside the largest meet all others.
 4. Candidate pairs are checked by their overlap in each fragment, summed.
 """
 
@@ -30,7 +30,8 @@ from forecourt.llm.hashing import chunks, mixed, spans_hash
 WORDS = 5
 BATCH_ROWS = 2_000_000
 FRAGMENT_ROWS = 1_500_000
-SEGMENTS = 8
+SEGMENT_BITS = 2
+LEADER_TURNS = 2
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _PLACE = mixed(np.arange(WORDS), 11) | np.uint64(1)
 
@@ -129,7 +130,10 @@ def _postings(fragments: int):
 
 
 def _shared(group: pd.DataFrame) -> pd.DataFrame:
-    """For each set, how many of its shingles in this fragment another set has too."""
+    """For each set, how many of its shingles in this fragment another set has too.
+
+    Counts are packed, one row for each range of sets.
+    """
     hashes, owners, count = [], [], []
     for row in group.itertuples():
         own = np.frombuffer(row.owners, dtype="u8")
@@ -137,7 +141,7 @@ def _shared(group: pd.DataFrame) -> pd.DataFrame:
             hashes.append(np.frombuffer(row.hashes, dtype="<u4"))
             owners.append(own[np.frombuffer(row.owner, dtype=f"<u{len(row.owner) // len(hashes[-1])}")])
         else:
-            count.append(pd.DataFrame({"set": own.view("i8"), "shared": np.frombuffer(row.owner, dtype="<u4")}))
+            count.append((own, np.frombuffer(row.owner, dtype="<u4")))
     if hashes:
         shingle, owner = np.concatenate(hashes), np.concatenate(owners)
         order = np.lexsort((owner, shingle))
@@ -146,39 +150,53 @@ def _shared(group: pd.DataFrame) -> pd.DataFrame:
         other = new | (np.diff(owner, prepend=~owner[:1]) != 0)
         shingle, owner, new = shingle[other], owner[other], new[other]
         many = ~(new & np.append(new[1:], True)) & (owner != 0)
-        own, times = np.unique(owner[many], return_counts=True)
-        count.append(pd.DataFrame({"set": own.view("i8"), "shared": times}))
-    return pd.concat(count) if count else pd.DataFrame({"set": [], "shared": []})
+        count.append(np.unique(owner[many], return_counts=True))
+    own, times = (np.concatenate(x) for x in zip(*count))
+    ranges = max(1, int(group["fragments"].iloc[0]) // 4)
+    part = ((own >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    return pd.DataFrame([(int(r), own[part == r].tobytes(), times[part == r].astype("<u4").tobytes()) for r in np.unique(part)],
+                        columns=["sets", "keys", "counts"])
+
+
+def _summed(group: pd.DataFrame) -> pd.DataFrame:
+    """Partial counts of a range of sets, summed per set."""
+    keys, at = np.unique(np.frombuffer(b"".join(group["keys"]), dtype="u8"), return_inverse=True)
+    counts = np.bincount(at, np.frombuffer(b"".join(group["counts"]), dtype="<u4"), len(keys))
+    return pd.DataFrame({"set": keys.view("i8"), "shared": counts.astype("i8")})
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = [pa.binary(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
     for part, sets in _set_batches(batches):
         rows = []
-        for key, shingles in zip(part["key"].to_pylist(), sets):
+        for key, node, shingles in zip(part["key"].to_pylist(), part["node"].to_pylist(), sets):
             if _set_key(shingles) == key:
-                cuts = np.searchsorted(shingles >> np.uint64(61), np.arange(SEGMENTS + 1))
-                rows += [(key, len(shingles), i, shingles[a:b].view("i8"))
+                cuts = np.searchsorted(shingles >> np.uint64(64 - SEGMENT_BITS), np.arange((1 << SEGMENT_BITS) + 1))
+                rows += [(node, len(shingles), i, shingles[a:b].view("i8"))
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)],
-                                             names=["key", "n", "segment", "shingles"])
+                                             names=["node", "n", "segment", "shingles"])
 
 
 def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose overlaps, counted by segment and summed, reach the threshold."""
-    a = segments.select(F.col("key").alias("a"), F.col("n").alias("n_a"), "segment", F.col("shingles").alias("of_a"))
-    b = segments.select(F.col("key").alias("b"), F.col("n").alias("n_b"), "segment", F.col("shingles").alias("of_b"))
+    a = segments.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "segment", F.col("shingles").alias("of_a"))
+    b = segments.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "segment", F.col("shingles").alias("of_b"))
     same = F.sum(F.size(F.array_intersect("of_a", "of_b")))
     return (pairs.join(a, "a").join(b, ["b", "segment"]).groupBy("a", "b", "n_a", "n_b").agg(same.alias("same"))
             .where(100 * F.col("same") >= percent * (F.col("n_a") + F.col("n_b") - F.col("same"))).select("a", "b"))
 
 
-def _could_match(x: str, y: str, percent: int):
-    """Whether two sets that first meet at these places of their orders can still reach the threshold."""
-    n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
-    most = F.least(n_x - F.col(f"{x}.place"), n_y - F.col(f"{y}.place")) + 1
-    return (100 + percent) * most >= percent * (n_x + n_y)
+def _pairs(x: DataFrame, y: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that meet in a shingle and can still reach the threshold.
+
+    ``place`` is where the shingle stands in a set's order, so it bounds the overlap.
+    """
+    most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + 1
+    return (x.alias("x").join(y.alias("y"), "shingle").where("x.component != y.component")
+            .where((100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n")))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -194,46 +212,50 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = settled(texts.mapInArrow(_classes, "doc_id long, n long, key binary"))
     fragments = max(1, round((classes.agg(F.sum("n")).first()[0] or 0) / FRAGMENT_ROWS))
     shared = (texts.select("text").mapInArrow(_postings(fragments), "fragment int, hashes binary, owner binary, owners binary")
-              .groupBy("fragment").applyInPandas(_shared, "set long, shared long")
-              .groupBy("set").agg(F.sum("shared").alias("shared")))
+              .withColumn("fragments", F.lit(fragments))
+              .groupBy("fragment").applyInPandas(_shared, "sets int, keys binary, counts binary")
+              .groupBy("sets").applyInPandas(_summed, "set long, shared long"))
     sets = classes.where("doc_id is not null and key is not null").groupBy("key", "n").agg(F.min("doc_id").alias("doc_id"))
     start = F.conv(F.hex(F.substring("key", 1, 8)), 16, -10).cast("long")
-    left = sets.join(shared, start == F.col("set")).where(100 * F.col("shared") >= percent * F.col("n"))
-    segments = settled(texts.join(left.select("doc_id", "key"), "doc_id")
-                       .mapInArrow(_segments, "key binary, n long, segment int, shingles array<long>")
-                       .dropDuplicates(["key", "segment"]))
+    left = settled(sets.join(shared, start == F.col("set")).where(100 * F.col("shared") >= percent * F.col("n"))
+                   .select("doc_id", "key", F.monotonically_increasing_id().alias("node")))
+    segments = settled(texts.join(left, "doc_id").dropDuplicates(["node", "text"])
+                       .mapInArrow(_segments, "node long, n long, segment int, shingles array<long>"))
 
-    postings = segments.select("key", "n", F.explode("shingles").alias("shingle"))
+    postings = segments.select("node", "n", F.explode("shingles").alias("shingle"))
     common = postings.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    ranked = (postings.join(common, "shingle").groupBy("key", "n")
+    ranked = (postings.join(common, "shingle").groupBy("node", "n")
               .agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("order")))
     # Shingles that no other set has come first in the order; they can't match.
     own = F.col("n") - F.size("order")
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     lists = settled(ranked.where(first > own).select(
-        "key", "n", own.alias("own"), F.posexplode(F.slice("order", F.lit(1), (first - own).cast("int"))).alias("at", "x"))
-        .select("key", "n", F.col("x.shingle").alias("shingle"), (F.col("own") + F.col("at") + 1).alias("place")))
-
-    leader = lists.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("key"), "key", "n", "place")).alias("y"))
-    pairs = (lists.alias("x").join(leader, "shingle").where(F.col("x.key") != F.col("y.key"))
-             .where(_could_match("x", "y", percent))
-             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
-    links = settled(_linked(pairs, segments, percent))
-    groups = connected_components(links)
-
-    placed = settled(lists.join(groups, F.col("key") == F.col("node"), "left").select(
-        "key", "n", "shingle", "place", F.coalesce("component", "key").alias("component")))
-    largest = placed.groupBy("shingle", "component").count().groupBy("shingle").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
-    split = placed.join(largest.where("components > 1"), "shingle")
-    outside = split.where("component != largest")
-    more = (outside.alias("x").join(split.alias("y"), "shingle").where("x.component != y.component")
-            .where(_could_match("x", "y", percent))
-            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
-    groups = connected_components(links.union(_linked(more, segments, percent)))
-
-    labelled = settled(classes.join(groups, F.col("key") == F.col("node"), "left").select(
-        "doc_id", "n", F.coalesce("component", "key").alias("label")))
+        "node", "n", own.alias("own"), F.posexplode(F.slice("order", F.lit(1), (first - own).cast("int"))).alias("at", "x"))
+        .select("node", "n", (F.col("own") / F.col("n")).alias("apart"), F.col("x.shingle").alias("shingle"),
+                (F.col("own") + F.col("at") + 1).alias("place")))
+
+    placed, links = lists.withColumn("component", F.col("node")), None
+    for turn in range(LEADER_TURNS + 1):
+        size = placed.groupBy("shingle", "component").agg(
+            F.count("*").alias("size"), F.min(F.struct("apart", F.xxhash64("node"), "node", "n", "place", "component")).alias("y"))
+        # The set that differs least from the others in the largest component leads.
+        largest = size.groupBy("shingle").agg(
+            F.max_by("y", F.struct("size", -F.col("y.apart"), -F.col("y.col2"))).alias("y"), F.count("*").alias("components")
+        ).where("components > 1").select("shingle", "y.*")
+        if turn < LEADER_TURNS:
+            pairs = _pairs(placed, largest, percent)
+        else:
+            split = placed.join(largest.select("shingle", F.col("component").alias("most")), "shingle")
+            pairs = _pairs(split.where("component != most"), split, percent)
+        found = _linked(pairs, segments, percent)
+        links = settled(links.union(found) if links else found)
+        groups = connected_components(links)
+        placed = settled(lists.join(groups.withColumnRenamed("component", "group"), "node", "left")
+                         .withColumn("component", F.coalesce("group", "node")).drop("group"))
+    groups = groups.join(left, "node").select("key", "component")
+
+    labelled = settled(classes.join(groups, "key", "left").select(
+        "doc_id", "n", F.coalesce(F.col("component").cast("string").cast("binary"), "key").alias("label")))
     lowest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("lowest"))
     return labelled.join(lowest, "label", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),

@@ -21,6 +21,11 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_enough(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """A settled table marked for broadcast if it has at most ``rows`` rows; others are joined by a shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def word_count(text: str = "text"):
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

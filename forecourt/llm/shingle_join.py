@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.common import connected_components, settled
+from forecourt.llm.common import connected_components, settled, small_enough
 from forecourt.llm.hashing import chunks, mixed, spans_hash
 
 WORDS = 5
@@ -219,7 +219,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     start = F.conv(F.hex(F.substring("key", 1, 8)), 16, -10).cast("long")
     left = settled(sets.join(shared, start == F.col("set")).where(100 * F.col("shared") >= percent * F.col("n"))
                    .select("doc_id", "key", F.monotonically_increasing_id().alias("node")))
-    segments = settled(texts.join(left, "doc_id").dropDuplicates(["node", "text"])
+    segments = settled(texts.join(small_enough(left), "doc_id").dropDuplicates(["node", "text"])
                        .mapInArrow(_segments, "node long, n long, segment int, shingles array<long>"))
 
     postings = segments.select("node", "n", F.explode("shingles").alias("shingle"))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -40,7 +40,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def spans_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each ``data[start:end]``; equal bytes give equal hashes wherever they stand."""
-    power, inverse = _powers(max(21, len(data).bit_length()))
+    power, inverse = _powers(max(19, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, dtype="u8")
     np.cumsum(_BYTE[data] * power[:len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype("u8"))

@@ -35,7 +35,7 @@ REACH = LEAST - GRAM
 FRAGMENT_ROWS = 500_000
 BATCH_ROWS = 400_000
 BIN_ROWS = 12_000
-_PLACED = "doc_id long, content long, covered binary, edges binary"
+DOCS_PER_RANGE = 8_000
 
 
 def _sliding(pick: np.ufunc, x: np.ndarray) -> np.ndarray:
@@ -118,7 +118,11 @@ def _occurrences(fragments: int):
 
 
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
-    """For each document, the places of anchors that are covered, and of those whose edges need a closer look."""
+    """Places of anchors that are covered, and of those whose edges need a closer look.
+
+    The places are packed, one row for each range of documents; the lowest bit
+    of a place tells edges from covered ones.
+    """
     known = not len(group) or group["fragment"].iloc[0] >= group["fragments"].iloc[0]
     docs, columns, base = [], [], 0
     for row in group.itertuples():
@@ -143,13 +147,38 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
         several &= np.add.reduceat(new.astype("i8"), start) > 1
         edge = ~covered & several[np.cumsum(other) - 1]
     used = np.flatnonzero(covered | edge)
-    used = used[np.argsort(owner[used], kind="stable")]
-    cuts = np.flatnonzero(np.diff(owner[used].astype("i8"), prepend=-1, append=-1))
+    ranges = np.uint64(group["ranges"].iloc[0])
+    part = (((mixed(docs[:, 0]) >> np.uint64(32)) * ranges) >> np.uint64(32)).astype("i4")[owner[used]]
+    order = np.argsort(part, kind="stable")
+    used, part = used[order], part[order]
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
     rows = []
     for a, b in zip(cuts, cuts[1:]):
-        part = used[a:b]
-        rows.append((*docs[owner[part[0]]], place[part[covered[part]]].tobytes(), place[part[edge[part]]].tobytes()))
-    return pd.DataFrame(rows, columns=["doc_id", "content", "covered", "edges"])
+        own, at = np.unique(owner[used[a:b]], return_inverse=True)
+        flagged = place[used[a:b]].astype("u8") * np.uint64(2) + edge[used[a:b]]
+        rows.append((part[a], docs[own].tobytes(), at.astype("<u4").tobytes(), flagged.astype("<u8").tobytes()))
+    return pd.DataFrame(rows, columns=["range", "docs", "owner", "place"])
+
+
+def _gather(group: pd.DataFrame) -> pd.DataFrame:
+    """One row per document of a range, with its covered places and its edges."""
+    docs = [np.frombuffer(x, dtype="i8").reshape(-1, 2) for x in group["docs"]]
+    base = np.cumsum([0] + [len(x) for x in docs])
+    owner = np.concatenate([np.frombuffer(x, dtype="<u4") + b for x, b in zip(group["owner"], base)])
+    place = np.frombuffer(b"".join(group["place"]), dtype="<u8")
+    docs = np.concatenate(docs)
+    order = np.lexsort(docs.T)
+    new = (np.diff(docs[order], axis=0, prepend=~docs[order[:1]]) != 0).any(1)
+    number = np.empty(len(docs), dtype="i8")
+    number[order] = np.cumsum(new) - 1
+    docs = docs[order[new]]
+    order = np.argsort(number[owner], kind="stable")
+    cuts = np.searchsorted(number[owner][order], np.arange(len(docs) + 1))
+    at, edge = (place[order] >> np.uint64(1)).astype("<u4"), place[order] % np.uint64(2) == 1
+    return pd.DataFrame({
+        "doc_id": docs[:, 0], "content": docs[:, 1],
+        "covered": [at[a:b][~edge[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])],
+        "edges": [at[a:b][edge[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]})
 
 
 def _edge_texts(bins: int):
@@ -163,7 +192,7 @@ def _edge_texts(bins: int):
                 rows = []
                 for doc_id, content, text, edges in zip(*(part[n].to_pylist() for n in ("doc_id", "content", "text", "edges"))):
                     text = text.encode()
-                    at = np.concatenate([np.frombuffer(e, dtype="<u4") for e in edges]).astype("i8")
+                    at = np.frombuffer(edges, dtype="<u4").astype("i8")
                     bin_ = spans_hash(np.frombuffer(text, dtype="u1"), at, at + GRAM) % np.uint64(bins)
                     rows += [(b, doc_id, content, max(0, i - REACH), text[max(0, i - REACH):i + LEAST])
                              for b, i in zip(bin_.tolist(), at.tolist())]
@@ -177,7 +206,8 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted suffixes of many short strings, one per row, zero-padded; bytes count from 1.
 
     Returns positions in the flat array and the byte before each suffix, 0 at
-    the start of a string.  Equal suffixes keep the order of their strings.
+    the start of a string.  The padding counts as the end, so equal suffixes
+    keep the order of their strings, however long these are.
     """
     rows, width = text.shape
     # Nine bits for each of the first seven bytes, then ranks of twice the length each time.
@@ -188,7 +218,7 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while reach < width:
         rank = np.unique(joint, return_inverse=True)[1].reshape(rows, width)
         joint = rank * (int(rank.max()) + 2)
-        joint[:, :-reach] += rank[:, reach:] + 1
+        joint[:, :-reach] += np.where(text[:, reach:] > 0, rank[:, reach:] + 1, 0)
         reach *= 2
     order = np.argsort(joint.ravel(), kind="stable")
     before = np.zeros_like(text)
@@ -206,7 +236,9 @@ def repeated_starts(text: np.ndarray, doc_id: np.ndarray, least: int = LEAST) ->
     # Where the suffix one byte longer stands in the order.
     longer = np.empty(len(suffix), dtype="i8")
     longer[np.argsort(before, kind="stable")] = np.arange(len(suffix))
-    row, interval = np.arange(len(suffix)), np.zeros(len(suffix), dtype="i8")
+    # Only a suffix with ``least`` bytes before it can grow to that length.
+    row = np.flatnonzero(suffix % text.shape[1] >= least)
+    interval = np.zeros(len(row), dtype="i8")
     for _ in range(least):
         can = before[row] > 0
         row, interval = row[can], interval[can]
@@ -252,18 +284,17 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     names = ("n_bytes", "n_removed", "n_spans", "kept")
     whole = docs.drop(*names).withColumn("content", F.xxhash64("text"))
     texts = whole.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "content", "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    fragments = max(1, round(size / (REACH / 2 + 1) / FRAGMENT_ROWS))
+    count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    fragments = max(1, round((size or 0) / (REACH / 2 + 1) / FRAGMENT_ROWS))
     schema = "fragment int, docs binary, owner binary, place binary, hash binary, around binary"
     placed = settled(
-        texts.mapInArrow(_occurrences(fragments), schema).withColumn("fragments", F.lit(fragments))
-        .groupBy("fragment").applyInPandas(_compare, _PLACED)
-        .groupBy("doc_id", "content").agg(F.collect_list("covered").alias("covered"), F.collect_list("edges").alias("edges")))
-
-    edges = F.filter("edges", lambda e: F.octet_length(e) > 0)
-    open_ = placed.select("doc_id", "content", edges.alias("edges")).where(F.size("edges") > 0)
-    count = open_.agg(F.sum(F.aggregate("edges", F.lit(0.0), lambda n, e: n + F.octet_length(e) / 4))).first()[0]
-    bins = max(1, round((count or 0) / BIN_ROWS))
+        texts.mapInArrow(_occurrences(fragments), schema)
+        .withColumn("fragments", F.lit(fragments)).withColumn("ranges", F.lit(max(1, count // DOCS_PER_RANGE)))
+        .groupBy("fragment").applyInPandas(_compare, "range int, docs binary, owner binary, place binary")
+        .groupBy("range").applyInPandas(_gather, "doc_id long, content long, covered binary, edges binary"))
+
+    open_ = placed.select("doc_id", "content", "edges").where(F.octet_length("edges") > 0)
+    bins = max(1, round((open_.agg(F.sum(F.octet_length("edges") / 4)).first()[0] or 0) / BIN_ROWS))
     starts = (texts.dropDuplicates(["doc_id", "content"]).join(open_, ["doc_id", "content"])
               .mapInArrow(_edge_texts(bins), "bin int, doc_id long, content long, start long, bytes binary")
               .groupBy("bin").applyInPandas(_expand, "doc_id long, content long, starts binary")
@@ -286,8 +317,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.append((len(data), 0, 0, data.tobytes()))
                     continue
                 change = np.zeros(len(data) + 1, dtype="i4")
-                for places, before in ((covered or [], REACH), (starts or [], 0)):
-                    at = np.frombuffer(b"".join(places), dtype="<u4").astype("i8")
+                for places, before in ((covered or b"", REACH), (b"".join(starts or []), 0)):
+                    at = np.frombuffer(places, dtype="<u4").astype("i8")
                     np.add.at(change, np.maximum(at - before, 0), 1)
                     np.add.at(change, np.minimum(at + LEAST, len(data)), -1)
                 gone = np.cumsum(change[:-1]) > 0

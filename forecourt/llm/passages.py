@@ -49,7 +49,10 @@ def _sliding(pick: np.ufunc, x: np.ndarray) -> np.ndarray:
 
 
 def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text number, place in the text, hash, and hash of the bytes around, of every anchor."""
+    """Text number, place in the text, hash, and hash of the bytes around, of every anchor.
+
+    Anchors are chosen for small hashes, so theirs are mixed again to spread evenly.
+    """
     size = np.array([len(t) for t in texts])
     end = np.cumsum(size)
     data = np.frombuffer(b"".join(texts), dtype="u1")
@@ -65,7 +68,7 @@ def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     at = np.flatnonzero(_sliding(np.maximum, around) == gram)
     text, start = text[at], (end - size)[text[at]]
     left, right = np.maximum(at - REACH, start), np.minimum(at + LEAST, end[text])
-    return text, at - start, gram[at], mixed(spans_hash(data, left, right) + (at - left).astype("u8"))
+    return text, at - start, mixed(gram[at], 5), mixed(spans_hash(data, left, right) + (at - left).astype("u8"))
 
 
 def _occurrences(fragments: int):

@@ -65,22 +65,22 @@ def stage_and_publish(spark: SparkSession, tables: dict[str, DataFrame], root: s
                       months: list[str] | None = None) -> None:
     """Write every table under a fresh run folder, then replace their months in place.
 
-    With ``months`` given, each of those months is replaced even where the
-    run produced no rows for it (it becomes empty); otherwise the months
-    present in the output are replaced.
+    Each of ``months``, or every month that any of the tables has, is replaced
+    in all tables; one without rows there becomes empty.
     """
     base = root.rstrip("/")
     run = f"{base}/_runs/{uuid.uuid4().hex[:12]}"
+    staged, present = {}, {}
     for name, df in tables.items():
         write_months(df, f"{run}/{name}")
-    for name in tables:
-        staged = read_months(spark, f"{run}/{name}") if _exists(spark, f"{run}/{name}") \
-            else tables[name].limit(0)
-        write_months(staged, f"{base}/{name}")
-        if months:
-            present = {r.drop_month for r in staged.select("drop_month").distinct().collect()}
-            for month in sorted(set(months) - present):
-                write_month(staged.limit(0), f"{base}/{name}", month)
+        staged[name] = read_months(spark, f"{run}/{name}", df.schema) if _exists(spark, f"{run}/{name}") \
+            else df.limit(0)
+        present[name] = {r.drop_month for r in staged[name].select("drop_month").distinct().collect()}
+    every = set(months or set().union(*present.values()))
+    for name, df in staged.items():
+        write_months(df, f"{base}/{name}")
+        for month in sorted(every - present[name]):
+            write_month(df.limit(0), f"{base}/{name}", month)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

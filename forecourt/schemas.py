@@ -1,4 +1,4 @@
-"""Table schemas and value domains.
+"""Table schemas.
 
 Raw tables carry the columns exported by the back office plus ``drop_month``
 (``YYYY_MM``), the month the drop belongs to.  Money arrives in minor units
@@ -37,10 +37,6 @@ RAW_TYPES = {
                "fuel_id": T.LongType()},
 }
 
-# Natural id column of each table.
-ID_COLUMN = {"customers": "customer_id", "fuel": "fuel_id", "trailers": "trailer_id",
-             "products": "product_id", "orders": "order_id"}
-
 TABLES = ["customers", "fuel", "trailers", "products", "orders"]
 
 
@@ -52,22 +48,10 @@ def raw_schema(table: str, scope_column: str | None = "drop_month") -> T.StructT
     return T.StructType(fields)
 
 
-# Value domains used by the generator and by the reports.
-CUSTOMER_STATUSES = ["active", "inactive", "blocked"]
-FUEL_TYPES = ["PB95", "diesel", "PB98", "LPG"]
-TRAILER_STATUSES = ["available", "rented", "in_service", "reserved"]
-ORDER_STATUSES = ["placed", "paid", "in_progress", "completed", "canceled"]
-
 # Products whose dimension category is 'Car Maintenance'; anything else is
 # 'Convenience Items'.
 CAR_MAINTENANCE_PRODUCTS = ["engine oil", "windshield fluid", "car bulb"]
 
-# The shop catalogue, in product id order.
-PRODUCT_CATALOGUE = ["engine oil", "windshield fluid", "car bulb", "polishing paste",
-                     "chewing gum", "instant coffee", "energy drink", "mineral water",
-                     "chips", "chocolate", "gift set", "lighter", "ice scraper",
-                     "washing sponge"]
-
 # The six report views published for the dashboard.
 REPORT_VIEWS = ["rolling_orders_sum", "top_customers", "top_fuel_revenue",
                 "top_spenders", "top_weeks_orders", "top_weeks_revenue"]

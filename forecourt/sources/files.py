@@ -41,7 +41,8 @@ def write_months(df: DataFrame, table_path: str) -> None:
         .partitionBy("drop_month").parquet(table_path)
 
 
-def read_months(spark: SparkSession, table_path: str) -> DataFrame:
-    """A month-partitioned table with ``drop_month`` as text."""
-    df = spark.read.option("basePath", table_path).parquet(table_path)
+def read_months(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A month-partitioned table with ``drop_month`` as text; give ``schema`` where it may have no files."""
+    reader = spark.read.option("basePath", table_path)
+    df = (reader.schema(schema) if schema else reader).parquet(table_path)
     return df.withColumn("drop_month", F.col("drop_month").cast("string"))

@@ -41,7 +41,7 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("raw", T.StringType(), True),
 ])
 
-ID_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+ID_TEXT = r"\A *[+-]?[0-9]+ *\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -90,6 +90,7 @@ def _as_text(record: list[str]) -> str:
 
 
 def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
     for pdf in batches:
         out_path, out_no, out_header, out_fields, out_raw = [], [], [], [], []
         for path, content in zip(pdf["path"], pdf["content"]):

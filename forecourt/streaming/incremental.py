@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from forecourt.operators import star
 from forecourt.sources import landing
+from forecourt.streaming.running import read_output, table_stream
 from forecourt.sources.tables import Drop
 from forecourt.schemas import TABLES
 
@@ -82,11 +83,7 @@ def start_incremental_refresh(spark: SparkSession, data_dir: str, state_dir: str
                               files_per_batch: int | None = None):
     """Start the stream over the landing table of ``data_dir``; returns the query."""
     state = state_dir.rstrip("/")
-    reader = spark.readStream.schema(LANDING_SCHEMA) \
-        .option("pathGlobFilter", "landing_files.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(data_dir)
+    stream = table_stream(spark, data_dir, "landing_files", LANDING_SCHEMA, files_per_batch)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
@@ -108,11 +105,7 @@ def start_incremental_refresh(spark: SparkSession, data_dir: str, state_dir: str
 
 def current_fact(spark: SparkSession, state_dir: str) -> DataFrame:
     """Fact rows of every folder processed so far."""
-    try:
-        return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{state_dir.rstrip('/')}/facts") \
-            .select(*OUTPUT_COLUMNS)
-    except Exception:  # nothing processed yet
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    return read_output(spark, f"{state_dir.rstrip('/')}/facts", OUTPUT_SCHEMA).select(*OUTPUT_COLUMNS)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:

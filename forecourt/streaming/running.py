@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,13 +25,27 @@ from forecourt.operators.quality import clean_fuel
 from forecourt.schemas import raw_schema
 
 
-def table_stream(spark: SparkSession, data_dir: str, table_file: str,
+def table_stream(spark: SparkSession, data_dir: str, table: str,
                  schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over one Parquet table of ``data_dir`` (new files are new input)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", table_file)
+    """A file stream over one Parquet table of ``data_dir``; new files are new input.
+
+    The table is a file, a folder of part files, or several of either whose
+    names start with the table's.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir}/{table}*.parquet")
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What the batches have written to ``path``; no rows before the first one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_partials(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], state_dir: str,
@@ -56,10 +71,7 @@ def current_totals(spark: SparkSession, state_dir: str, keys: list[str],
                    sums: dict[str, T.DataType], schema: T.StructType) -> DataFrame:
     """The partials summed by key; empty (with ``schema``) before the first batch."""
     partials = f"{state_dir.rstrip('/')}/partials"
-    try:
-        df = spark.read.schema(schema).parquet(partials)
-    except Exception:  # no batch written yet
-        return spark.createDataFrame([], schema)
+    df = read_output(spark, partials, schema)
     return df.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
 
 
@@ -85,7 +97,7 @@ def fuel_partial(batch: DataFrame) -> DataFrame:
 def stream_fuel_revenue(spark: SparkSession, data_dir: str, state_dir: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Run the fuel stream over what has landed and return the current totals."""
-    stream = table_stream(spark, data_dir, "raw_fuel.parquet", raw_schema("fuel"),
+    stream = table_stream(spark, data_dir, "raw_fuel", raw_schema("fuel"),
                           files_per_batch)
     run_partials(stream, fuel_partial, state_dir).awaitTermination()
     return current_totals(spark, state_dir, FUEL_KEYS, FUEL_SUMS, FUEL_SCHEMA)
@@ -111,7 +123,7 @@ def order_partial(batch: DataFrame) -> DataFrame:
 def stream_order_counts(spark: SparkSession, data_dir: str, state_dir: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Run the order-line stream over what has landed and return the current counts."""
-    stream = table_stream(spark, data_dir, "raw_orders.parquet", raw_schema("orders"),
+    stream = table_stream(spark, data_dir, "raw_orders", raw_schema("orders"),
                           files_per_batch)
     run_partials(stream, order_partial, state_dir).awaitTermination()
     return current_totals(spark, state_dir, ORDER_KEYS, ORDER_SUMS, ORDER_SCHEMA)

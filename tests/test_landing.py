@@ -68,3 +68,12 @@ def test_month_scan(spark):
     except FileNotFoundError:
         return
     raise AssertionError("a missing month must fail")
+
+
+def test_long_fields_load_and_ids_allow_spaces_only(spark):
+    long_name = "x" * 200_000
+    content = f'id,name\n 1 ,"{long_name}"\n'
+    files = spark.createDataFrame([("landing/2025_06/batch_000001/customers.csv", content)], "path string, content string")
+    assert landing.split_records(files).first().fields == [" 1 ", long_name]
+    ids = spark.createDataFrame([(" 1 ",), ("\t1",), ("1\n",)], "id string")
+    assert [r[0] for r in ids.select(ids.id.rlike(landing.ID_TEXT)).collect()] == [True, False, False]

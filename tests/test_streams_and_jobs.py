@@ -37,13 +37,9 @@ def test_fuel_stream_restart_counts_each_row_once(spark, small_dir, scratch):
     running.stream_fuel_revenue(spark, stream_dir, state)
     os.link(os.path.join(src, "raw_fuel.part2.parquet"),
             os.path.join(stream_dir, "raw_fuel.part2.parquet"))
-    # The reader takes any file whose name matches; restart picks up only the new one.
-    stream = running.table_stream(spark, stream_dir, "raw_fuel*.parquet",
-                                  full.schema)
-    running.run_partials(stream, running.fuel_partial, state).awaitTermination()
-    running.run_partials(stream, running.fuel_partial, state).awaitTermination()
-    got = running.current_totals(spark, state, running.FUEL_KEYS, running.FUEL_SUMS,
-                                 running.FUEL_SCHEMA)
+    # A restart picks up only the new file.
+    running.stream_fuel_revenue(spark, stream_dir, state)
+    got = running.stream_fuel_revenue(spark, stream_dir, state)
     from forecourt.operators.quality import clean_fuel
 
     want = audits.fuel_volume_by_type(clean_fuel(full))
@@ -74,3 +70,20 @@ def test_backfill_equals_fact(spark, small_dir, scratch):
     got = jobs.backfill_months(spark, small_dir, os.path.join(scratch, "bf"))
     want = catalog.fct_orders(spark, small_dir).select(*jobs.FACT_OUTPUT)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_stream_reads_a_folder_of_part_files(spark, small_dir, scratch):
+    fuel = spark.read.parquet(f"{small_dir}/raw_fuel.parquet")
+    fuel.repartition(3).write.parquet(os.path.join(scratch, "in", "raw_fuel.parquet"))
+    got = running.stream_fuel_revenue(spark, os.path.join(scratch, "in"), os.path.join(scratch, "a"))
+    want = running.stream_fuel_revenue(spark, small_dir, os.path.join(scratch, "b"))
+    assert want.count() > 0 and sorted(got.collect()) == sorted(want.collect())
+
+
+def test_month_that_became_empty_keeps_no_old_rows(spark, scratch):
+    schema = "id long, drop_month string"
+    full = spark.createDataFrame([(1, "2025_05"), (2, "2025_06")], schema)
+    jobs.stage_and_publish(spark, {"a": full, "b": full}, scratch)
+    jobs.stage_and_publish(spark, {"a": full, "b": full.limit(0)}, scratch)
+    assert read_months(spark, f"{scratch}/a").count() == 2
+    assert read_months(spark, f"{scratch}/b").count() == 0

@@ -1,24 +0,0 @@
-"""Column expressions shared by the operators: all built-in Spark functions."""
-
-from forecourt.functions.columns import (
-    as_of_date,
-    calendar_end,
-    calendar_start,
-    date_key,
-    drop_where,
-    full_name,
-    lenient_name,
-    minor_to_money,
-    month_label,
-    money,
-    month_ordinal,
-    pct_of,
-    round_half_up,
-    week_period,
-)
-
-__all__ = [
-    "as_of_date", "calendar_end", "calendar_start", "date_key", "drop_where", "full_name",
-    "lenient_name", "minor_to_money", "month_label", "money", "month_ordinal", "pct_of",
-    "round_half_up", "week_period",
-]

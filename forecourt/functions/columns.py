@@ -94,11 +94,6 @@ def lenient_name(first: Column, last: Column) -> Column:
     return F.concat(F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")))
 
 
-def round_half_up(column: Column, scale: int = 2) -> Column:
-    """Round half away from zero (``round`` on decimals is HALF_UP)."""
-    return F.round(column, scale)
-
-
 def pct_of(part: Column, total: Column, precision: int = 9, scale: int = 2) -> Column:
     """part x 100 / total, exact decimal division rounded half away from zero.
 

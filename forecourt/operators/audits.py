@@ -16,6 +16,8 @@ from forecourt.functions.columns import (
     month_ordinal,
     pct_of,
 )
+from forecourt.operators.joins import broadcast_if_small
+from forecourt.operators.promote import PROMOTE_TRAILERS_SQL
 from forecourt.operators.quality import (
     DIGITS_ONLY,
     ORDER_COLUMNS,
@@ -28,14 +30,16 @@ from forecourt.operators.quality import (
     fails_trailer_ref,
     order_refs,
 )
-from forecourt.operators.star import in_calendar
+from forecourt.operators.star import FACT_LINES_CTE, cost_columns, in_calendar
 from forecourt.sources.tables import Drop
 
 
-def order_outcomes(drop: Drop) -> DataFrame:
+def order_outcomes(drop: Drop, fuel_columns: tuple[str, ...] = (),
+                   product_columns: tuple[str, ...] = ()) -> DataFrame:
     """Every raw order line with the first check it fails, or NULL if it reaches the fact."""
     refs = order_refs(drop.orders, clean_parents(drop), with_scope_flags=True,
-                      customer_columns=(), fuel_columns=(), product_columns=())
+                      customer_columns=(), fuel_columns=fuel_columns,
+                      product_columns=product_columns)
     reason = (F.when(fails_customer_ref(), F.lit("customer_ref"))
               .when(fails_fuel_ref(), F.lit("fuel_ref"))
               .when(fails_trailer_ref(), F.lit("trailer_ref"))
@@ -52,6 +56,21 @@ def rejected_orders(drop: Drop) -> DataFrame:
         .select(drop.scope, *ORDER_COLUMNS, "reason")
 
 
+def drop_month_summary(drop: Drop) -> DataFrame:
+    """Raw, rejected and fact order lines of each month, and the revenue of completed ones.
+
+    Every raw line is either rejected or in the fact, so the counts add up.
+    """
+    lines = order_outcomes(drop, ("amount", "fuel_price"), ("price",))
+    kept, one = F.col("reason").isNull(), F.lit(1)
+    done = kept & (F.col("order_status") == F.lit("completed"))
+    total_cost = cost_columns()[-1]
+    return lines.groupBy(drop.scope).agg(
+        F.count(one).alias("raw_lines"), F.count(F.when(~kept, one)).alias("rejected_lines"),
+        F.count(F.when(kept, one)).alias("fact_lines"),
+        money(F.coalesce(F.sum(F.when(done, total_cost)), F.lit(0))).alias("completed_revenue"))
+
+
 def duplicate_order_lines(orders: DataFrame, scope: str = "drop_month") -> DataFrame:
     """Order ids exported more than once in a drop, and whether the copies agree."""
     variants = orders.groupBy(scope, *ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
@@ -75,14 +94,15 @@ def fuel_price_outliers(fuel: DataFrame, scope: str = "drop_month") -> DataFrame
     """Fuel rows priced differently from the most frequent price of their type and month.
 
     The usual price is the mode per month and type (the smallest on a tie),
-    found from per-price counts; the result has one row per month and type.
+    found from per-price counts.  A handful of types holds all rows of a month,
+    so the usual prices are broadcast when they are few.
     """
     priced = fuel.filter(F.col("fuel_type").isNotNull() & F.col("fuel_price").isNotNull())
     counts = priced.groupBy(scope, "fuel_type", "fuel_price").agg(F.count(F.lit(1)).alias("_n"))
     mode = counts.groupBy(scope, "fuel_type").agg(
         F.max(F.struct(F.col("_n"), (-F.col("fuel_price")).alias("_neg"))).alias("_best")) \
         .select(scope, "fuel_type", (-F.col("_best._neg")).alias("month_price"))
-    return priced.join(mode, [scope, "fuel_type"]) \
+    return priced.join(broadcast_if_small(mode), [scope, "fuel_type"]) \
         .filter(F.col("fuel_price") != F.col("month_price")) \
         .select(scope, "fuel_id", "fuel_type", "fuel_price", "month_price",
                 (F.col("fuel_price") - F.col("month_price")).alias("diff"))
@@ -97,6 +117,17 @@ def trailer_registry_audit(trailers: DataFrame, scope: str = "drop_month") -> Da
         .agg(F.count(F.lit(1)).alias("trailers"))
 
 
+def trailer_fleet_status(trailers: DataFrame, scope: str = "drop_month") -> DataFrame:
+    """Promoted trailers per exact status text and month, with the days they are booked.
+
+    Both the first and the last day count; a trailer without a full period adds none.
+    """
+    days = F.datediff("end_date", "start_date") + F.lit(1)
+    return trailers.groupBy(scope, "trailer_status").agg(
+        F.count(F.lit(1)).alias("trailers"),
+        F.coalesce(F.sum(days), F.lit(0)).cast("bigint").alias("rental_days"))
+
+
 def order_status_mix(orders: DataFrame, scope: str = "drop_month") -> DataFrame:
     """Raw order lines per exact status text and month, with their share."""
     mix = orders.groupBy(scope, "order_status").agg(F.count(F.lit(1)).alias("lines"))
@@ -187,6 +218,24 @@ def _pct(num: str, den: str) -> str:
     return half_up_pct_sql(num, den)
 
 
+DROP_MONTH_SUMMARY_SQL = f"""
+WITH {FACT_LINES_CTE},
+kept AS (SELECT drop_month, count(*) AS n,
+                sum(total_cost) FILTER (order_status = 'completed') AS revenue
+         FROM fact GROUP BY drop_month)
+SELECT r.drop_month, r.n AS raw_lines, r.n - COALESCE(kept.n, 0) AS rejected_lines,
+       COALESCE(kept.n, 0) AS fact_lines,
+       CAST(COALESCE(kept.revenue, 0) AS DECIMAL(18,2)) AS completed_revenue
+FROM (SELECT drop_month, count(*) AS n FROM raw_orders GROUP BY drop_month) r
+LEFT JOIN kept ON kept.drop_month = r.drop_month
+"""
+
+TRAILER_FLEET_STATUS_SQL = f"""
+SELECT drop_month, trailer_status, count(*) AS trailers,
+       CAST(COALESCE(sum(end_date - start_date + 1), 0) AS BIGINT) AS rental_days
+FROM ({PROMOTE_TRAILERS_SQL}) GROUP BY drop_month, trailer_status
+"""
+
 REJECTED_ORDERS_SQL = """
 WITH cc AS (SELECT * FROM raw_customers WHERE first_name IS NOT NULL AND last_name IS NOT NULL),
 cf AS (SELECT * FROM raw_fuel

@@ -8,7 +8,7 @@ join:
   third have no product).  A left join hash-partitions NULL keys together,
   so every NULL-keyed line would land in one task.  ``lookup`` adds a
   spread column to the join key: 0 for a real id, and for a NULL id a
-  bucket drawn from a hash of the line.  NULL never equals anything, so
+  hash of the line.  NULL never equals anything, so
   results are unchanged while those lines spread over all partitions.
 * One customer per month (the fleet account) holds about a tenth of all
   lines.  Parents are unique per key, so the hot key is a many-to-one
@@ -24,13 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPREAD_BUCKETS = 64
+from forecourt.session import checkpoint_dir
 
 
 def null_spread(key: Column, *salt: Column) -> Column:
-    """0 for a non-NULL key; a hash bucket 1..SPREAD_BUCKETS for a NULL key."""
-    return F.when(key.isNull(), F.pmod(F.xxhash64(*salt), F.lit(SPREAD_BUCKETS)) + F.lit(1)) \
-        .otherwise(F.lit(0))
+    """0 for a non-NULL key; a 64-bit hash of ``salt`` for a NULL key."""
+    return F.when(key.isNull(), F.xxhash64(*salt)).otherwise(F.lit(0).cast("bigint"))
 
 
 def unique_parent(parent: DataFrame, scope: str, key: str, columns: list[str],
@@ -66,7 +65,7 @@ def lookup(left: DataFrame, parent: DataFrame, scope: str, left_key: str,
     """
     p = unique_parent(parent, scope, parent_key, columns, what)
     p = p.select(F.col(scope).alias("_p_scope"), F.col(parent_key).alias("_p_key"),
-                 F.lit(0).alias("_p_spread"), F.lit(True).alias(matched), *columns)
+                 null_spread(F.col(parent_key), F.col(scope)).alias("_p_spread"), F.lit(True).alias(matched), *columns)
     if broadcast_parent:
         p = F.broadcast(p)
         joined = left.join(p, (left[scope] == p["_p_scope"]) & (left[left_key] == p["_p_key"]),
@@ -80,6 +79,13 @@ def lookup(left: DataFrame, parent: DataFrame, scope: str, left_key: str,
     return out.withColumn(matched, F.coalesce(F.col(matched), F.lit(False)))
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df`` written once, and marked for broadcast if it has at most ``rows`` rows."""
+    checkpoint_dir(df.sparkSession)
+    written = df.checkpoint()
+    return F.broadcast(written) if written.count() <= rows else written
+
+
 def scopes_present(df: DataFrame, scope: str, flag: str) -> DataFrame:
     """Distinct scope values of ``df`` with a true ``flag`` column.
 

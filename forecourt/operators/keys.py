@@ -1,24 +1,19 @@
 """Surrogate keys for dimension rows.
 
-A key must be unique within its dimension across all months, stable when
-the same month is rebuilt, and identical wherever the dimension is used
-(the dimension table and the fact that points at it).  The key is
+A key must be unique within its dimension across all months, and identical
+wherever the dimension is used (the dimension table and the fact that points
+at it).  The key is
 
-    month_ordinal(drop_month) << 40  |  (1 + rank of the natural id within the month)
+    month_ordinal(drop_month) << 48  |  (1 + position of the row among all rows)
 
-The rank is computed without a global single-partition window: rows are
-range-partitioned by (month, id) and sorted within partitions, and each
-partition's offset within its month comes from a small table of
-per-partition counts (one row per partition and month).  Keys of different
-months never collide, so a month can be rebuilt on its own.
+Positions need no sort and no shuffle: a row's position is its place in its
+partition plus the number of rows in earlier partitions, which a small table
+of partition sizes gives.  Keys of different months never collide, so a month
+can be rebuilt on its own.
 
-The ordered rows are checkpointed to the shared checkpoint folder before
-the offsets are computed.  Range bounds come from sampling whose seed
-depends on the RDD id, so two evaluations of the same range shuffle can
-place rows differently; reading both the per-partition counts and the rows
-from one materialised copy keeps them consistent, and keeps the keys
-stable for every later use of the returned DataFrame, even after an
-executor is lost.
+The rows are checkpointed to the shared checkpoint folder together with their
+places, so every later use of the returned DataFrame sees the same keys, even
+after an executor is lost.
 """
 
 from __future__ import annotations
@@ -29,39 +24,22 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import month_ordinal
 from forecourt.session import checkpoint_dir
 
-RANK_BITS = 40
-
-
-def with_surrogate_key(df: DataFrame, id_column: str, key_column: str,
-                       month_column: str = "drop_month",
-                       partitions: int | None = None,
-                       materialize: bool = True) -> DataFrame:
-    """``df`` with a positive bigint ``key_column``; (month, id) must be unique.
-
-    ``materialize=False`` skips the checkpoint; only for inputs evaluated once.
-    """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(partitions, F.col(month_column), F.col(id_column))
-               .sortWithinPartitions(month_column, id_column)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
-    if materialize:
-        checkpoint_dir(spark)
-        ordered = ordered.checkpoint(eager=True)
-    spans = ordered.groupBy("_part", month_column).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    earlier = Window.partitionBy(month_column).orderBy("_part") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    # At most (partitions + months) rows, so broadcasting it is bounded.
-    spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))) \
-        .select("_part", month_column, "_first", "_offset")
-    keyed = ordered.join(F.broadcast(spans), ["_part", month_column])
-    rank = F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(1)
-    key = F.when(rank >= F.lit(1 << RANK_BITS),
-                 F.raise_error(F.lit("too many rows in one month for a surrogate key")))\
-        .otherwise(F.shiftleft(month_ordinal(F.col(month_column)).cast("bigint"), RANK_BITS)
-                   + rank)
-    return keyed.withColumn(key_column, key.cast("bigint")).drop("_part", "_pos", "_first",
-                                                                 "_offset")
+POSITION_BITS = 48
+PLACE_BITS = 33  # monotonically_increasing_id keeps the place in the partition here
+
+
+def with_surrogate_key(df: DataFrame, key_column: str,
+                       month_column: str = "drop_month") -> DataFrame:
+    """``df`` with a positive bigint ``key_column`` that no two rows share."""
+    checkpoint_dir(df.sparkSession)
+    placed = df.withColumn("_part", F.spark_partition_id()) \
+        .withColumn("_place", F.monotonically_increasing_id().bitwiseAND((1 << PLACE_BITS) - 1)) \
+        .checkpoint()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition, so the window and the broadcast are bounded.
+    starts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")) \
+        .select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    month = F.shiftleft(month_ordinal(F.col(month_column)).cast("bigint"), POSITION_BITS)
+    return placed.join(F.broadcast(starts), "_part") \
+        .withColumn(key_column, month + F.col("_start") + F.col("_place") + F.lit(1)) \
+        .drop("_part", "_place", "_start")

@@ -160,22 +160,28 @@ def _orders_with_refs(drop: Drop) -> DataFrame:
 
 def clean_orders_required_refs(drop: Drop) -> DataFrame:
     """Orders whose customer and fuel pass three-valued NOT IN against cleaned parents."""
-    refs = _orders_with_refs(drop)
-    return refs.filter(~(fails_customer_ref() | fails_fuel_ref())) \
-        .select(*ORDER_COLUMNS, drop.scope)
+    scope, salt = drop.scope, [drop.scope, "order_id"]
+    customers, fuel = clean_customers(drop.customers), clean_fuel(drop.fuel)
+    refs = lookup(drop.orders, customers, scope, "customer_id", "customer_id", [], "c_in",
+                  "customer", salt)
+    refs = lookup(refs, fuel, scope, "fuel_id", "fuel_id", [], "f_in", "fuel", salt)
+    refs = attach_scope_flag(refs, scopes_present(customers, scope, "c_any"), scope, "c_any")
+    refs = attach_scope_flag(refs, scopes_present(fuel, scope, "f_any"), scope, "f_any")
+    return refs.filter(~(fails_customer_ref() | fails_fuel_ref())).select(*ORDER_COLUMNS, scope)
 
 
 def clean_orders_trailer_ref(drop: Drop) -> DataFrame:
     """Orders whose trailer is NULL or among the cleaned trailers of the drop."""
-    refs = order_refs(drop.orders, clean_parents(drop), customer_columns=(), fuel_columns=(),
-                      product_columns=())
+    refs = lookup(drop.orders, clean_trailers(drop.trailers), drop.scope, "trailer_id",
+                  "trailer_id", [], "t_in", "trailer", [drop.scope, "order_id"])
     return refs.filter(~fails_trailer_ref()).select(*ORDER_COLUMNS, drop.scope)
 
 
 def clean_orders_product_ref(drop: Drop) -> DataFrame:
     """Orders whose product is NULL or among the cleaned products of the drop."""
-    refs = order_refs(drop.orders, clean_parents(drop), customer_columns=(), fuel_columns=(),
-                      product_columns=())
+    refs = lookup(drop.orders, clean_products(drop.products), drop.scope, "product_id",
+                  "product_id", [], "p_in", "product", [drop.scope, "order_id"],
+                  broadcast_parent=True)
     return refs.filter(~fails_product_ref()).select(*ORDER_COLUMNS, drop.scope)
 
 

@@ -1,45 +1,32 @@
-"""Top-k with ties, computed without one task holding a whole group.
+"""Top-k with ties in one pass over the input.
 
-A ranking window over a month would send every row of the month to one
-task.  Instead:
-
-* ``top_dense_ranked`` ranks the *distinct values* of each group (there are
-  far fewer of them than rows), keeps the first ``k`` and joins them back.
-* ``top_ranked`` finds, per group, the k-th largest value counting
-  repeats: a ``row_number() <= k`` filter that Spark evaluates as a
-  per-partition limit before the shuffle (``WindowGroupLimit``), so only
-  ``k`` rows per partition and group move.  Every row at or above that
-  value has rank <= k, ties included; only those rows are then ranked.
-
-Both keep every tie and never cap the rows returned.
+A ranking window followed by a filter on the rank is evaluated as a limit
+within each partition first (``WindowGroupLimit``), so only rows that can
+still be among the first ``k`` move to the task of their group.  Every tie is
+kept and rows without a value are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _top(df: DataFrame, groups: list[str], value: str, k: int, rank: Column,
+         rank_column: str) -> DataFrame:
+    w = Window.partitionBy(*groups).orderBy(F.col(value).desc())
+    return df.filter(F.col(value).isNotNull()).withColumn(rank_column, rank.over(w)) \
+        .filter(F.col(rank_column) <= k) \
+        .withColumn(rank_column, F.col(rank_column).cast("bigint"))
+
+
 def top_dense_ranked(df: DataFrame, groups: list[str], value: str, k: int,
                      rank_column: str = "rnk") -> DataFrame:
     """Rows of ``df`` whose ``value`` has dense rank <= k (highest first) in its group."""
-    values = df.select(*groups, value).distinct()
-    w = Window.partitionBy(*groups).orderBy(F.col(value).desc_nulls_last())
-    top = values.filter(F.col(value).isNotNull()) \
-        .withColumn(rank_column, F.row_number().over(w)) \
-        .filter(F.col(rank_column) <= k)
-    # k rows per group: bounded by k x the number of groups.
-    return df.join(F.broadcast(top), [*groups, value]) \
-        .withColumn(rank_column, F.col(rank_column).cast("bigint"))
+    return _top(df, groups, value, k, F.dense_rank(), rank_column)
 
 
 def top_ranked(df: DataFrame, groups: list[str], value: str, k: int,
                rank_column: str = "rnk") -> DataFrame:
     """Rows of ``df`` whose ``value`` has rank <= k (highest first, gaps after ties)."""
-    w = Window.partitionBy(*groups).orderBy(F.col(value).desc_nulls_last())
-    kth = df.filter(F.col(value).isNotNull()).select(*groups, value) \
-        .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k) \
-        .groupBy(*groups).agg(F.min(value).alias("_threshold"))
-    kept = df.join(F.broadcast(kth), groups).filter(F.col(value) >= F.col("_threshold")) \
-        .drop("_threshold")
-    return kept.withColumn(rank_column, F.rank().over(w).cast("bigint"))
+    return _top(df, groups, value, k, F.rank(), rank_column)

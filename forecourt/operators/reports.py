@@ -37,11 +37,12 @@ def rolling_orders_sum(fact: DataFrame, scope: str = "drop_month") -> DataFrame:
     """Per customer, running spend by order date over orders of every status.
 
     Lines are first summed per customer and day, so the running window sees
-    at most one row per day even for the fleet account.
+    at most one row per day even for the fleet account.  The name belongs to
+    the window's key, so a filter on it is applied before the sums.
     """
     daily = fact.groupBy(scope, "customer_id", "full_name", "order_date") \
         .agg(F.sum("total_cost").alias("_day_total"))
-    w = Window.partitionBy(scope, "customer_id").orderBy("order_date") \
+    w = Window.partitionBy(scope, "customer_id", "full_name").orderBy("order_date") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(scope, "customer_id", "full_name", F.col("order_date").alias("dist_date"),
                         money(F.sum("_day_total").over(w)).alias("rolling_sum_over_orders"))
@@ -178,13 +179,18 @@ def revenue_by_weekday(fact: DataFrame, scope: str = "drop_month") -> DataFrame:
 
 
 def fleet_customer_share(fact: DataFrame, scope: str = "drop_month") -> DataFrame:
-    """Per month, the customer(s) with the largest completed spend and its share."""
-    spend = completed(fact).groupBy(scope, "customer_id", "full_name") \
-        .agg(F.sum("total_cost").alias("_revenue"))
-    stats = spend.groupBy(scope).agg(F.max("_revenue").alias("_top"),
-                                     F.sum("_revenue").alias("_total"))
-    # One row per month, so the broadcast is bounded by the number of months.
-    best = spend.join(F.broadcast(stats), scope).filter(F.col("_revenue") == F.col("_top"))
+    """Per month, the customer(s) with the largest completed spend and its share.
+
+    One aggregate gives the sums per customer and per month together.  The
+    month's own sum ranks first and its best customers second.
+    """
+    spend = completed(fact).groupingSets(
+        [[F.col(scope), F.col("customer_id"), F.col("full_name")], [F.col(scope)]],
+        F.col(scope), F.col("customer_id"), F.col("full_name")) \
+        .agg(F.sum("total_cost").alias("_revenue"), F.grouping("customer_id").alias("_whole"))
+    w = Window.partitionBy(scope).orderBy(F.col("_whole").desc(), F.col("_revenue").desc())
+    first = spend.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") <= 2)
+    best = first.withColumn("_total", F.first("_revenue").over(w)).filter(F.col("_whole") == 0)
     return best.select(scope, "customer_id", "full_name", money(F.col("_revenue")).alias("revenue"),
                        pct_of(F.col("_revenue"), F.col("_total"), 5, 2).alias("share_pct"))
 

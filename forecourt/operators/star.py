@@ -116,10 +116,10 @@ def dim_date(months: DataFrame) -> DataFrame:
 def keyed_parents(drop: Drop) -> Drop:
     """Cleaned parents with surrogate keys (trailer keys only for registered trailers)."""
     parents = clean_parents(drop)
-    customers = with_surrogate_key(parents.customers, "customer_id", "customer_key")
-    fuel = with_surrogate_key(parents.fuel, "fuel_id", "fuel_key")
-    products = with_surrogate_key(parents.products, "product_id", "product_key")
-    trailers = with_surrogate_key(parents.trailers, "trailer_id", "trailer_key")
+    customers = with_surrogate_key(parents.customers, "customer_key")
+    fuel = with_surrogate_key(parents.fuel, "fuel_key")
+    products = with_surrogate_key(parents.products, "product_key")
+    trailers = with_surrogate_key(parents.trailers, "trailer_key")
     registered = F.col("registry_number").isNotNull() & registry_is_promotable(
         F.col("registry_number"))
     trailers = trailers.withColumn("trailer_key", F.when(registered, F.col("trailer_key")))
@@ -153,17 +153,17 @@ def keyed_dimension(drop: Drop, name: str) -> DataFrame:
     scope = drop.scope
     if name == "dim_customer":
         rows = promote_customers(parents.customers, scope)
-        return dim_customer(with_surrogate_key(rows, "customer_id", "customer_key"), scope)
+        return dim_customer(with_surrogate_key(rows, "customer_key"), scope)
     if name == "dim_fuel":
         rows = promote_fuel(parents.fuel, scope)
-        return dim_fuel(with_surrogate_key(rows, "fuel_id", "fuel_key"), scope)
+        return dim_fuel(with_surrogate_key(rows, "fuel_key"), scope)
     if name == "dim_product":
         rows = promote_products(parents.products, scope)
-        return dim_product(with_surrogate_key(rows, "product_id", "product_key"), scope)
+        return dim_product(with_surrogate_key(rows, "product_key"), scope)
     if name == "dim_trailer":
         rows = promote_trailers(parents.trailers, scope) \
             .filter(F.col("registry_number").isNotNull())
-        return dim_trailer(with_surrogate_key(rows, "trailer_id", "trailer_key"), scope)
+        return dim_trailer(with_surrogate_key(rows, "trailer_key"), scope)
     raise ValueError(f"unknown dimension {name!r}")
 
 

@@ -211,6 +211,10 @@ def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rejected_orders(read_drop(spark, data_dir))
 
 
+def drop_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.drop_month_summary(read_drop(spark, data_dir))
+
+
 def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_order_lines(read_raw_table(spark, data_dir, "orders"))
 
@@ -227,6 +231,10 @@ def trailer_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.trailer_registry_audit(read_raw_table(spark, data_dir, "trailers"))
 
 
+def trailer_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.trailer_fleet_status(promote_trailers(spark, data_dir))
+
+
 def order_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.order_status_mix(read_raw_table(spark, data_dir, "orders"))
 

@@ -51,8 +51,3 @@ def write_table(df: DataFrame, url: str, table: str, properties: dict[str, str],
     else:
         writer = writer.mode("append")
     writer.save()
-
-
-def month_filter(df: DataFrame, months: list[str]) -> DataFrame:
-    """Rows of the given drop months (pushed down to the database as a WHERE clause)."""
-    return df.filter(F.col("drop_month").isin(months))

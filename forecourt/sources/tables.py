@@ -39,11 +39,6 @@ class Drop:
     def with_tables(self, **tables: DataFrame) -> "Drop":
         return replace(self, **tables)
 
-    def for_months(self, months: list[str]) -> "Drop":
-        """Only the rows of the given drop months."""
-        return replace(self, **{t: self.table(t).filter(F.col("drop_month").isin(months))
-                                for t in TABLES})
-
 
 def raw_table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/raw_{table}.parquet"

@@ -58,6 +58,8 @@ CASES = {
     "dash_date_slicer": (catalog.dash_date_slicer, dashboard.DASH_DATE_SLICER_SQL),
     "dash_name_slicer": (catalog.dash_name_slicer, dashboard.DASH_NAME_SLICER_SQL),
     "rejected_orders": (catalog.rejected_orders, audits.REJECTED_ORDERS_SQL),
+    "drop_month_summary": (catalog.drop_month_summary, audits.DROP_MONTH_SUMMARY_SQL),
+    "trailer_fleet_status": (catalog.trailer_fleet_status, audits.TRAILER_FLEET_STATUS_SQL),
     "duplicate_order_lines": (catalog.duplicate_order_lines, audits.DUPLICATE_ORDER_LINES_SQL),
     "late_orders": (catalog.late_orders, audits.LATE_ORDERS_SQL),
     "fuel_price_outliers": (catalog.fuel_price_outliers, audits.FUEL_PRICE_OUTLIERS_SQL),

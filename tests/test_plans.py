@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from forecourt.plans import catalog
@@ -23,3 +25,31 @@ def test_no_python_or_nested_loops(spark, small_dir, name):
 def test_status_filter_is_pushed_to_the_scan(spark, small_dir):
     plan = _plan(catalog.top_fuel_revenue(spark, small_dir))
     assert "EqualTo(order_status,completed)" in plan
+
+
+def _scans(plan: str, column: str) -> int:
+    return sum("FileScan" in line and column in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("name", ["top_customers", "top_spenders", "top_spenders_by_customer",
+                                  "fleet_customer_share"])
+def test_rankings_read_the_orders_once(spark, small_dir, name):
+    assert _scans(_plan(getattr(catalog, name)(spark, small_dir)), "order_status") == 1
+
+
+@pytest.mark.parametrize("name, unread", [
+    ("clean_orders_required_refs", ["trailer_status", "quantity"]),
+    ("clean_orders_trailer_ref", ["first_name", "fuel_type", "quantity"]),
+    ("clean_orders_product_ref", ["first_name", "fuel_type", "trailer_status"])])
+def test_order_rules_read_only_their_parents(spark, small_dir, name, unread):
+    plan = _plan(getattr(catalog, name)(spark, small_dir))
+    assert not [c for c in unread if _scans(plan, c)]
+
+
+def test_lines_without_a_trailer_are_spread(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(catalog.clean_orders_trailer_ref(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(drop_month#\d+, trailer_id#\d+L, _spread#\d+L", plan)

@@ -35,11 +35,14 @@ from forecourt.sources.tables import Drop
 
 
 def order_outcomes(drop: Drop, fuel_columns: tuple[str, ...] = (),
-                   product_columns: tuple[str, ...] = ()) -> DataFrame:
+                   product_columns: tuple[str, ...] = (),
+                   lines: DataFrame | None = None) -> DataFrame:
     """Every raw order line with the first check it fails, or NULL if it reaches the fact."""
-    refs = order_refs(drop.orders, clean_parents(drop), with_scope_flags=True,
-                      customer_columns=(), fuel_columns=fuel_columns,
-                      product_columns=product_columns)
+    refs = lines
+    if refs is None:
+        refs = order_refs(drop.orders, clean_parents(drop), with_scope_flags=True,
+                          customer_columns=(), fuel_columns=fuel_columns,
+                          product_columns=product_columns)
     reason = (F.when(fails_customer_ref(), F.lit("customer_ref"))
               .when(fails_fuel_ref(), F.lit("fuel_ref"))
               .when(fails_trailer_ref(), F.lit("trailer_ref"))
@@ -157,7 +160,7 @@ LAYERS = [("raw", ["customers", "fuel", "trailers", "products", "orders"]),
           ("star", ["dim_customer", "dim_fuel", "dim_product", "dim_trailer", "fct_orders"])]
 
 
-def load_audit(drop: Drop) -> DataFrame:
+def load_audit(drop: Drop, lines: DataFrame | None = None) -> DataFrame:
     """Row counts per drop month, stage and table across the four layers.
 
     Each table is read once: one conditional aggregation per parent table
@@ -193,7 +196,7 @@ def load_audit(drop: Drop) -> DataFrame:
     reg = F.col("registry_number")
     trl = layered(drop.trailers, trailer_clean, reg.isNull() | reg.rlike(DIGITS_ONLY),
                   reg.isNotNull(), "trailers", "dim_trailer")
-    outcomes = order_outcomes(drop)
+    outcomes = order_outcomes(drop, lines=lines)
     reason = F.col("reason")
     clean_ok = reason.isNull() | reason.isin("not_promoted", "date_outside_calendar")
     prod_ok = reason.isNull() | (reason == F.lit("date_outside_calendar"))

@@ -48,27 +48,30 @@ def promote_trailers(clean_trailers: DataFrame, scope: str = "drop_month") -> Da
                        scope)
 
 
-def promote_orders(drop: Drop) -> DataFrame:
+def promote_orders(drop: Drop, lines: DataFrame | None = None) -> DataFrame:
     """Order lines that pass cleaning and whose parents exist in production.
 
     A line needs its customer and fuel transaction in production, and its
     trailer and product each absent or in production, all of its own drop.
     Passing these checks implies passing the three cleaning rules, so one
-    lookup per parent answers both stages.
+    lookup per parent answers both stages.  ``lines`` are the order lines with
+    their references, if already looked up.
     """
-    refs = order_refs(drop.orders, clean_parents(drop), customer_columns=(), fuel_columns=(),
-                      product_columns=())
+    refs = lines
+    if refs is None:
+        refs = order_refs(drop.orders, clean_parents(drop), customer_columns=(),
+                          fuel_columns=(), product_columns=())
     return refs.filter(~fails_promotion()).select(*ORDER_COLUMNS, drop.scope)
 
 
-def production(drop: Drop) -> Drop:
+def production(drop: Drop, lines: DataFrame | None = None) -> Drop:
     """The production layer of a drop: promoted parents and promoted orders."""
     parents = clean_parents(drop)
     return Drop(customers=promote_customers(parents.customers, drop.scope),
                 fuel=promote_fuel(parents.fuel, drop.scope),
                 trailers=promote_trailers(parents.trailers, drop.scope),
                 products=promote_products(parents.products, drop.scope),
-                orders=promote_orders(drop), scope=drop.scope)
+                orders=promote_orders(drop, lines), scope=drop.scope)
 
 
 # --- DuckDB SQL stating the same results (used by the tests) ----------------

@@ -153,7 +153,8 @@ ORDER_COLUMNS = ["order_id", "order_status", "order_date", "customer_id", "trail
                  "product_id", "fuel_id"]
 
 
-def _orders_with_refs(drop: Drop) -> DataFrame:
+def judged_lines(drop: Drop) -> DataFrame:
+    """Order lines with what all cleaning rules ask of them, and no parent attributes."""
     return order_refs(drop.orders, clean_parents(drop), with_scope_flags=True,
                       customer_columns=(), fuel_columns=(), product_columns=())
 
@@ -185,16 +186,17 @@ def clean_orders_product_ref(drop: Drop) -> DataFrame:
     return refs.filter(~fails_product_ref()).select(*ORDER_COLUMNS, drop.scope)
 
 
-def clean_and_validate(drop: Drop) -> Drop:
-    """All eight rules: cleaned parents, and the order lines that pass all three order rules."""
-    parents = clean_parents(drop)
-    refs = order_refs(drop.orders, parents, with_scope_flags=True, customer_columns=(),
-                      fuel_columns=(), product_columns=())
+def clean_and_validate(drop: Drop, lines: DataFrame | None = None) -> Drop:
+    """All eight rules: cleaned parents, and the order lines that pass all three order rules.
+
+    ``lines`` are the order lines with their references, if already looked up.
+    """
+    refs = judged_lines(drop) if lines is None else lines
     orders = refs.filter(passes_cleaning()).select(*ORDER_COLUMNS, drop.scope)
-    return parents.with_tables(orders=orders)
+    return clean_parents(drop).with_tables(orders=orders)
 
 
-def removed_counts(drop: Drop) -> DataFrame:
+def removed_counts(drop: Drop, lines: DataFrame | None = None) -> DataFrame:
     """Rows removed per scope, table and rule by ``clean_and_validate``.
 
     Rules are counted in the order they apply, so each removed row is
@@ -219,7 +221,7 @@ def removed_counts(drop: Drop) -> DataFrame:
         clean_products(drop.products).groupBy(scope).agg(F.count(F.lit(1)).alias("_k")),
         scope, "left").select(scope, (F.col("_n") - F.coalesce(F.col("_k"), F.lit(0)))
                               .alias("clean_products"))
-    refs = _orders_with_refs(drop)
+    refs = judged_lines(drop) if lines is None else lines
     req = fails_customer_ref() | fails_fuel_ref()
     o = refs.groupBy(scope).agg(
         F.sum(F.when(req, 1).otherwise(0)).alias("clean_orders_required_refs"),

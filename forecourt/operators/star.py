@@ -284,11 +284,17 @@ class Star:
                 "dim_fuel": self.dim_fuel, "fct_orders": self.fct_orders}
 
 
-def star_schema(drop: Drop) -> Star:
-    """Dimensions with surrogate keys and the keyed order fact."""
-    parents = keyed_parents(drop)
+def star_schema(drop: Drop, parents: Drop | None = None,
+                lines: DataFrame | None = None) -> Star:
+    """Dimensions with surrogate keys and the keyed order fact.
+
+    ``parents`` and ``lines`` are the keyed parents and the order lines looked
+    up in them, if a job has them already.
+    """
+    parents = parents or keyed_parents(drop)
     dims = dimensions(parents)
-    lines = promoted_lines(drop, parents, keyed=True)
+    lines = promoted_lines(drop, parents, keyed=True) if lines is None \
+        else lines.filter(~fails_promotion())
     fact = dated_lines(costed_lines(lines)).select(drop.scope, *FACT_COLUMNS)
     months = drop.orders.select("drop_month").distinct()
     return Star(dim_customer=dims["dim_customer"], dim_date=dim_date(months),

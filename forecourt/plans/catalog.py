@@ -51,14 +51,17 @@ def clean_orders_product_ref(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.clean_and_validate(read_drop(spark, data_dir)).orders
+    from forecourt.plans import jobs
+
+    return jobs.cleaning_run(spark, data_dir, _root(spark, "clean_and_validate"))
 
 
 # --- production -------------------------------------------------------------
 
 def promote_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return promote.promote_customers(quality.clean_customers(
-        read_raw_table(spark, data_dir, "customers")))
+    from forecourt.plans import jobs
+
+    return jobs.promote_master_data(spark, data_dir, _root(spark, "promote_master_data"))
 
 
 def promote_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +211,9 @@ def dash_name_slicer(spark: SparkSession, data_dir: str,
 # --- audits -----------------------------------------------------------------
 
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.rejected_orders(read_drop(spark, data_dir))
+    from forecourt.plans import jobs
+
+    return jobs.quarantine_orders(spark, data_dir, _root(spark, "rejected_orders"))
 
 
 def drop_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +311,9 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     from forecourt.sources import landing
     from forecourt.sources.tables import read_landing_files
 
-    return landing.ingest_report(read_landing_files(spark, data_dir))
+    files = read_landing_files(spark, data_dir)
+    landing.rejected_records(files).write.parquet(f"{_root(spark, 'ingest_rejects')}/rejects")
+    return landing.ingest_report(files)
 
 
 # --- streams ----------------------------------------------------------------
@@ -392,7 +399,9 @@ def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from forecourt.plans import jobs
 
-    return jobs.dashboard_refresh(spark, data_dir, _root(spark, "dashboard_refresh"))
+    root = _root(spark, "dashboard_refresh")
+    jobs.star_schema_load(spark, data_dir, root)
+    return jobs.dashboard_refresh(spark, root)
 
 
 def view_publish(spark: SparkSession, data_dir: str) -> DataFrame:

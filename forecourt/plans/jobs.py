@@ -6,6 +6,8 @@ Layout under an output root::
     production/<table>/drop_month=M/   production tables
     star/<table>/drop_month=M/         five dimensions, dim_date and fct_orders
     audit/load_audit/drop_month=M/     row counts per stage and table
+    audit/removed/drop_month=M/        rows that each cleaning rule removed
+    quarantine/orders/drop_month=M/    order lines that never reach the fact, with the reason
     archive/<table>/drop_month=M/      production rows plus load_date, headed CSV
     extracts/<view>/                   report views as headed CSV, plus _manifest
 
@@ -37,6 +39,7 @@ from forecourt.sources.files import (
 )
 from forecourt.sources.tables import Drop, read_drop
 from forecourt.schemas import TABLES
+from forecourt.session import checkpoint_dir
 
 FACT_OUTPUT = ["drop_month", "order_id", "order_status", "order_date", "fuel_amount",
                "fuel_cost", "product_cost", "trailer_cost", "total_cost"]
@@ -47,17 +50,23 @@ def previous_month(as_of: dt.date | str) -> str:
 
 
 def layer_tables(drop: Drop) -> dict[str, DataFrame]:
-    """Every table a run writes, keyed ``layer/table``."""
+    """Every table a run writes, keyed ``layer/table``.
+
+    Order lines are looked up in their parents once; all layers start from a
+    checkpointed copy of the result.
+    """
     out: dict[str, DataFrame] = {}
-    cleaned = quality.clean_and_validate(drop)
+    parents = star.keyed_parents(drop)
+    lines = quality.order_refs(drop.orders, parents, with_scope_flags=True, keyed=True).checkpoint()
+    cleaned = quality.clean_and_validate(drop, lines)
     for table in TABLES:
         out[f"clean/{table}"] = cleaned.table(table)
-    prod = promote.production(drop)
+    prod = promote.production(drop, lines)
     for table in TABLES:
         out[f"production/{table}"] = prod.table(table)
-    for name, df in star.star_schema(drop).tables().items():
+    for name, df in star.star_schema(drop, parents, lines).tables().items():
         out[f"star/{name}"] = df
-    out["audit/load_audit"] = audits.load_audit(drop)
+    out["audit/load_audit"] = audits.load_audit(drop, lines)
     return out
 
 
@@ -83,6 +92,40 @@ def stage_and_publish(spark: SparkSession, tables: dict[str, DataFrame], root: s
             write_month(df.limit(0), f"{base}/{name}", month)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a whole month-partitioned table and read it back."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("drop_month").parquet(path)
+    return read_months(df.sparkSession, path, df.schema).select(*df.columns)
+
+
+def cleaning_run(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
+    """Write the five cleaned tables of every month and what each rule removed.
+
+    Returns the cleaned order lines.
+    """
+    drop, base = read_drop(spark, raw_dir), root.rstrip("/")
+    checkpoint_dir(spark)
+    lines = quality.judged_lines(drop).checkpoint()
+    cleaned = quality.clean_and_validate(drop, lines)
+    replace_table(quality.removed_counts(drop, lines), f"{base}/audit/removed")
+    return [replace_table(cleaned.table(t), f"{base}/clean/{t}") for t in TABLES][TABLES.index("orders")]
+
+
+def quarantine_orders(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
+    """Write the order lines that never reach the fact, each with its reason."""
+    rejected = audits.rejected_orders(read_drop(spark, raw_dir))
+    return replace_table(rejected, f"{root.rstrip('/')}/quarantine/orders")
+
+
+def promote_master_data(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
+    """Write production customers and products of every month; returns the customers."""
+    drop, base = read_drop(spark, raw_dir), f"{root.rstrip('/')}/production"
+    replace_table(promote.promote_products(quality.clean_products(drop.products)), f"{base}/products")
+    return replace_table(promote.promote_customers(quality.clean_customers(drop.customers)),
+                         f"{base}/customers")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -213,9 +256,8 @@ def snapshot_archive(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     return read_headed_csv(spark, f"{root.rstrip('/')}/archive/trailers", ARCHIVED_TRAILERS)
 
 
-def dashboard_refresh(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
-    """Export-only run over a stored star schema: views, extracts and manifest."""
-    star_schema_load(spark, raw_dir, root)
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Export-only run over the star schema stored under ``root``: views, extracts and manifest."""
     _, results, _ = publish_and_export(spark, root)
     rows = [(r.view_name, r.row_count, r.exported) for r in results]
     return spark.createDataFrame(rows, "view_name string, row_count bigint, succeeded boolean")

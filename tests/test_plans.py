@@ -14,7 +14,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", ["fct_orders", "rolling_orders_sum", "top_customers",
-                                  "top_spenders", "rejected_orders", "load_audit"])
+                                  "top_spenders", "drop_month_summary", "load_audit"])
 def test_no_python_or_nested_loops(spark, small_dir, name):
     plan = _plan(getattr(catalog, name)(spark, small_dir))
     for bad in ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin",

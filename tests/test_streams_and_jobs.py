@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import audits
 from forecourt.plans import catalog, jobs
+from forecourt.schemas import TABLES
 from forecourt.sources.files import read_months
 from forecourt.sources.tables import read_raw_table
 from forecourt.streaming import running
@@ -72,6 +73,30 @@ def test_backfill_equals_fact(spark, small_dir, scratch):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_cleaning_run_accounts_for_every_row(spark, small_dir, scratch):
+    jobs.cleaning_run(spark, small_dir, scratch)
+    removed = {r.table_name: r.n for r in read_months(spark, f"{scratch}/audit/removed")
+               .groupBy("table_name").agg(F.sum("removed").alias("n")).collect()}
+    for table in TABLES:
+        raw = read_raw_table(spark, small_dir, table).count()
+        assert read_months(spark, f"{scratch}/clean/{table}").count() == raw - removed[table]
+
+
+def test_quarantine_and_fact_hold_all_lines(spark, small_dir, scratch):
+    jobs.quarantine_orders(spark, small_dir, scratch)
+    fact = catalog.fct_orders(spark, small_dir).count()
+    raw = read_raw_table(spark, small_dir, "orders").count()
+    assert read_months(spark, f"{scratch}/quarantine/orders").count() == raw - fact
+
+
+def test_master_data_has_products_and_customers(spark, small_dir, scratch):
+    jobs.promote_master_data(spark, small_dir, scratch)
+    products = read_months(spark, f"{scratch}/production/products")
+    assert products.count() == catalog.clean_products(spark, small_dir).count()
+    customers = read_months(spark, f"{scratch}/production/customers")
+    assert customers.count() == catalog.clean_customers(spark, small_dir).count()
+
+
 def test_stream_reads_a_folder_of_part_files(spark, small_dir, scratch):
     fuel = spark.read.parquet(f"{small_dir}/raw_fuel.parquet")
     fuel.repartition(3).write.parquet(os.path.join(scratch, "in", "raw_fuel.parquet"))

@@ -312,8 +312,10 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     from forecourt.sources.tables import read_landing_files
 
     files = read_landing_files(spark, data_dir)
-    landing.rejected_records(files).write.parquet(f"{_root(spark, 'ingest_rejects')}/rejects")
-    return landing.ingest_report(files)
+    root = _root(spark, "ingest_rejects")
+    records = landing.split_records(landing.known_files(files)).checkpoint()
+    landing.rejected_records(records).write.parquet(f"{root}/rejects")
+    return landing.ingest_report(files, records)
 
 
 # --- streams ----------------------------------------------------------------

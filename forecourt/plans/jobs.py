@@ -274,12 +274,14 @@ def landing_stage_load(spark: SparkSession, files: DataFrame, root: str,
     """
     scanned = landing.month_scan(files, as_of)
     base = f"{root.rstrip('/')}/staging"
+    checkpoint_dir(spark)
+    records = landing.split_records(landing.known_files(scanned)).checkpoint()
     for table in TABLES:
-        accepted, _ = landing.landed_table(scanned, table)
-        accepted.withColumn("source_file", landing.file_name(F.col("source_path"))) \
+        landing.accepted_rows(records, table) \
+            .withColumn("source_file", landing.file_name(F.col("source_path"))) \
             .write.mode("overwrite").parquet(f"{base}/{table}")
-    landing.rejected_records(scanned).write.mode("overwrite").parquet(f"{base}/_rejects")
-    landing.ingest_report(scanned).write.mode("overwrite").parquet(f"{base}/_files")
+    landing.rejected_records(records).write.mode("overwrite").parquet(f"{base}/_rejects")
+    landing.ingest_report(scanned, records).write.mode("overwrite").parquet(f"{base}/_files")
     staged = spark.read.parquet(f"{base}/orders")
     return staged.select("source_path", "order_id", "order_status", "order_date", "customer_id",
                          "trailer_id", "product_id", "fuel_id")

@@ -1,8 +1,9 @@
 """The landing area: CSV files as they arrived, stored one row per file.
 
 ``landing_files`` holds ``path`` (``landing/YYYY_MM/batch_NNNNNN/<name>``),
-``modified_at``, ``size_bytes`` and the whole UTF-8 ``content``.  Parsing
-happens in two steps:
+``modified_at``, ``size_bytes`` and the whole UTF-8 ``content``;
+``read_folder`` gives the same columns for files on disk.  Parsing happens in
+two steps:
 
 1. ``split_records`` cuts each file into RFC 4180 records with Python's
    ``csv`` module inside ``mapInPandas`` (quoted commas, doubled quotes,
@@ -23,9 +24,11 @@ import csv
 import datetime as dt
 import io
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,38 +85,33 @@ def month_scan(files: DataFrame, as_of: dt.date | str) -> DataFrame:
     return scanned
 
 
-def _as_text(record: list[str]) -> str:
-    """A record written back as one CSV line (its raw text, normalised)."""
-    buf = io.StringIO()
-    csv.writer(buf, lineterminator="").writerow(record)
-    return buf.getvalue()
+def _records(content: str) -> Iterator[tuple[list[str], str]]:
+    """Each record of a file with the text it was parsed from, without its line end."""
+    taken: list[str] = []
+
+    def lines() -> Iterator[str]:
+        for line in io.StringIO(content, newline=""):
+            taken.append(line)
+            yield line
+
+    for record in csv.reader(lines()):
+        text = "".join(taken)
+        taken.clear()
+        if record:
+            yield record, text.removesuffix("\n").removesuffix("\r")
 
 
 def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
     for pdf in batches:
-        out_path, out_no, out_header, out_fields, out_raw = [], [], [], [], []
+        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            if not content:
-                continue
-            header = None
-            number = 0
-            reader = csv.reader(io.StringIO(content, newline=""), strict=False)
-            for record in reader:
-                if not record:
-                    continue
-                if header is None:
-                    header = record
-                    continue
-                number += 1
-                out_path.append(path)
-                out_no.append(number)
-                out_header.append(header)
-                out_fields.append(record)
-                out_raw.append(_as_text(record))
-        if out_path:
-            yield pd.DataFrame({"path": out_path, "record_number": out_no,
-                                "header": out_header, "fields": out_fields, "raw": out_raw})
+            records = _records(content or "")
+            header, _ = next(records, (None, None))
+            rows += [(path, number, header, fields, raw)
+                     for number, (fields, raw) in enumerate(records, 1)]
+        if rows:
+            yield pd.DataFrame(rows, columns=RECORD_SCHEMA.names)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -145,31 +143,41 @@ def _typed(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
 
 def typed_records(records: DataFrame, table: str) -> DataFrame:
     """Records of one table bound by header name and typed, with a validity flag."""
-    values, checks = [], []
-    for name in RAW_COLUMNS[table]:
-        value, ok = _typed(_field(name), RAW_TYPES[table][name])
-        values.append(value.alias(name))
-        checks.append(ok)
-    valid = F.col("fields").isNotNull()
-    for ok in checks:
-        valid = valid & ok
-    return records.select("path", "record_number", "raw", *values, valid.alias("_valid"))
-
-
-def landed_table(files: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with ``source_path``, rejected records) of files named ``<table>.csv``."""
-    chosen = files.filter(file_name(F.col("path")) == F.lit(f"{table}.csv"))
-    typed = typed_records(split_records(chosen), table)
-    accepted = typed.filter(F.col("_valid")).select(
+    typed = {name: _typed(_field(name), RAW_TYPES[table][name]) for name in RAW_COLUMNS[table]}
+    return records.select("path", "record_number", "raw",
+                          *[value.alias(name) for name, (value, _) in typed.items()],
+                          _is_valid(table).alias("_valid"))
+
+
+def _is_valid(table: str) -> Column:
+    """True for a record without a value that its column in ``table`` can't hold."""
+    checks = [_typed(_field(name), RAW_TYPES[table][name])[1] for name in RAW_COLUMNS[table]]
+    return reduce(and_, checks, F.col("fields").isNotNull())
+
+
+def known_files(files: DataFrame) -> DataFrame:
+    """The files whose name is that of a table."""
+    return files.filter(file_name(F.col("path")).isin(list(KNOWN_FILES)))
+
+
+def accepted_rows(records: DataFrame, table: str) -> DataFrame:
+    """Valid, typed rows of ``<table>.csv`` with their ``source_path``."""
+    own = records.filter(file_name(F.col("path")) == F.lit(f"{table}.csv"))
+    return typed_records(own, table).filter("_valid").select(
         F.col("path").alias("source_path"), *RAW_COLUMNS[table])
-    rejected = typed.filter(~F.col("_valid")).select(
-        F.col("path").alias("source_path"), "record_number", "raw")
-    return accepted, rejected
+
+
+def judged_records(records: DataFrame) -> DataFrame:
+    """Records of all known files with their table and a validity flag, in one pass."""
+    table = F.regexp_replace(file_name(F.col("path")), r"\.csv$", "")
+    valid = F.coalesce(*[F.when(F.col("table_name") == F.lit(t), _is_valid(t)) for t in TABLES])
+    return records.withColumn("table_name", table).withColumn("_valid", valid)
 
 
 def csv_ingest(files: DataFrame, table: str = "orders") -> DataFrame:
     """Accepted, typed records of every ``<table>.csv`` with their file path."""
-    return landed_table(files, table)[0]
+    own = files.filter(file_name(F.col("path")) == F.lit(f"{table}.csv"))
+    return accepted_rows(split_records(own), table)
 
 
 def source_lineage(files: DataFrame) -> DataFrame:
@@ -180,43 +188,44 @@ def source_lineage(files: DataFrame) -> DataFrame:
                            "source_path")
 
 
-def ingest_report(files: DataFrame) -> DataFrame:
-    """Per landed file: status, record counts and the numbers of rejected records."""
-    name = file_name(F.col("path"))
-    known = files.filter(name.isin(list(KNOWN_FILES)))
-    parts = []
-    for table in TABLES:
-        chosen = known.filter(name == F.lit(f"{table}.csv"))
-        typed = typed_records(split_records(chosen), table)
-        parts.append(typed.select("path", "record_number", "_valid"))
-    records = parts[0]
-    for p in parts[1:]:
-        records = records.unionByName(p)
-    counts = records.groupBy("path").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count(F.when(F.col("_valid"), F.lit(1))).alias("loaded_records"),
-        F.sort_array(F.collect_list(F.when(~F.col("_valid"), F.col("record_number"))))
-        .alias("rejected_record_numbers"))
-    joined = files.select("path", "size_bytes", "content").join(counts, "path", "left")
-    status = (F.when(~name.isin(list(KNOWN_FILES)), F.lit("unknown"))
-              .when((F.col("size_bytes") == 0) | (F.length("content") == 0), F.lit("empty"))
-              .when(F.coalesce(F.col("total_records"), F.lit(0)) == 0, F.lit("header_only"))
-              .otherwise(F.lit("loaded")))
-    loaded = status == F.lit("loaded")
-    total = F.when(loaded, F.col("total_records")).otherwise(F.lit(0)).cast("bigint")
-    ok = F.when(loaded, F.col("loaded_records")).otherwise(F.lit(0)).cast("bigint")
-    numbers = F.when(loaded, F.col("rejected_record_numbers")) \
-        .otherwise(F.array().cast("array<bigint>"))
-    return joined.select("path", status.alias("status"), total.alias("total_records"),
-                         ok.alias("loaded_records"), (total - ok).alias("rejected_records"),
-                         F.coalesce(numbers, F.array().cast("array<bigint>"))
-                         .cast("array<bigint>").alias("rejected_record_numbers"))
-
-
-def rejected_records(files: DataFrame) -> DataFrame:
-    """Rejected records of all known files, with their file, number and raw text."""
-    out = None
-    for table in TABLES:
-        part = landed_table(files, table)[1].withColumn("table_name", F.lit(table))
-        out = part if out is None else out.unionByName(part)
-    return out
+def ingest_report(files: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Per landed file: status, record counts and the numbers of rejected records.
+
+    ``records`` are those of ``split_records`` over the known files, if they
+    are at hand.
+    """
+    records = split_records(known_files(files)) if records is None else records
+    counts = judged_records(records).groupBy("path").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if("_valid").alias("loaded"),
+        F.sort_array(F.collect_list(F.when(~F.col("_valid"), F.col("record_number")))).alias("numbers"))
+    # Judged before the join, so that no file content is shuffled.
+    kind = (F.when(~file_name(F.col("path")).isin(list(KNOWN_FILES)), F.lit("unknown"))
+            .when((F.col("size_bytes") == 0) | (F.col("content") == ""), F.lit("empty")))
+    total, loaded = (F.coalesce(F.col(c), F.lit(0)) for c in ("total", "loaded"))
+    return files.select("path", kind.alias("kind")).join(counts, "path", "left").select(
+        "path",
+        F.coalesce("kind", F.when(total == 0, F.lit("header_only")).otherwise(F.lit("loaded"))).alias("status"),
+        total.alias("total_records"), loaded.alias("loaded_records"),
+        (total - loaded).alias("rejected_records"),
+        F.coalesce("numbers", F.array().cast("array<bigint>")).alias("rejected_record_numbers"))
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Rejected records with their file, number, original text and table."""
+    return judged_records(records).filter(~F.col("_valid")).select(
+        F.col("path").alias("source_path"), "record_number", "raw", "table_name")
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under ``folder``, a landing area with ``YYYY_MM/batch_NNNNNN/<name>`` below it.
+
+    Paths are given as ``landing/YYYY_MM/...``, whatever the folder is called.
+    A file that isn't valid UTF-8 has the replacement character where it is broken.
+    Spark's reader leaves out files of zero bytes, so these give no row.
+    """
+    inner = F.regexp_extract("path", r"([0-9]{4}_[0-9]{2}/[^/]+/[^/]+)$", 1)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return found.filter(inner != "").select(
+        F.concat(F.lit("landing/"), inner).alias("path"),
+        F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"))

@@ -77,3 +77,28 @@ def test_long_fields_load_and_ids_allow_spaces_only(spark):
     assert landing.split_records(files).first().fields == [" 1 ", long_name]
     ids = spark.createDataFrame([(" 1 ",), ("\t1",), ("1\n",)], "id string")
     assert [r[0] for r in ids.select(ids.id.rlike(landing.ID_TEXT)).collect()] == [True, False, False]
+
+
+def test_rejects_keep_their_original_text(spark):
+    text = 'order_id,order_status\r\n1,paid\r\n\r\n"n/a", "pa""id"\r\nx,"two\nlines"\r\n2x,end'
+    df = files(spark, [(f"{BATCH}/orders.csv", text), (f"{BATCH}/readme.txt", "x,y\nz,1\n")])
+    records = landing.split_records(landing.known_files(df))
+    rejected = landing.rejected_records(records).orderBy("record_number").collect()
+    assert [(r.record_number, r.raw, r.table_name) for r in rejected] == [
+        (2, '"n/a", "pa""id"', "orders"), (3, 'x,"two\nlines"', "orders"), (4, "2x,end", "orders")]
+
+
+def test_folder_of_files_reads_like_the_stored_table(spark, tmp_path):
+    contents = {"orders.csv": b"order_id\n1\n2x\n", "fuel.csv": b"", "customers.csv": "customer_id,first_name\n5,Zoë\n".encode()}
+    batch = tmp_path / "drops" / "2025_06" / "batch_000001"
+    batch.mkdir(parents=True)
+    (tmp_path / "drops" / "notes.txt").write_text("not in a batch folder")
+    for name, content in contents.items():
+        (batch / name).write_bytes(content)
+    df = landing.read_folder(spark, str(tmp_path / "drops"))
+    assert {r.path: (r.size_bytes, r.content) for r in df.collect()} == {
+        f"{BATCH}/{name}": (len(c), c.decode()) for name, c in contents.items() if c}
+    assert landing.month_scan(df, "2025-07-01").count() == 2
+    assert landing.csv_ingest(df, "customers").first().first_name == "Zoë"
+    assert {r.path[-10:]: (r.status, r.rejected_record_numbers) for r in landing.ingest_report(df).collect()} == {
+        "orders.csv": ("loaded", [2]), "tomers.csv": ("loaded", [])}

@@ -77,7 +77,7 @@ class PieceEncoder:
         if len(self._ids) > self._max_pieces:
             self._ids.clear()
         cut = [self._cut(text) for text in texts]
-        unseen = {x for pieces in cut for x in pieces if x not in self._ids}
+        unseen = set().union(*cut).difference(self._ids)
         if unseen:
             self._learn(unseen)
         get = self._ids.__getitem__

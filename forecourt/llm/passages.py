@@ -276,13 +276,14 @@ def _expand(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": parts["doc_id"], "content": parts["content"], "starts": starts})
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
+def cut_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     """Add n_bytes, n_removed, n_spans and kept (the bytes that stay) to every row of ``docs``.
 
     Whole texts are compared as UTF-8 bytes, and matches never cross documents.
     A null text counts as empty.  Rows that share a doc_id do not count as
     repeats of each other; rows without doc_id stay whole.  Equal columns of
-    ``docs`` are replaced.
+    ``docs`` are replaced.  With ``characters``, a character that a cut goes
+    through goes as a whole, so that ``kept`` is valid UTF-8.
     """
     names = ("n_bytes", "n_removed", "n_spans", "kept")
     whole = docs.drop(*names).withColumn("content", F.xxhash64("text"))
@@ -307,28 +308,36 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     inner = whole.join(repeats, ["doc_id", "content"], "left").select(
         F.struct(*[c for c in docs.columns if c not in names]).alias("doc"), F.col("text").cast("string"), "covered", "starts")
     doc_type = inner.schema["doc"].dataType.simpleString()
-    return inner.mapInArrow(_cut, f"doc {doc_type}, n_bytes long, n_removed long, n_spans long, kept binary").select("doc.*", *names)
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch):
-            rows = []
-            for text, covered, starts in zip(*(part[n].to_pylist() for n in ("text", "covered", "starts"))):
-                data = np.frombuffer((text or "").encode(), dtype="u1")
-                if not covered and not starts:
-                    rows.append((len(data), 0, 0, data.tobytes()))
-                    continue
-                change = np.zeros(len(data) + 1, dtype="i4")
-                for places, before in ((covered or b"", REACH), (b"".join(starts or []), 0)):
-                    at = np.frombuffer(places, dtype="<u4").astype("i8")
-                    np.add.at(change, np.maximum(at - before, 0), 1)
-                    np.add.at(change, np.minimum(at + LEAST, len(data)), -1)
-                gone = np.cumsum(change[:-1]) > 0
-                rows.append((len(data), int(gone.sum()), int((np.diff(gone.astype("i1"), prepend=0) == 1).sum()), data[~gone].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [part["doc"], *(pa.array(x, t) for x, t in zip(zip(*rows), 3 * [pa.int64()] + [pa.binary()]))],
-                names=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+    return inner.mapInArrow(_cut(characters), f"doc {doc_type}, n_bytes long, n_removed long, n_spans long, kept binary").select("doc.*", *names)
+
+
+def _cut(characters: bool):
+    """Cut the covered places and the repeated strings from the texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                rows = []
+                for text, covered, starts in zip(*(part[n].to_pylist() for n in ("text", "covered", "starts"))):
+                    data = np.frombuffer((text or "").encode(), dtype="u1")
+                    if not len(data) or not covered and not starts:
+                        rows.append((len(data), 0, 0, data.tobytes()))
+                        continue
+                    change = np.zeros(len(data) + 1, dtype="i4")
+                    for places, before in ((covered or b"", REACH), (b"".join(starts or []), 0)):
+                        at = np.frombuffer(places, dtype="<u4").astype("i8")
+                        np.add.at(change, np.maximum(at - before, 0), 1)
+                        np.add.at(change, np.minimum(at + LEAST, len(data)), -1)
+                    gone = np.cumsum(change[:-1]) > 0
+                    if characters:
+                        first = data & 0xC0 != 0x80
+                        gone = np.logical_or.reduceat(gone, np.flatnonzero(first))[np.cumsum(first) - 1]
+                    spans = int((np.diff(gone.astype("i1"), prepend=0) == 1).sum())
+                    rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc"], *(pa.array(x, t) for x, t in zip(zip(*rows), 3 * [pa.int64()] + [pa.binary()]))],
+                    names=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    return run
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -336,7 +345,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A character that a cut goes through is dropped.
     """
-    cut = cut_repeats(docs)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.try_validate_utf8(F.col("kept").cast("string")))
+    cut = cut_repeats(docs, characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     out = cut.withColumn("text", text)
     return (out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out).select(*docs.columns)

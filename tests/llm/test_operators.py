@@ -160,6 +160,14 @@ def test_repeated_passages_equal_brute_force(docs):
     assert passages.cut_repeats(docs.limit(0)).count() == 0
 
 
+def test_cuts_through_characters_keep_the_rest(spark):
+    # Made-up texts: the letters beside the passage share one byte, so cuts go through them.
+    texts = [f"one é{PASSAGE}é end", f"two ĩ{PASSAGE}è rest", f"{PASSAGE}ê", PASSAGE]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    rows = passages.without_repeats(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.n_chars) for r in rows] == [(texts[0], len(texts[0])), ("two  rest", 9), ("", 0), ("", 0)]
+
+
 def test_toxicity_learns_words_and_their_disguises(spark):
     # Made-up insults for the test, one of them with letters set apart.
     random = np.random.default_rng(1)

@@ -71,6 +71,15 @@ def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text, at - start, mixed(gram[at], 5), mixed(spans_hash(data, left, right) + (at - left).astype("u8"))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32, all lowest bytes first and all highest last, so that high bytes of zero compress."""
+    return numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype="u1").reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _occurrences(fragments: int):
     """Anchors of each batch by fragment.
 
@@ -99,8 +108,8 @@ def _occurrences(fragments: int):
         for a, b in zip(cuts, cuts[1:]):
             part = order[a:b]
             used, own = np.unique(owner[part], return_inverse=True)
-            rows.append((int(fragment[part[0]]), docs[used].tobytes(), own.astype("<u4").tobytes(), place[part].astype("<u4").tobytes(),
-                         anchor[part].astype("<u4").tobytes(), around[part].astype("<u4").tobytes()))
+            rows.append((int(fragment[part[0]]), docs[used].tobytes(), _packed(own), _packed(place[part]),
+                         anchor[part].astype("<u4").tobytes(), around[part].astype("<u8").tobytes()))
         for a in range(0, len(rows), 64):
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows[a:a + 64]), types)], names=names)
 
@@ -124,15 +133,16 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     """Places of anchors that are covered, and of those whose edges need a closer look.
 
     The places are packed, one row for each range of documents; the lowest bit
-    of a place tells edges from covered ones.
+    of a place tells edges from covered ones.  Equal bytes around an anchor are
+    told by all 64 bits of their hash, as nothing checks the bytes again.
     """
     known = not len(group) or group["fragment"].iloc[0] >= group["fragments"].iloc[0]
     docs, columns, base = [], [], 0
     for row in group.itertuples():
         own = np.frombuffer(row.docs, dtype="i8").reshape(-1, 2)
         docs.append(own)
-        columns.append([np.frombuffer(row.owner, dtype="<u4") + np.uint32(base)]
-                       + [np.frombuffer(x, dtype="<u4") for x in (row.place, row.hash, row.around)])
+        columns.append([_unpacked(row.owner) + np.uint32(base), _unpacked(row.place),
+                        np.frombuffer(row.hash, dtype="<u4"), np.frombuffer(row.around, dtype="<u8")])
         base += len(own)
     docs = np.concatenate(docs)
     owner, place, anchor, around = (np.concatenate(x) for x in zip(*columns))
@@ -143,7 +153,7 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
         order = np.lexsort((doc_id, around, anchor))
         owner, place, anchor, around, doc_id = (x[order] for x in (owner, place, anchor, around, doc_id))
         other = np.diff(anchor.astype("i8"), prepend=-1) != 0
-        new = other | (np.diff(around.astype("i8"), prepend=-1) != 0)
+        new = other | (np.diff(around, prepend=~around[:1]) != 0)
         covered = doc_id > doc_id[np.flatnonzero(new)][np.cumsum(new) - 1]
         start = np.flatnonzero(other)
         several = np.minimum.reduceat(doc_id, start) < np.maximum.reduceat(doc_id, start)

@@ -8,6 +8,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -168,6 +170,21 @@ def test_cuts_through_characters_keep_the_rest(spark):
     assert [(r.text, r.n_chars) for r in rows] == [(texts[0], len(texts[0])), ("two  rest", 9), ("", 0), ("", 0)]
 
 
+def test_places_that_share_half_a_hash_stay(monkeypatch):
+    """Different bytes around one anchor are not covered, though half the bits of their hashes are equal."""
+    one = np.zeros(1, dtype="i8")
+
+    def anchors(texts):
+        around = np.array([int(t[:1]) << 32 | 7 for t in texts], dtype="u8")
+        return np.arange(len(texts)), one.repeat(len(texts)), np.full(len(texts), 5, dtype="u8"), around
+
+    monkeypatch.setattr(passages, "find_anchors", anchors)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "content": [1, 2, 3], "text": ["1", "2", "2"]})
+    sent = pa.Table.from_batches(passages._occurrences(1)(iter([batch]))).to_pandas().assign(fragments=1, ranges=1)
+    found = pd.concat([passages._gather(passages._compare(group)) for _, group in sent.groupby("fragment")])
+    assert {r.doc_id: (len(r.covered) // 4, len(r.edges) // 4) for r in found.itertuples()} == {1: (0, 1), 2: (0, 1), 3: (1, 0)}
+
+
 def test_toxicity_learns_words_and_their_disguises(spark):
     # Made-up insults for the test, one of them with letters set apart.
     random = np.random.default_rng(1)

@@ -14,6 +14,9 @@ equal anchors, so only places with the same anchor need comparing.
    one byte at a time, breadth first, so common prefixes come by increasing
    length.  Intervals of a single string are dropped on the way, and the
    expansion stops at 50 bytes.
+3. An anchor with more edges than a bin should hold, such as a line that very
+   many documents continue differently, goes to no bin.  Its strings of 50 bytes
+   become rows, and Spark finds the smallest doc_id of each.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ FRAGMENT_ROWS = 500_000
 BATCH_ROWS = 400_000
 BIN_ROWS = 12_000
 DOCS_PER_RANGE = 8_000
+FREQUENT = 20_000
 
 
 def _sliding(pick: np.ufunc, x: np.ndarray) -> np.ndarray:
@@ -132,8 +136,8 @@ def _occurrences(fragments: int):
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
     """Places of anchors that are covered, and of those whose edges need a closer look.
 
-    The places are packed, one row for each range of documents; the lowest bit
-    of a place tells edges from covered ones.  Equal bytes around an anchor are
+    The places are packed, one row for each range of documents; the lowest two
+    bits of a place tell covered ones (0), edges (1) and edges of crowded anchors (2).  Equal bytes around an anchor are
     told by all 64 bits of their hash, as nothing checks the bytes again.
     """
     known = not len(group) or group["fragment"].iloc[0] >= group["fragments"].iloc[0]
@@ -147,7 +151,7 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     docs = np.concatenate(docs)
     owner, place, anchor, around = (np.concatenate(x) for x in zip(*columns))
     if known:
-        covered, edge = np.ones(len(owner), dtype=bool), np.zeros(len(owner), dtype=bool)
+        covered, edge = np.ones(len(owner), dtype=bool), np.zeros(len(owner), dtype="u8")
     else:
         doc_id = docs[owner, 0]
         order = np.lexsort((doc_id, around, anchor))
@@ -158,8 +162,9 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
         start = np.flatnonzero(other)
         several = np.minimum.reduceat(doc_id, start) < np.maximum.reduceat(doc_id, start)
         several &= np.add.reduceat(new.astype("i8"), start) > 1
-        edge = ~covered & several[np.cumsum(other) - 1]
-    used = np.flatnonzero(covered | edge)
+        edge = (~covered & several[np.cumsum(other) - 1]).astype("u8")
+        edge *= 1 + (np.add.reduceat(edge, start) > group["crowd"].iloc[0]).astype("u8")[np.cumsum(other) - 1]
+    used = np.flatnonzero(covered | (edge > 0))
     ranges = np.uint64(group["ranges"].iloc[0])
     part = (((mixed(docs[:, 0]) >> np.uint64(32)) * ranges) >> np.uint64(32)).astype("i4")[owner[used]]
     order = np.argsort(part, kind="stable")
@@ -168,7 +173,7 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     rows = []
     for a, b in zip(cuts, cuts[1:]):
         own, at = np.unique(owner[used[a:b]], return_inverse=True)
-        flagged = place[used[a:b]].astype("u8") * np.uint64(2) + edge[used[a:b]]
+        flagged = place[used[a:b]].astype("u8") * np.uint64(4) + edge[used[a:b]]
         rows.append((part[a], docs[own].tobytes(), at.astype("<u4").tobytes(), flagged.astype("<u8").tobytes()))
     return pd.DataFrame(rows, columns=["range", "docs", "owner", "place"])
 
@@ -187,11 +192,10 @@ def _gather(group: pd.DataFrame) -> pd.DataFrame:
     docs = docs[order[new]]
     order = np.argsort(number[owner], kind="stable")
     cuts = np.searchsorted(number[owner][order], np.arange(len(docs) + 1))
-    at, edge = (place[order] >> np.uint64(1)).astype("<u4"), place[order] % np.uint64(2) == 1
-    return pd.DataFrame({
-        "doc_id": docs[:, 0], "content": docs[:, 1],
-        "covered": [at[a:b][~edge[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])],
-        "edges": [at[a:b][edge[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]})
+    at, kind = (place[order] >> np.uint64(2)).astype("<u4"), place[order] % np.uint64(4)
+    return pd.DataFrame({"doc_id": docs[:, 0], "content": docs[:, 1]} | {
+        name: [at[a:b][kind[a:b] == i].tobytes() for a, b in zip(cuts, cuts[1:])]
+        for i, name in enumerate(("covered", "edges", "crowded"))})
 
 
 def _edge_texts(bins: int):
@@ -286,14 +290,47 @@ def _expand(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": parts["doc_id"], "content": parts["content"], "starts": starts})
 
 
-def cut_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and start of every string of LEAST bytes that holds a crowded anchor."""
+    names = ["doc_id", "content", "string", "starts"]
+    for batch in batches:
+        for part in chunks(batch):
+            for doc_id, content, text, crowded in zip(*(part[n].to_pylist() for n in ("doc_id", "content", "text", "crowded"))):
+                data = np.frombuffer(text.encode(), dtype="u1")
+                at = np.frombuffer(crowded, dtype="<u4").astype("i8")
+                start = np.unique(at[:, None] - np.arange(REACH + 1))
+                start = start[(start >= 0) & (start <= len(data) - LEAST)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(start), doc_id)), pa.array(np.full(len(start), content)),
+                     pa.array(spans_hash(data, start, start + LEAST).view("i8")),
+                     pa.array([x.tobytes() for x in start.astype("<u4")], pa.binary())], names=names)
+
+
+def _crowded_starts(texts: DataFrame, crowded: DataFrame, places: int) -> DataFrame:
+    """Where strings around crowded anchors start that a document with a smaller doc_id has too.
+
+    Strings that make up more than one in FREQUENT rows are few enough to be
+    broadcast, so no string brings many rows to one task.
+    """
+    strings = settled(texts.join(crowded, ["doc_id", "content"]).mapInArrow(
+        _strings, "doc_id long, content long, string long, starts binary"))
+    shared = settled(strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+                     .where("first < last").select("string", "first", "n"))
+    often = F.col("n") > places * (REACH + 1) / FREQUENT
+    frequent = F.broadcast(shared.where(often).select("string", "first"))
+    others = strings.join(frequent, "string", "left_anti").join(shared.where(~often).select("string", "first"), "string")
+    return strings.join(frequent, "string").unionByName(others).where("doc_id > first").select("doc_id", "content", "starts")
+
+
+def cut_repeats(docs: DataFrame, characters: bool = False, crowd: int = BIN_ROWS) -> DataFrame:
     """Add n_bytes, n_removed, n_spans and kept (the bytes that stay) to every row of ``docs``.
 
     Whole texts are compared as UTF-8 bytes, and matches never cross documents.
     A null text counts as empty.  Rows that share a doc_id do not count as
     repeats of each other; rows without doc_id stay whole.  Equal columns of
     ``docs`` are replaced.  With ``characters``, a character that a cut goes
-    through goes as a whole, so that ``kept`` is valid UTF-8.
+    through goes as a whole, so that ``kept`` is valid UTF-8.  Anchors with more
+    than ``crowd`` edges are compared outside the bins, with the same result.
     """
     names = ("n_bytes", "n_removed", "n_spans", "kept")
     whole = docs.drop(*names).withColumn("content", F.xxhash64("text"))
@@ -304,15 +341,21 @@ def cut_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     placed = settled(
         texts.mapInArrow(_occurrences(fragments), schema)
         .withColumn("fragments", F.lit(fragments)).withColumn("ranges", F.lit(max(1, count // DOCS_PER_RANGE)))
+        .withColumn("crowd", F.lit(crowd))
         .groupBy("fragment").applyInPandas(_compare, "range int, docs binary, owner binary, place binary")
-        .groupBy("range").applyInPandas(_gather, "doc_id long, content long, covered binary, edges binary"))
+        .groupBy("range").applyInPandas(_gather, "doc_id long, content long, covered binary, edges binary, crowded binary"))
 
     open_ = placed.select("doc_id", "content", "edges").where(F.octet_length("edges") > 0)
-    bins = max(1, round((open_.agg(F.sum(F.octet_length("edges") / 4)).first()[0] or 0) / BIN_ROWS))
-    starts = (texts.dropDuplicates(["doc_id", "content"]).join(open_, ["doc_id", "content"])
+    edges, places = placed.agg(*(F.sum(F.octet_length(c) / 4) for c in ("edges", "crowded"))).first()
+    bins = max(1, round((edges or 0) / BIN_ROWS))
+    single = texts.dropDuplicates(["doc_id", "content"])
+    starts = (single.join(open_, ["doc_id", "content"])
               .mapInArrow(_edge_texts(bins), "bin int, doc_id long, content long, start long, bytes binary")
-              .groupBy("bin").applyInPandas(_expand, "doc_id long, content long, starts binary")
-              .groupBy("doc_id", "content").agg(F.collect_list("starts").alias("starts")))
+              .groupBy("bin").applyInPandas(_expand, "doc_id long, content long, starts binary"))
+    if places:
+        crowded = placed.select("doc_id", "content", "crowded").where(F.octet_length("crowded") > 0)
+        starts = starts.unionByName(_crowded_starts(single, crowded, int(places)))
+    starts = starts.groupBy("doc_id", "content").agg(F.collect_list("starts").alias("starts"))
     repeats = placed.select("doc_id", "content", "covered").join(starts, ["doc_id", "content"], "left")
 
     inner = whole.join(repeats, ["doc_id", "content"], "left").select(

@@ -145,23 +145,42 @@ def test_near_duplicates_equal_brute_force(docs):
     assert shingle_join.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(docs):
+def kept_bytes(texts: list[str | None]) -> list[bytes]:
+    """What stays of each text, by brute force."""
     first: dict[bytes, int] = {}
-    texts = [(t or "").encode() for t in TEXTS]
-    for i, text in enumerate(texts):
-        for j in range(len(text) - 49):
-            first.setdefault(text[j:j + 50], i)
-    rows = {r.doc_id: r for r in passages.cut_repeats(docs).collect()}
+    texts, kept = [(t or "").encode() for t in texts], []
     for i, text in enumerate(texts):
         gone = np.zeros(len(text), dtype=bool)
         for j in range(len(text) - 49):
-            gone[j:j + 50] |= first[text[j:j + 50]] < i
-        assert zlib.crc32(rows[i * 7].kept) == zlib.crc32(bytes(np.frombuffer(text, "u1")[~gone])), i
+            if first.setdefault(text[j:j + 50], i) < i:
+                gone[j:j + 50] = True
+        kept.append(bytes(np.frombuffer(text, "u1")[~gone]))
+    return kept
+
+
+@pytest.mark.parametrize("crowd", [passages.BIN_ROWS, 0])
+def test_repeated_passages_equal_brute_force(docs, crowd):
+    rows = {r.doc_id: r for r in passages.cut_repeats(docs, crowd=crowd).collect()}
+    for i, kept in enumerate(kept_bytes(TEXTS)):
+        assert zlib.crc32(rows[i * 7].kept) == zlib.crc32(kept), i
         assert rows[i * 7].doc == "clash"
     assert passages.without_repeats(docs).columns == docs.columns
     assert passages.cut_repeats(docs.limit(0)).count() == 0
 
 
+def test_line_with_many_continuations_fills_no_bin(spark, monkeypatch):
+    expand, most = passages._expand, 2 * passages.BIN_ROWS
+
+    def bounded(group):
+        assert len(group) <= most, "a bin grows with one line"
+        return expand(group)
+
+    monkeypatch.setattr(passages, "_expand", bounded)
+    texts = [f"{i * 7919 % 30011} {PASSAGE[:55]} {i * 104729 % 30011} and on" for i in range(30_000)]
+    rows = passages.cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select("doc_id", "kept")
+    assert [bytes(r.kept) for r in rows.orderBy("doc_id").collect()] == kept_bytes(texts)
+
+
 def test_cuts_through_characters_keep_the_rest(spark):
     # Made-up texts: the letters beside the passage share one byte, so cuts go through them.
     texts = [f"one é{PASSAGE}é end", f"two ĩ{PASSAGE}è rest", f"{PASSAGE}ê", PASSAGE]
@@ -180,7 +199,7 @@ def test_places_that_share_half_a_hash_stay(monkeypatch):
 
     monkeypatch.setattr(passages, "find_anchors", anchors)
     batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "content": [1, 2, 3], "text": ["1", "2", "2"]})
-    sent = pa.Table.from_batches(passages._occurrences(1)(iter([batch]))).to_pandas().assign(fragments=1, ranges=1)
+    sent = pa.Table.from_batches(passages._occurrences(1)(iter([batch]))).to_pandas().assign(fragments=1, ranges=1, crowd=9)
     found = pd.concat([passages._gather(passages._compare(group)) for _, group in sent.groupby("fragment")])
     assert {r.doc_id: (len(r.covered) // 4, len(r.edges) // 4) for r in found.itertuples()} == {1: (0, 1), 2: (0, 1), 3: (1, 0)}
 

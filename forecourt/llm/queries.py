@@ -40,20 +40,21 @@ def nearest_by_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, each text counted once.
+    """Documents and tokens of all documents by source, language and tokenizer version.
 
-    A first batch adds every document; a second takes away the later copies of
-    equal texts.
+    A first batch adds every document with its tokens still unknown, and a
+    second revises these to the real counts.  Then every other document is taken
+    away and put back, so the totals are those of the whole table.
     """
     docs = _table(spark, data_dir, "documents")
     versions = {"word_bpe": read_tokenizer(WORD_FILE), "byte_bpe": read_tokenizer(BYTE_FILE)}
-    counts = settled(rollups.count_tokens(
-        docs.select("doc_id", "source", "lang", F.xxhash64("text").alias("content"), "text"), versions))
-    first = counts.groupBy("content", "tokenizer").agg(F.min("doc_id").alias("first_id"))
-    copies = counts.join(first, ["content", "tokenizer"]).where("doc_id > first_id")
+    counts = settled(rollups.count_tokens(docs.select("doc_id", "source", "lang", "text"), versions))
+    unknown, some = counts.withColumn("tokens", F.lit(None).cast("long")), counts.where("doc_id % 2 = 0")
     store = scratch_path(spark, "token-totals")
-    rollups.apply_batch(counts.withColumn("sign", F.lit(1)), store, "added")
-    rollups.apply_batch(copies.withColumn("sign", F.lit(-1)), store, "copies-retired")
+    rollups.apply_batch(unknown.withColumn("sign", F.lit(1)), store, "added")
+    rollups.apply_batch(rollups.revision(unknown, counts), store, "counted")
+    rollups.apply_batch(some.withColumn("sign", F.lit(-1)), store, "withdrawn")
+    rollups.apply_batch(some.withColumn("sign", F.lit(1)), store, "returned")
     return rollups.totals(spark, store)
 
 

@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from forecourt.llm import (
-    mixing, packing, passages, pivot_search, rollups, shingle_join, tile_search, token_store, toxicity, url_filter,
+    mixing, packing, passages, pivot_search, queries, rollups, shingle_join, tile_search, token_store, toxicity, url_filter,
 )
 from forecourt.llm.tokens import BYTE_FILE, WORD_FILE, PieceEncoder, read_tokenizer
 from forecourt.session import scratch_path
@@ -91,6 +91,18 @@ def test_totals_follow_changes_once(spark, docs):
     assert {(r.source, r.lang): r.tokens for r in rollups.totals(spark, store).collect()} == expected
 
 
+def test_totals_count_every_document(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    expected = Counter()
+    for name, file in (("word_bpe", WORD_FILE), ("byte_bpe", BYTE_FILE)):
+        whole = Tokenizer.from_str(read_tokenizer(file))
+        for r in docs.collect():
+            expected[r.source, r.lang, name, "documents"] += 1
+            expected[r.source, r.lang, name, "tokens"] += len(whole.encode(r.text or "", add_special_tokens=False).ids)
+    found = queries.token_totals(spark, scratch).collect()
+    assert {(r.source, r.lang, r.tokenizer, c): r[c] for r in found for c in ("documents", "tokens")} == expected
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 9), None if i % 4 == 0 else f"s{i % 4}") for i in range(400)] + [(400, None, "empty")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import (
-    mixing, packing, passages, pivot_search, rollups, shingle_join, tile_search, token_store, toxicity, url_filter,
+    hard_negatives, mixing, packing, passages, pivot_search, rollups, shingle_join, tile_search, token_store, toxicity,
+    url_filter,
 )
 from forecourt.llm.common import settled
 from forecourt.llm.tokens import BYTE_FILE, WORD_FILE, read_tokenizer
@@ -39,6 +40,15 @@ def nearest_by_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tile_search.neighbours(_table(spark, data_dir, "embeddings"))
 
 
+def near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of another label that score 80 to 100 percent of what an anchor's five best positives score.
+
+    Every seventh vector gets the next label first, as if it were mislabelled.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(_table(spark, data_dir, "embeddings").withColumn("label", moved))
+
+
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens of all documents by source, language and tokenizer version.
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import (
-    hard_negatives, mixing, packing, passages, pivot_search, rollups, shingle_join, tile_search, token_store, toxicity,
-    url_filter,
+    hard_negatives, importance, language, mixing, packing, passages, pivot_search, rollups, shingle_join, tile_search,
+    token_store, toxicity, url_filter,
 )
 from forecourt.llm.common import settled
 from forecourt.llm.tokens import BYTE_FILE, WORD_FILE, read_tokenizer
@@ -49,6 +49,20 @@ def near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return hard_negatives.mine(_table(spark, data_dir, "embeddings").withColumn("label", moved))
 
 
+def benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents so that their n-grams resemble those of the benchmark texts."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every text; a quarter of the documents never serves for training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(docs.where(~held_out).select("doc_id", "text", "lang"))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score"))
+
+
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens of all documents by source, language and tokenizer version.
 

@@ -169,8 +169,9 @@ def mine(vectors: DataFrame, every: int = 100, positives: int = 5, negatives: in
     named = vectors.where("vec_id is not null and label is not null").select(
         F.struct("vec_id", F.col("label").cast("long").alias("label")).alias("vec_id"), "embedding")
     rows = settled(scaled(usable(named), factor).select("vec_id.vec_id", "vec_id.label", "v"))
-    numbers = rows.agg(F.sum(F.size("v"))).first()[0] or 0
-    stripes = 1 + numbers // stripe_numbers
+    count, numbers = rows.agg(F.count("*"), F.coalesce(F.sum(F.size("v")), F.lit(0))).first()
+    # Small tables are still spread over all cores while a stripe fills a bucket.
+    stripes = 1 + max(numbers // stripe_numbers, min(vectors.sparkSession.sparkContext.defaultParallelism, count // BUCKET_ROWS))
     anchors = (rows.where(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min(F.struct("label", "v")).alias("own"))
                .select("vec_id", "own.*"))
     window = "named_struct('near', {}, 'low', {}, 'high', {})"

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.llm.common import settled, small_enough
 from forecourt.llm.hashing import chunks, mixed
 
 BUCKET_BITS = 16
@@ -102,8 +103,13 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
 
 def _sample(docs: DataFrame, rows: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """Language, buckets and term frequencies of at most ``rows`` texts, as many of each language as there are."""
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (docs.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= rows)
+    keys = docs.select("doc_id", "lang")
+    sizes = small_enough(settled(keys.groupBy("lang").agg(F.count("*").alias("size"))))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    # About twice the wanted rows of each language, so that no task sorts all of a common one.
+    some = keys.join(sizes, "lang").withColumn("draw", draw).where(F.col("draw") * F.col("size") < 2 * rows)
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+    chosen = (some.withColumn("nth", nth).where(F.col("nth") <= rows)
               .orderBy("nth", "lang").limit(rows).select("doc_id").distinct())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -106,7 +106,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text for toxicity; a fifth of the documents never serves for training."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = toxicity.train(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out))
+    model = toxicity.train(docs, labels.where(~held_out))
     return toxicity.score(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

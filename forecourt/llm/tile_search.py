@@ -58,7 +58,8 @@ def neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
                 low = np.where(other, about[i] - off[i], -np.inf)
                 least = np.partition(low, len(low) - k)[len(low) - k] if len(low) > k else -np.inf
                 near = np.flatnonzero(other & (about[i] + off[i] >= least))
-                scores = c_rows[near] @ q_rows[at + i]
+                # Summed row by row in one order, so that equal vectors score equally to the last bit.
+                scores = (c_rows[near] * q_rows[at + i]).sum(1)
                 best = best_rows(scores, c_ids[near], k)
                 yield query, c_ids[near][best], scores[best]
 

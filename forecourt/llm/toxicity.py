@@ -19,12 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LANDMARKS = 40
+from forecourt.llm.hashing import chunks
+
+LANDMARKS = 80
 SAMPLE_ROWS = 12_000
 LENGTH = 3
 DECAY = 0.5
 LONGEST = 24
-MAX_WORDS = 1_000_000
+MAX_WORDS = 300_000
+PAIRS = 1024
+CHUNK_BYTES = 1 << 20
 # A power of a kernel is a kernel; this one keeps chance likeness of many words small.
 POWER = 4
 MOST = 3.0
@@ -63,28 +67,32 @@ def _codes(words: list[str]) -> np.ndarray:
     return np.array([list(map(ord, w.ljust(LONGEST, "\0"))) for w in words], dtype="u4").reshape(len(words), LONGEST)
 
 
+@lru_cache(maxsize=LONGEST + 1)
+def _gaps(n: int) -> np.ndarray:
+    """The discount between each position and every earlier one."""
+    gap = np.subtract.outer(np.arange(n), np.arange(n)) - 1
+    return np.where(gap >= 0, DECAY ** np.maximum(gap, 0), 0).astype("f4")
+
+
 def string_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Subsequence kernel of LENGTH letters between paired rows of letter codes (0: no letter)."""
-    kept = np.ones((a.shape[1] + 1, b.shape[1] + 1, len(a)), dtype="f4")
-    same = (a.T[:, None] == b.T[None]) & (a.T[:, None] > 0)
-    total = np.zeros(len(a), dtype="f4")
-    for level in range(LENGTH):
-        if level == LENGTH - 1:
-            return DECAY ** 2 * (same * kept[:-1, :-1]).sum((0, 1)) + total
-        after = np.zeros_like(kept)
-        for i in range(a.shape[1]):
-            run = np.zeros(len(a), dtype="f4")
-            for j in range(b.shape[1]):
-                run = DECAY * run + DECAY ** 2 * same[i, j] * kept[i, j]
-                after[i + 1, j + 1] = DECAY * after[i, j + 1] + run
-        kept = after
-    return total
+    same = np.float32(DECAY ** 2) * ((a.T[:, None] == b.T[None]) & (a.T[:, None] > 0))
+    total = same
+    for _ in range(LENGTH - 1):  # subsequences one letter longer, by where they end in both words
+        before = np.tensordot(_gaps(a.shape[1]), total, 1)
+        total = same * np.matmul(_gaps(b.shape[1]), before)
+    return total.sum((0, 1))
 
 
 class WordKernel:
-    """Closeness of words to the landmarks, remembered for each word."""
+    """Closeness of words to the landmarks, remembered for each word.
 
-    def __init__(self, landmarks: tuple[str, ...]):
+    ``max_words`` bounds the memory between two calls: beyond it, the next call
+    starts afresh, which costs time but changes no result.
+    """
+
+    def __init__(self, landmarks: tuple[str, ...], max_words: int = MAX_WORDS):
+        self._max_words = max_words
         self._marks = _codes(list(landmarks))
         self._own = np.sqrt(string_kernel(self._marks, self._marks))
         self._sets = [set(x) for x in landmarks]
@@ -97,8 +105,6 @@ class WordKernel:
 
     def learn(self, words: list[str]) -> None:
         """Compare new words with the landmarks that share most of their letters."""
-        if len(self._near) > MAX_WORDS:
-            self._near.clear()
         if not words:
             return
         code = _codes(words)
@@ -106,15 +112,23 @@ class WordKernel:
         mark_has = np.array([[c in s for c in self._letters] for s in self._sets], dtype="f4")
         shared = has @ mark_has.T
         w, m = np.nonzero(shared >= np.maximum(3, np.ceil(0.65 * mark_has.sum(1))))
-        value = np.zeros(len(w), dtype="f4")
         lengths = np.count_nonzero(code, axis=1)
-        for at in range(0, len(w), 8192):
-            part = slice(at, at + 8192)
-            a, b = code[w[part]], self._marks[m[part]]
-            width, wide = lengths[w[part]].max(), np.count_nonzero(b, axis=1).max()
-            a = a[:, :width]
-            own = np.sqrt(string_kernel(a, a))
-            value[part] = string_kernel(a, b[:, :wide]) / np.maximum(own * self._own[m[part]], 1e-9)
+        # Words of like length go together, so that short ones are not padded to long ones.
+        order = np.argsort(lengths[w], kind="stable")
+        w, m = w[order], m[order]
+        value, used = np.zeros(len(w), dtype="f4"), np.unique(w)
+        used, own = used[np.argsort(lengths[used], kind="stable")], np.zeros(len(words), dtype="f4")
+        for at in range(0, len(used), PAIRS):
+            part = used[at:at + PAIRS]
+            a = code[part, :lengths[part].max()]
+            own[part] = np.sqrt(string_kernel(a, a))
+        for at in range(0, len(w), PAIRS):
+            part = slice(at, at + PAIRS)
+            b = self._marks[m[part]]
+            a, b = code[w[part], :lengths[w[part]].max()], b[:, :np.count_nonzero(b, axis=1).max()]
+            value[part] = string_kernel(a, b) / np.maximum(own[w[part]] * self._own[m[part]], 1e-9)
+        order = np.argsort(w, kind="stable")
+        w, m, value = w[order], m[order], value[order]
         near = value > 0.3
         self._near.update(dict.fromkeys(words))
         w, m, value = w[near], m[near], value[near]
@@ -124,6 +138,8 @@ class WordKernel:
 
     def describe(self, texts: list[str | None]) -> np.ndarray:
         """For each text, how close its words come to each landmark, summed over distinct words."""
+        if len(self._near) > self._max_words:
+            self._near.clear()
         words = [words_of(text) for text in texts]
         self.learn([w for w in set().union(*words) if w not in self._near])
         out = np.zeros((len(texts), len(self._sets)), dtype="f4")
@@ -141,9 +157,10 @@ def _kernel(landmarks: tuple[str, ...]) -> WordKernel:
 def _features(rows: DataFrame, landmarks: tuple[str, ...]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _kernel(landmarks).describe(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found.tolist(), pa.list_(pa.float32()))],
-                                             names=["toxic", "x"])
+            for part in chunks(batch, CHUNK_BYTES):
+                found = _kernel(landmarks).describe(part["text"].to_pylist())
+                yield pa.RecordBatch.from_arrays([part["toxic"], pa.array(found.tolist(), pa.list_(pa.float32()))],
+                                                 names=["toxic", "x"])
 
     return rows.select(F.col("toxic").cast("int"), F.col("text").cast("string")).mapInArrow(run, "toxic int, x array<float>")
 
@@ -168,17 +185,25 @@ def choose_landmarks(rows: DataFrame, count: int = LANDMARKS) -> tuple[str, ...]
     return tuple(chosen)
 
 
-def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, rounds: int = 400) -> Model | None:
-    """Fit the model on at most ``sample_rows`` labelled texts (columns text and toxic).
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """Text and label of at most ``rows`` labelled documents, those with the smallest hash of their id.
+
+    As many toxic as clean ones are taken where there are enough.  The ids are
+    chosen first, so only chosen texts leave the scan.
+    """
+    known, order = labels.where("toxic in (0, 1) and doc_id is not null"), F.xxhash64("doc_id")
+    bad, good = (known.where(F.col("toxic") == y).select("doc_id", "toxic").orderBy(order, "doc_id").limit(rows // 2)
+                 for y in (1, 0))
+    return docs.select("doc_id", "text").join(F.broadcast(bad.union(good)), "doc_id").where("text is not null")
+
+
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, rounds: int = 400) -> Model | None:
+    """Fit the model on at most ``sample_rows`` documents (doc_id, text) that have a label (doc_id, toxic).
 
-    The sample is the rows with the smallest hash of their text, as many toxic
-    as clean ones where there are enough.  Without both kinds of rows there is
-    nothing to learn, and the result is None.
+    Without both toxic and clean ones there is nothing to learn, and the result
+    is None.
     """
-    rows = labelled.where("toxic in (0, 1) and text is not null")
-    order = F.xxhash64("text")
-    bad, good = (rows.where(F.col("toxic") == y).orderBy(order).limit(sample_rows // 2) for y in (1, 0))
-    sample = bad.union(good).select("toxic", "text").repartition(32, order).persist()
+    sample = labelled_sample(docs, labels, sample_rows).select("toxic", "text").repartition(32).persist()
     landmarks = choose_landmarks(sample)
     got = _features(sample, landmarks).collect() if landmarks else []
     sample.unpersist()
@@ -216,9 +241,10 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            side = _kernel(model.landmarks).describe(batch["text"].to_pylist()) @ direction + model.bias
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array(1 / (1 + np.exp(-np.clip(model.slope * side, -50, 50))))], names=["doc", "toxicity"])
+            for part in chunks(batch, CHUNK_BYTES):
+                side = _kernel(model.landmarks).describe(part["text"].to_pylist()) @ direction + model.bias
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc"], pa.array(1 / (1 + np.exp(-np.clip(model.slope * side, -50, 50))))], names=["doc", "toxicity"])
 
     doc_type = whole.schema["doc"].dataType.simpleString()
     return whole.mapInArrow(run, f"doc {doc_type}, toxicity double").select("doc.*", "toxicity")

@@ -141,9 +141,10 @@ def test_vector_searches_equal_brute_force(spark):
     near = tile_search.neighbours(table).toPandas().sort_values(["query_id", "rank"])
     assert set(near.query_id) == set(range(0, 260, 20))
     for query, own in near.groupby("query_id"):
-        scores = vectors @ vectors[query]
-        best = sorted((s for i, s in enumerate(scores) if i not in (query, 50)), reverse=True)[:20]
-        assert np.allclose(own.score, best, rtol=0, atol=1e-12)
+        scores = [math.fsum(v * vectors[query]).__round__(12) for v in vectors]
+        best = sorted((-s, i) for i, s in enumerate(scores) if i not in (query, 50))[:20]
+        assert list(own.vec_id) == [i for _, i in best]
+        assert np.allclose(own.score, [-s for s, _ in best], rtol=0, atol=1e-11)
 
 
 def test_near_duplicates_equal_brute_force(docs):
@@ -224,9 +225,19 @@ def test_toxicity_learns_words_and_their_disguises(spark):
     rows = []
     for i in range(400):
         words = list(random.choice(plain, 12)) + (list(random.choice(bad, 2, replace=False)) if i % 2 else [])
-        rows.append((" ".join(words) + f" {i}", i % 2))
-    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+        rows.append((i, " ".join(words) + f" {i}", i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.drop("toxic"), table.drop("text"))
     tests = ["river blorg-face table snivelxwump", "river table garden", "", None]
     scored = toxicity.score(spark.createDataFrame([(t, i) for i, t in enumerate(tests)], "text string, i int"), model)
     assert [r.toxicity >= 0.5 for r in scored.orderBy("i").collect()] == [True, False, False, False]
-    assert toxicity.train(spark.createDataFrame([], "text string, toxic int")) is None
+    assert toxicity.train(table.drop("toxic"), table.drop("text").limit(0)) is None
+
+
+def test_full_word_cache_changes_no_description():
+    # Made-up insult for the test.
+    texts = ["a blorgface here", "blorg-face there", "river table", None, "blorgface again"]
+    whole, tight = (toxicity.WordKernel(("blorgface",), n) for n in (1000, 1))
+    assert whole.describe(texts).sum() > 2
+    for text, row in zip(texts, whole.describe(texts)):
+        assert (tight.describe([text, "more words to remember"])[0] == row).all()

@@ -17,9 +17,8 @@ from forecourt.session import scratch_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the classifier, trained on the labelled ones, calls toxic."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    texts = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    model = toxicity.train(texts.join(labels, "doc_id"))
+    model = toxicity.train(spark.read.parquet(f"{data_dir}/documents.parquet"),
+                           spark.read.parquet(f"{data_dir}/labels.parquet"))
     return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
 
 

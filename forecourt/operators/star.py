@@ -23,18 +23,14 @@ from forecourt.functions.columns import (
     calendar_end,
     calendar_start,
     date_key,
+    drop_where,
     exact_product_to_money,
     full_name,
     minor_to_money,
     money,
 )
 from forecourt.operators.keys import with_surrogate_key
-from forecourt.operators.promote import (
-    promote_customers,
-    promote_fuel,
-    promote_products,
-    promote_trailers,
-)
+from forecourt.operators.promote import registry_as_int
 from forecourt.operators.quality import (
     clean_parents,
     fails_promotion,
@@ -113,58 +109,51 @@ def dim_date(months: DataFrame) -> DataFrame:
 
 # --- surrogate keys ---------------------------------------------------------
 
+ENTITIES = {"dim_customer": "customers", "dim_fuel": "fuel", "dim_product": "products",
+            "dim_trailer": "trailers"}
+KEYS = {"customers": ("customer_key", "customer_id"), "fuel": ("fuel_key", "fuel_id"),
+        "products": ("product_key", "product_id"), "trailers": ("trailer_key", "trailer_id")}
+
+
+def keyed_parent(parents: Drop, table: str) -> DataFrame:
+    """One cleaned parent table with its surrogate keys.
+
+    Exactly the rows of the dimension are numbered: trailers that are not
+    registered or not promoted have no key.
+    """
+    rows, (key, natural_id) = parents.table(table), KEYS[table]
+    if table != "trailers":
+        return with_surrogate_key(rows, key, natural_id, parents.scope)
+    registry = F.col("registry_number")
+    registered = registry.isNotNull() & registry_is_promotable(registry)
+    return with_surrogate_key(rows.filter(registered), key, natural_id, parents.scope).unionByName(
+        drop_where(rows, registered).withColumn(key, F.lit(None).cast("bigint")))
+
+
 def keyed_parents(drop: Drop) -> Drop:
-    """Cleaned parents with surrogate keys (trailer keys only for registered trailers)."""
+    """Cleaned parents with surrogate keys."""
     parents = clean_parents(drop)
-    customers = with_surrogate_key(parents.customers, "customer_key")
-    fuel = with_surrogate_key(parents.fuel, "fuel_key")
-    products = with_surrogate_key(parents.products, "product_key")
-    trailers = with_surrogate_key(parents.trailers, "trailer_key")
-    registered = F.col("registry_number").isNotNull() & registry_is_promotable(
-        F.col("registry_number"))
-    trailers = trailers.withColumn("trailer_key", F.when(registered, F.col("trailer_key")))
-    return parents.with_tables(customers=customers, fuel=fuel, products=products,
-                               trailers=trailers)
-
-
-def dimensions(parents: Drop) -> dict[str, DataFrame]:
-    """The four entity dimensions from (optionally keyed) cleaned parents."""
-    scope = parents.scope
-    trailers = promote_trailers(parents.trailers.drop("trailer_key"), scope)
-    if "trailer_key" in parents.trailers.columns:
-        trailers = trailers.join(parents.trailers.select(scope, "trailer_id", "trailer_key"),
-                                 [scope, "trailer_id"])
-    cust = promote_customers(parents.customers, scope)
-    if "customer_key" in parents.customers.columns:
-        cust = parents.customers.select("customer_key", *cust.columns)
-    prod = promote_products(parents.products, scope)
-    if "product_key" in parents.products.columns:
-        prod = parents.products.select("product_key", *prod.columns)
-    fuel = promote_fuel(parents.fuel, scope)
-    if "fuel_key" in parents.fuel.columns:
-        fuel = parents.fuel.select("fuel_key", *fuel.columns)
-    return {"dim_customer": dim_customer(cust, scope), "dim_fuel": dim_fuel(fuel, scope),
-            "dim_product": dim_product(prod, scope), "dim_trailer": dim_trailer(trailers, scope)}
+    return parents.with_tables(**{table: keyed_parent(parents, table) for table in KEYS})
 
 
-def keyed_dimension(drop: Drop, name: str) -> DataFrame:
-    """One dimension with surrogate keys, built from the drop's cleaned parents."""
-    parents = clean_parents(drop)
-    scope = drop.scope
+def dimension(parents: Drop, name: str) -> DataFrame:
+    """One entity dimension from keyed, cleaned parents."""
+    scope, rows = parents.scope, parents.table(ENTITIES[name])
     if name == "dim_customer":
-        rows = promote_customers(parents.customers, scope)
-        return dim_customer(with_surrogate_key(rows, "customer_key"), scope)
+        return dim_customer(rows, scope)
     if name == "dim_fuel":
-        rows = promote_fuel(parents.fuel, scope)
-        return dim_fuel(with_surrogate_key(rows, "fuel_key"), scope)
+        return dim_fuel(rows, scope)
     if name == "dim_product":
-        rows = promote_products(parents.products, scope)
-        return dim_product(with_surrogate_key(rows, "product_key"), scope)
-    if name == "dim_trailer":
-        rows = promote_trailers(parents.trailers, scope) \
-            .filter(F.col("registry_number").isNotNull())
-        return dim_trailer(with_surrogate_key(rows, "trailer_key"), scope)
-    raise ValueError(f"unknown dimension {name!r}")
+        return dim_product(rows, scope)
+    number = registry_as_int(F.col("registry_number"))
+    return dim_trailer(rows.filter("trailer_key is not null").withColumn("registry_number", number), scope)
+
+
+def keyed_dimension(drop: Drop, name: str) -> DataFrame:
+    """One dimension with surrogate keys, built from the drop's cleaned parents."""
+    parents = clean_parents(drop)
+    table = ENTITIES[name]
+    return dimension(parents.with_tables(**{table: keyed_parent(parents, table)}), name)
 
 
 SURROGATE_KEYS = [("customer", "dim_customer", "customer_id", "customer_key"),
@@ -292,11 +281,11 @@ def star_schema(drop: Drop, parents: Drop | None = None,
     up in them, if a job has them already.
     """
     parents = parents or keyed_parents(drop)
-    dims = dimensions(parents)
+    dims = {name: dimension(parents, name) for name in ENTITIES}
     lines = promoted_lines(drop, parents, keyed=True) if lines is None \
         else lines.filter(~fails_promotion())
     fact = dated_lines(costed_lines(lines)).select(drop.scope, *FACT_COLUMNS)
-    months = drop.orders.select("drop_month").distinct()
+    months = drop.orders.select(*dict.fromkeys([drop.scope, "drop_month"])).distinct()
     return Star(dim_customer=dims["dim_customer"], dim_date=dim_date(months),
                 dim_product=dims["dim_product"], dim_trailer=dims["dim_trailer"],
                 dim_fuel=dims["dim_fuel"], fct_orders=fact)
@@ -307,7 +296,7 @@ def fct_orders(drop: Drop) -> DataFrame:
 
 
 __all__ = ["MONEY", "Star", "date_key_lookup", "dim_customer", "dim_date", "dim_fuel",
-           "dim_product", "dim_trailer", "dimensions", "fact_lines", "fct_orders",
+           "dim_product", "dim_trailer", "dimension", "fact_lines", "fct_orders",
            "keyed_parents", "order_costing", "order_enrich", "star_schema"]
 
 

@@ -110,9 +110,9 @@ def order_refs(orders: DataFrame, parents: Drop, with_scope_flags: bool = False,
     out = out.withColumn("t_promoted", F.col("t_in") & F.coalesce(F.col("_t_promotable"),
                                                                   F.lit(False))) \
         .drop("_t_promotable")
-    # The product catalogue has a fixed size per month, so it is broadcast.
+    # The product catalogue has a fixed size per month, so it is broadcast; folders can be any number.
     out = lookup(out, parents.products, scope, "product_id", "product_id", prod_cols, "p_in",
-                 "product", salt, broadcast_parent=True)
+                 "product", salt, broadcast_parent=scope == "drop_month")
     if with_scope_flags:
         out = attach_scope_flag(out, scopes_present(parents.customers, scope, "c_any"), scope,
                                 "c_any")

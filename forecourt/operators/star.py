@@ -284,8 +284,8 @@ def star_schema(drop: Drop, parents: Drop | None = None,
     dims = {name: dimension(parents, name) for name in ENTITIES}
     lines = promoted_lines(drop, parents, keyed=True) if lines is None \
         else lines.filter(~fails_promotion())
-    fact = dated_lines(costed_lines(lines)).select(drop.scope, *FACT_COLUMNS)
-    months = drop.orders.select(*dict.fromkeys([drop.scope, "drop_month"])).distinct()
+    fact = dated_lines(costed_lines(lines)).select(*dict.fromkeys([drop.scope, "drop_month"]), *FACT_COLUMNS)
+    months = drop.orders.select("drop_month").distinct()
     return Star(dim_customer=dims["dim_customer"], dim_date=dim_date(months),
                 dim_product=dims["dim_product"], dim_trailer=dims["dim_trailer"],
                 dim_fuel=dims["dim_fuel"], fct_orders=fact)

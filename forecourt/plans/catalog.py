@@ -398,38 +398,45 @@ def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.snapshot_archive(spark, data_dir, _root(spark, "snapshot_archive"))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     from forecourt.plans import jobs
 
-    root = _root(spark, "dashboard_refresh")
+    root = _root(spark, "archive_rebuild")
+    jobs.archive_months(spark, data_dir, root)
+    return jobs.archive_rebuild(spark, root)
+
+
+def _refreshed(spark: SparkSession, data_dir: str, name: str) -> tuple[list, DataFrame]:
+    from forecourt.plans import jobs
+
+    root = _root(spark, name)
     jobs.star_schema_load(spark, data_dir, root)
     return jobs.dashboard_refresh(spark, root)
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    results, _ = _refreshed(spark, data_dir, "dashboard_refresh")
+    rows = [(r.view_name, r.row_count, r.exported) for r in results]
+    return spark.createDataFrame(rows, "view_name string, row_count bigint, succeeded boolean")
+
+
 def view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     from forecourt.plans import jobs, publish
+    from forecourt.sources.store import Store
 
     root = _root(spark, "view_publish")
     jobs.star_schema_load(spark, data_dir, root)
-    return publish.publish_views(spark, f"{root}/star")
+    return publish.publish_views(spark, Store(spark, root).relations("star"))
 
 
 def view_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    from forecourt.plans import jobs, publish
+    from forecourt.plans import publish
 
-    root = _root(spark, "view_export")
-    jobs.star_schema_load(spark, data_dir, root)
-    _, results, _ = jobs.publish_and_export(spark, root)
-    return publish.export_table(spark, results)
+    return publish.export_table(spark, _refreshed(spark, data_dir, "view_export")[0])
 
 
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from forecourt.plans import jobs
-
-    root = _root(spark, "export_manifest")
-    jobs.star_schema_load(spark, data_dir, root)
-    _, _, summary = jobs.publish_and_export(spark, root)
-    return summary
+    return _refreshed(spark, data_dir, "export_manifest")[1]
 
 
 def landing_stage_load(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:

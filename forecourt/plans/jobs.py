@@ -1,45 +1,38 @@
 """Jobs that write the layers: staging (clean), production, star, archive, extracts.
 
-Layout under an output root::
-
-    clean/<table>/drop_month=M/        cleaned staging tables
-    production/<table>/drop_month=M/   production tables
-    star/<table>/drop_month=M/         five dimensions, dim_date and fct_orders
-    audit/load_audit/drop_month=M/     row counts per stage and table
-    audit/removed/drop_month=M/        rows that each cleaning rule removed
-    quarantine/orders/drop_month=M/    order lines that never reach the fact, with the reason
-    archive/<table>/drop_month=M/      production rows plus load_date, headed CSV
-    extracts/<view>/                   report views as headed CSV, plus _manifest
-
-A month is always replaced, never appended to, and other months are left
-as they are.  A job first writes every table of the run under
-``_runs/<run id>/``; only when all of them are written are the months
-copied into place, so a run that fails leaves the last good outputs alone.
+Tables of an output root (see ``sources.store`` for the folders)::
+
+    clean/<table>           cleaned staging tables
+    production/<table>      production tables
+    star/<table>            five dimensions, dim_date and fct_orders
+    audit/load_audit        row counts per stage and table
+    audit/removed           rows that each cleaning rule removed
+    quarantine/orders       order lines that never reach the fact, with the reason
+    archive/<table>         production rows plus load_date, headed CSV
+    extracts                report views as headed CSV, plus _manifest
+
+A month is always replaced, never appended to, and other months are left as
+they are.  Every job writes a new run and publishes it at its end in one step,
+so a run that fails leaves all tables, views and extracts of the last good one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from forecourt.functions.columns import as_of_date
 from forecourt.operators import audits, promote, quality, star
 from forecourt.plans import publish
+from forecourt.schemas import RAW_COLUMNS, TABLES
+from forecourt.session import checkpoint_dir
 from forecourt.sources import landing
-from forecourt.sources.files import (
-    read_headed_csv,
-    read_months,
-    write_headed_csv,
-    write_month,
-    write_months,
-)
+from forecourt.sources.files import child_names
+from forecourt.sources.store import Run, Store
 from forecourt.sources.tables import Drop, read_drop
-from forecourt.schemas import TABLES
-from forecourt.session import checkpoint_dir
 
 FACT_OUTPUT = ["drop_month", "order_id", "order_status", "order_date", "fuel_amount",
                "fuel_cost", "product_cost", "trailer_cost", "total_cost"]
@@ -70,33 +63,13 @@ def layer_tables(drop: Drop) -> dict[str, DataFrame]:
     return out
 
 
-def stage_and_publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                      months: list[str] | None = None) -> None:
-    """Write every table under a fresh run folder, then replace their months in place.
-
-    Each of ``months``, or every month that any of the tables has, is replaced
-    in all tables; one without rows there becomes empty.
-    """
-    base = root.rstrip("/")
-    run = f"{base}/_runs/{uuid.uuid4().hex[:12]}"
-    staged, present = {}, {}
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                   months: list[str] | None = None) -> Store:
+    """Write the tables as one run and publish it; without ``months`` they are replaced whole."""
+    run = Run(spark, root, months)
     for name, df in tables.items():
-        write_months(df, f"{run}/{name}")
-        staged[name] = read_months(spark, f"{run}/{name}", df.schema) if _exists(spark, f"{run}/{name}") \
-            else df.limit(0)
-        present[name] = {r.drop_month for r in staged[name].select("drop_month").distinct().collect()}
-    every = set(months or set().union(*present.values()))
-    for name, df in staged.items():
-        write_months(df, f"{base}/{name}")
-        for month in sorted(every - present[name]):
-            write_month(df.limit(0), f"{base}/{name}", month)
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a whole month-partitioned table and read it back."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy("drop_month").parquet(path)
-    return read_months(df.sparkSession, path, df.schema).select(*df.columns)
+        run.write(name, df)
+    return run.publish()
 
 
 def cleaning_run(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
@@ -104,33 +77,27 @@ def cleaning_run(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
 
     Returns the cleaned order lines.
     """
-    drop, base = read_drop(spark, raw_dir), root.rstrip("/")
+    drop = read_drop(spark, raw_dir)
     checkpoint_dir(spark)
     lines = quality.judged_lines(drop).checkpoint()
     cleaned = quality.clean_and_validate(drop, lines)
-    replace_table(quality.removed_counts(drop, lines), f"{base}/audit/removed")
-    return [replace_table(cleaned.table(t), f"{base}/clean/{t}") for t in TABLES][TABLES.index("orders")]
+    tables = {f"clean/{t}": cleaned.table(t) for t in TABLES}
+    return publish_tables(spark, {**tables, "audit/removed": quality.removed_counts(drop, lines)},
+                          root).read("clean/orders")
 
 
 def quarantine_orders(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     """Write the order lines that never reach the fact, each with its reason."""
     rejected = audits.rejected_orders(read_drop(spark, raw_dir))
-    return replace_table(rejected, f"{root.rstrip('/')}/quarantine/orders")
+    return publish_tables(spark, {"quarantine/orders": rejected}, root).read("quarantine/orders")
 
 
 def promote_master_data(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     """Write production customers and products of every month; returns the customers."""
-    drop, base = read_drop(spark, raw_dir), f"{root.rstrip('/')}/production"
-    replace_table(promote.promote_products(quality.clean_products(drop.products)), f"{base}/products")
-    return replace_table(promote.promote_customers(quality.clean_customers(drop.customers)),
-                         f"{base}/customers")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path)) and bool(fs.listStatus(hadoop_path))
+    drop = read_drop(spark, raw_dir)
+    tables = {"production/products": promote.promote_products(quality.clean_products(drop.products)),
+              "production/customers": promote.promote_customers(quality.clean_customers(drop.customers))}
+    return publish_tables(spark, tables, root).read("production/customers")
 
 
 def require_month(drop: Drop, month: str) -> None:
@@ -139,80 +106,77 @@ def require_month(drop: Drop, month: str) -> None:
         raise ValueError(f"no raw orders for drop month {month}")
 
 
-def load_layers(spark: SparkSession, raw_dir: str, root: str, months: list[str] | None) -> None:
-    """Clean, production, star and audit tables of the given months (all if None)."""
-    drop = read_drop(spark, raw_dir, months)
-    stage_and_publish(spark, layer_tables(drop), root, months)
+def load_layers(spark: SparkSession, raw_dir: str, root: str, months: list[str] | None) -> Run:
+    """A run with the clean, production, star and audit tables of the given months (all if None)."""
+    run = Run(spark, root, months)
+    for name, df in layer_tables(read_drop(spark, raw_dir, months)).items():
+        run.write(name, df)
+    return run
 
 
-def archive_production(spark: SparkSession, root: str, months: list[str] | None = None) -> None:
+def archive_production(run: Run, months: list[str] | None = None) -> None:
     """Headed CSV of each production table plus load_date = as_of, one folder per month.
 
-    A month whose table is empty gets a header-only file, so a rerun always
-    replaces that month's archive.
+    A month whose table is empty gets a header-only file.
     """
-    base = root.rstrip("/")
     for table in TABLES:
-        prod = read_months(spark, f"{base}/production/{table}")
-        if months is not None:
-            prod = prod.filter(F.col("drop_month").isin(months))
-        stamped = prod.withColumn("load_date", as_of_date(F.col("drop_month")))
-        write_headed_csv(stamped, f"{base}/archive/{table}", ["drop_month"], dynamic=True)
-        present = {r.drop_month for r in prod.select("drop_month").distinct().collect()}
-        for month in sorted(set(months or []) - present):
-            write_headed_csv(stamped.limit(0).drop("drop_month"),
-                             f"{base}/archive/{table}/drop_month={month}")
+        production = run.read(f"production/{table}", months)
+        run.write(f"archive/{table}", production.withColumn("load_date", as_of_date(F.col("drop_month"))), "csv")
 
 
-def publish_and_export(spark: SparkSession, root: str) -> tuple[DataFrame, list, DataFrame]:
-    base = root.rstrip("/")
-    created = publish.publish_views(spark, f"{base}/star")
-    results = publish.export_views(spark, f"{base}/extracts")
-    summary = publish.manifest(spark, results, f"{base}/extracts")
-    return created, results, summary
+def export_run(run: Run) -> tuple[list, DataFrame]:
+    """Write the report views over the run's own star tables as extracts, with a manifest."""
+    folder = run.extracts_folder()
+    queries = publish.view_queries(run.relations("star"))
+    results = publish.export_views(run.spark, folder, queries={n: q for n, q in queries.items() if q})
+    return results, publish.manifest(run.spark, results, folder)
 
 
-def fact_output(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame:
-    fact = read_months(spark, f"{root.rstrip('/')}/star/fct_orders")
-    if months is not None:
-        fact = fact.filter(F.col("drop_month").isin(months))
-    return fact.select(*FACT_OUTPUT)
+def fact_output(store: Store, months: list[str] | None = None) -> DataFrame:
+    return store.read("star/fct_orders", months).select(*FACT_OUTPUT)
 
 
 def monthly_run(spark: SparkSession, raw_dir: str, root: str, as_of: dt.date | str,
                 export: bool = True) -> DataFrame:
-    """One drop month from raw tables to every layer, views, archive and extracts."""
+    """One drop month from raw tables to every layer, views, archive and extracts.
+
+    If any part fails, one view's extract included, nothing of the run is published.
+    """
     month = previous_month(as_of)
     require_month(read_drop(spark, raw_dir, [month]), month)
-    load_layers(spark, raw_dir, root, [month])
-    archive_production(spark, root, [month])
+    run = load_layers(spark, raw_dir, root, [month])
+    archive_production(run, [month])
     if export:
-        publish_and_export(spark, root)
-    return fact_output(spark, root, [month])
+        results, _ = export_run(run)
+        failed = [r.view_name for r in results if not r.exported]
+        if failed:
+            raise RuntimeError(f"no extract of {', '.join(failed)}; the run of {month} is not published")
+    store = run.publish()
+    if export:
+        publish.publish_views(spark, store.relations("star"))
+    return fact_output(store, [month])
 
 
 def backfill_months(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     """Every drop month at once, each isolated by month; returns all fact rows."""
-    load_layers(spark, raw_dir, root, None)
-    publish.publish_views(spark, f"{root.rstrip('/')}/star")
-    return fact_output(spark, root)
+    store = load_layers(spark, raw_dir, root, None).publish()
+    publish.publish_views(spark, store.relations("star"))
+    return fact_output(store)
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, root: str, month: str) -> DataFrame:
     """Load a month twice; the second run replaces the first.  Returns its production customers."""
     for _ in range(2):
-        load_layers(spark, raw_dir, root, [month])
-    customers = read_months(spark, f"{root.rstrip('/')}/production/customers")
-    return customers.filter(F.col("drop_month") == F.lit(month)).select(
+        store = load_layers(spark, raw_dir, root, [month]).publish()
+    return store.read("production/customers", [month]).select(
         "customer_id", "first_name", "last_name", "customer_status", "drop_month")
 
 
 def promote_to_production(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     """Write the production layer of every month; returns the production order lines."""
-    drop = read_drop(spark, raw_dir)
-    prod = promote.production(drop)
-    stage_and_publish(spark, {f"production/{t}": prod.table(t) for t in TABLES}, root)
-    return read_months(spark, f"{root.rstrip('/')}/production/orders").select(
+    prod = promote.production(read_drop(spark, raw_dir))
+    store = publish_tables(spark, {f"production/{t}": prod.table(t) for t in TABLES}, root)
+    return store.read("production/orders").select(
         "order_id", "order_status", "order_date", "customer_id", "trailer_id", "product_id",
         "fuel_id", "drop_month")
 
@@ -225,12 +189,10 @@ def star_schema_load(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     """Write the star schema of every month; returns row counts per month and table."""
     drop = read_drop(spark, raw_dir)
     tables = star.star_schema(drop).tables()
-    stage_and_publish(spark, {f"star/{n}": df for n, df in tables.items()}, root)
-    counts = None
-    for name in STAR_TABLES:
-        part = read_months(spark, f"{root.rstrip('/')}/star/{name}").groupBy("drop_month") \
-            .agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name))
-        counts = part if counts is None else counts.unionByName(part)
+    store = publish_tables(spark, {f"star/{n}": df for n, df in tables.items()}, root)
+    counts = reduce(DataFrame.unionByName, [
+        store.read(f"star/{name}").groupBy("drop_month").agg(F.count(F.lit(1)).alias("row_count"))
+        .withColumn("table_name", F.lit(name)) for name in STAR_TABLES])
     names = F.array(*[F.lit(n) for n in STAR_TABLES])
     grid = drop.orders.select("drop_month").distinct() \
         .select("drop_month", F.explode(names).alias("table_name"))
@@ -239,28 +201,69 @@ def star_schema_load(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
         F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
 
 
-ARCHIVED_TRAILERS = T.StructType([
-    T.StructField("trailer_id", T.LongType()), T.StructField("registry_number", T.IntegerType()),
-    T.StructField("trailer_status", T.StringType()), T.StructField("start_date", T.DateType()),
-    T.StructField("end_date", T.DateType()), T.StructField("load_date", T.DateType()),
-    T.StructField("drop_month", T.StringType())])
+def archived(store: Store, table: str) -> DataFrame:
+    """Archived production rows with their types; the drop month is the one before ``load_date``."""
+    return store.read(f"archive/{table}").withColumn(
+        "drop_month", F.date_format(F.add_months("load_date", -1), "yyyy_MM"))
 
 
-def snapshot_archive(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
-    """Archive the production tables of every month; returns the archived trailers."""
+def archive_months(spark: SparkSession, raw_dir: str, root: str) -> Store:
+    """Write and archive the production tables of every month that has raw orders."""
     drop = read_drop(spark, raw_dir)
-    prod = promote.production(drop)
-    stage_and_publish(spark, {f"production/{t}": prod.table(t) for t in TABLES}, root)
     months = sorted(r.drop_month for r in drop.orders.select("drop_month").distinct().collect())
-    archive_production(spark, root, months)
-    return read_headed_csv(spark, f"{root.rstrip('/')}/archive/trailers", ARCHIVED_TRAILERS)
+    prod, run = promote.production(drop), Run(spark, root, months)
+    for table in TABLES:
+        run.write(f"production/{table}", prod.table(table))
+    archive_production(run, months)
+    return run.publish()
+
+
+def snapshot_archive(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
+    """Archive the production tables of every month; returns the archived trailers."""
+    return archived(archive_months(spark, raw_dir, root), "trailers")
 
 
-def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Export-only run over the star schema stored under ``root``: views, extracts and manifest."""
-    _, results, _ = publish_and_export(spark, root)
-    rows = [(r.view_name, r.row_count, r.exported) for r in results]
-    return spark.createDataFrame(rows, "view_name string, row_count bigint, succeeded boolean")
+def archived_drop(spark: SparkSession, root: str) -> Drop:
+    """The archived production tables of every month, typed like raw ones.
+
+    Fails if an archived month lacks one of its five tables.
+    """
+    store = Store(spark, root)
+    held = {t: {m for m in store.months(f"archive/{t}") if any(
+        n.endswith(".csv") for p in store.paths(f"archive/{t}", [m]) for n in child_names(spark, p))}
+        if f"archive/{t}" in store.tables else set() for t in TABLES}
+    every = {m for t in store.tables if t.startswith("archive/") for m in store.months(t)}
+    lacking = sorted(f"{table} of {month}" for table in TABLES for month in every - held[table])
+    if lacking or not every:
+        raise FileNotFoundError(f"the archive lacks {', '.join(lacking) or 'every table'}")
+    tables = {t: archived(store, t) for t in TABLES}
+    # What promotion left out or turned into a number, as the star schema expects it.
+    tables["fuel"] = tables["fuel"].withColumn("transaction_date", F.lit(None).cast("date"))
+    tables["trailers"] = tables["trailers"].withColumn("registry_number", F.col("registry_number").cast("string"))
+    return Drop(**{t: df.select(*RAW_COLUMNS[t], "drop_month") for t, df in tables.items()})
+
+
+def archive_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Build the star schema of every archived month from its CSV files alone, and publish it.
+
+    Returns the fact rows with the buyer's name.
+    """
+    tables = star.star_schema(archived_drop(spark, root)).tables()
+    store = publish_tables(spark, {f"star/{n}": df for n, df in tables.items()}, root)
+    names = store.read("star/dim_customer").select("customer_key", "full_name")
+    return store.read("star/fct_orders").join(names, "customer_key").select(
+        *FACT_OUTPUT[:4], "full_name", *FACT_OUTPUT[4:])
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> tuple[list, DataFrame]:
+    """Export-only run over the stored star schema: publish the views, then write extracts and a manifest."""
+    run = Run(spark, root)
+    publish.publish_views(spark, run.relations("star"))
+    folder = run.extracts_folder()
+    results = publish.export_views(spark, folder)
+    summary = publish.manifest(spark, results, folder)
+    run.publish()
+    return results, summary
 
 
 def landing_stage_load(spark: SparkSession, files: DataFrame, root: str,

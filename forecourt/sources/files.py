@@ -1,48 +1,49 @@
-"""File sinks and readers shared by the jobs: Parquet tables and headed CSV."""
+"""Files shared by the jobs: headed CSV, small text files and folder listings."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# CSV written the way the extracts and archives are read back elsewhere:
-# a header line, empty text for NULL, quotes escaped by doubling, spaces kept.
-CSV_OPTIONS = {"header": "true", "escape": '"', "emptyValue": "", "nullValue": "",
+# A header line, quotes escaped by doubling, spaces and line breaks kept.  NULL
+# is written as nothing and empty text as two quotes, so both come back as they were.
+CSV_OPTIONS = {"header": "true", "escape": '"', "emptyValue": '""', "nullValue": "", "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Spark's reader takes any value equal to ``nullValue`` for NULL, empty text too unless another
+# value stands for NULL.  Only a text of one NUL character alone reads as NULL.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\0", "enforceSchema": "false"}
 
 
-def write_headed_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                     dynamic: bool = False) -> None:
+def write_headed_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as headed CSV (an empty frame gives a header-only file)."""
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV written by ``write_headed_csv``; columns bind by header name."""
-    return spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false") \
-        .schema(schema).csv(path)
+def _file_system(spark: SparkSession, path: str):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
-def write_month(df: DataFrame, table_path: str, month: str) -> None:
-    """Replace one month of a month-partitioned Parquet table (other months untouched)."""
-    df.drop("drop_month").write.mode("overwrite").parquet(
-        f"{table_path.rstrip('/')}/drop_month={month}")
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders right below ``path``; none if it doesn't exist."""
+    files, where = _file_system(spark, path)
+    return [s.getPath().getName() for s in files.listStatus(where)] if files.exists(where) else []
 
 
-def write_months(df: DataFrame, table_path: str) -> None:
-    """Replace the months present in ``df`` of a month-partitioned Parquet table."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("drop_month").parquet(table_path)
+def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, dt.datetime]]:
+    """Path and time of the zero-byte files that match a path pattern."""
+    files, where = _file_system(spark, pattern)
+    return [(s.getPath().toString(), dt.datetime.fromtimestamp(s.getModificationTime() / 1000))
+            for s in files.globStatus(where) or [] if s.getLen() == 0 and s.isFile()]
 
 
-def read_months(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A month-partitioned table with ``drop_month`` as text; give ``schema`` where it may have no files."""
-    reader = spark.read.option("basePath", table_path)
-    df = (reader.schema(schema) if schema else reader).parquet(table_path)
-    return df.withColumn("drop_month", F.col("drop_month").cast("string"))
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all, and never replaces another."""
+    files, where = _file_system(spark, path)
+    _, draft = _file_system(spark, f"{path}.draft")
+    out = files.create(draft, True)
+    out.write(text.encode("utf-8"))
+    out.close()
+    if files.exists(where) or not files.rename(draft, where):
+        raise FileExistsError(f"{path} was written by another run")

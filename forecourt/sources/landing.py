@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.schemas import RAW_COLUMNS, RAW_TYPES, TABLES
+from forecourt.sources.files import empty_files
 
 KNOWN_FILES = {f"{table}.csv": table for table in TABLES}
 
@@ -221,11 +222,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Paths are given as ``landing/YYYY_MM/...``, whatever the folder is called.
     A file that isn't valid UTF-8 has the replacement character where it is broken.
-    Spark's reader leaves out files of zero bytes, so these give no row.
+    Spark's reader leaves out files of zero bytes, so these are listed apart.
     """
-    inner = F.regexp_extract("path", r"([0-9]{4}_[0-9]{2}/[^/]+/[^/]+)$", 1)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return found.filter(inner != "").select(
+    some = found.select("path", "modificationTime", "length",
+                        F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+    none = spark.createDataFrame([(path, at, 0, "") for path, at in empty_files(spark, f"{folder.rstrip('/')}/*/*/*")],
+                                 some.schema)
+    inner = F.regexp_extract("path", r"([0-9]{4}_[0-9]{2}/[^/]+/[^/]+)$", 1)
+    return some.union(none).filter(inner != "").select(
         F.concat(F.lit("landing/"), inner).alias("path"),
-        F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+        F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"), "content")

@@ -97,8 +97,8 @@ def test_folder_of_files_reads_like_the_stored_table(spark, tmp_path):
         (batch / name).write_bytes(content)
     df = landing.read_folder(spark, str(tmp_path / "drops"))
     assert {r.path: (r.size_bytes, r.content) for r in df.collect()} == {
-        f"{BATCH}/{name}": (len(c), c.decode()) for name, c in contents.items() if c}
-    assert landing.month_scan(df, "2025-07-01").count() == 2
+        f"{BATCH}/{name}": (len(c), c.decode()) for name, c in contents.items()}
+    assert landing.month_scan(df, "2025-07-01").count() == 3
     assert landing.csv_ingest(df, "customers").first().first_name == "Zoë"
     assert {r.path[-10:]: (r.status, r.rejected_record_numbers) for r in landing.ingest_report(df).collect()} == {
-        "orders.csv": ("loaded", [2]), "tomers.csv": ("loaded", [])}
+        "orders.csv": ("loaded", [2]), "tomers.csv": ("loaded", []), "1/fuel.csv": ("empty", [])}

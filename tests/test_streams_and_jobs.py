@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import audits
 from forecourt.plans import catalog, jobs
 from forecourt.schemas import TABLES
-from forecourt.sources.files import read_months
+from forecourt.sources.store import Store
 from forecourt.sources.tables import read_raw_table
 from forecourt.streaming import running
 
@@ -53,7 +53,7 @@ def test_monthly_run_rerun_replaces_only_its_month(spark, small_dir, scratch):
     jobs.monthly_run(spark, small_dir, root, "2025-06-01", export=False)
     again = jobs.monthly_run(spark, small_dir, root, "2025-07-01", export=False)
     assert sorted(first) == sorted(again.collect())
-    fact = read_months(spark, os.path.join(root, "star/fct_orders"))
+    fact = Store(spark, root).read("star/fct_orders")
     assert {r.drop_month for r in fact.select("drop_month").distinct().collect()} == \
         {"2025_06", "2025_05"}
     expected = catalog.fct_orders(spark, small_dir).filter("drop_month = '2025_06'").count()
@@ -75,25 +75,25 @@ def test_backfill_equals_fact(spark, small_dir, scratch):
 
 def test_cleaning_run_accounts_for_every_row(spark, small_dir, scratch):
     jobs.cleaning_run(spark, small_dir, scratch)
-    removed = {r.table_name: r.n for r in read_months(spark, f"{scratch}/audit/removed")
+    removed = {r.table_name: r.n for r in Store(spark, scratch).read("audit/removed")
                .groupBy("table_name").agg(F.sum("removed").alias("n")).collect()}
     for table in TABLES:
         raw = read_raw_table(spark, small_dir, table).count()
-        assert read_months(spark, f"{scratch}/clean/{table}").count() == raw - removed[table]
+        assert Store(spark, scratch).read(f"clean/{table}").count() == raw - removed[table]
 
 
 def test_quarantine_and_fact_hold_all_lines(spark, small_dir, scratch):
     jobs.quarantine_orders(spark, small_dir, scratch)
     fact = catalog.fct_orders(spark, small_dir).count()
     raw = read_raw_table(spark, small_dir, "orders").count()
-    assert read_months(spark, f"{scratch}/quarantine/orders").count() == raw - fact
+    assert Store(spark, scratch).read("quarantine/orders").count() == raw - fact
 
 
 def test_master_data_has_products_and_customers(spark, small_dir, scratch):
     jobs.promote_master_data(spark, small_dir, scratch)
-    products = read_months(spark, f"{scratch}/production/products")
+    products = Store(spark, scratch).read("production/products")
     assert products.count() == catalog.clean_products(spark, small_dir).count()
-    customers = read_months(spark, f"{scratch}/production/customers")
+    customers = Store(spark, scratch).read("production/customers")
     assert customers.count() == catalog.clean_customers(spark, small_dir).count()
 
 
@@ -108,7 +108,7 @@ def test_stream_reads_a_folder_of_part_files(spark, small_dir, scratch):
 def test_month_that_became_empty_keeps_no_old_rows(spark, scratch):
     schema = "id long, drop_month string"
     full = spark.createDataFrame([(1, "2025_05"), (2, "2025_06")], schema)
-    jobs.stage_and_publish(spark, {"a": full, "b": full}, scratch)
-    jobs.stage_and_publish(spark, {"a": full, "b": full.limit(0)}, scratch)
-    assert read_months(spark, f"{scratch}/a").count() == 2
-    assert read_months(spark, f"{scratch}/b").count() == 0
+    jobs.publish_tables(spark, {"a": full, "b": full}, scratch)
+    jobs.publish_tables(spark, {"a": full, "b": full.limit(0)}, scratch)
+    assert Store(spark, scratch).read("a").count() == 2
+    assert Store(spark, scratch).read("b").count() == 0

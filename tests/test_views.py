@@ -6,6 +6,7 @@ import pytest
 
 from forecourt.plans import catalog, jobs, publish
 from forecourt.schemas import REPORT_VIEWS
+from forecourt.sources.store import Store
 
 
 @pytest.fixture(scope="module")
@@ -25,14 +26,14 @@ def test_star_counts_match_the_queries(spark, small_dir, stored):
 
 def test_export_holds_every_row_of_every_view(spark, small_dir, stored):
     root, _ = stored
-    exported = {r.view_name: r for r in jobs.dashboard_refresh(spark, root).collect()}
-    assert set(exported) == set(REPORT_VIEWS) and all(r.succeeded for r in exported.values())
+    exported = {r.view_name: r for r in jobs.dashboard_refresh(spark, root)[0]}
+    assert set(exported) == set(REPORT_VIEWS) and all(r.exported for r in exported.values())
     for name, row in exported.items():
         view, query = spark.table(f"{publish.NAMESPACE}.{name}"), getattr(catalog, name)(spark, small_dir)
         shared = [c for c in query.columns if c in view.columns]
         assert row.row_count == query.count(), name
         assert sorted(map(str, view.select(shared).collect())) == \
             sorted(map(str, query.select(shared).collect())), name
-    summary = spark.read.json(f"{root}/extracts/_manifest").first()
+    summary = spark.read.json(f"{Store(spark, root).extracts}/_manifest").first()
     assert (summary.total_views, summary.failed, summary.status) == (len(REPORT_VIEWS), 0, "completed")
     assert summary.total_rows == sum(r.row_count for r in exported.values())

@@ -104,7 +104,7 @@ def dim_date(months: DataFrame) -> DataFrame:
     as_of = as_of_date(F.col("drop_month"))
     days = months.select("drop_month", F.explode(
         F.sequence(calendar_start(as_of), calendar_end(as_of))).alias("_day"))
-    return days.select(*date_attributes(F.col("_day")), "drop_month")
+    return days.select("drop_month", *date_attributes(F.col("_day")))
 
 
 # --- surrogate keys ---------------------------------------------------------
@@ -378,3 +378,25 @@ WITH {FACT_LINES_CTE}
 SELECT drop_month, order_id, order_status, order_date, fuel_amount, fuel_cost, product_cost,
        trailer_cost, total_cost FROM fact
 """
+
+CUSTOMER_LIFETIME_SPEND_SQL = f"""
+WITH {FACT_LINES_CTE},
+done AS (SELECT * FROM fact WHERE order_status = 'completed')
+SELECT full_name, CAST(SUM(total_cost) AS DECIMAL(18,2)) AS total_spend, COUNT(*) AS order_lines,
+       COUNT(DISTINCT drop_month) AS drop_months,
+       (SELECT MAX(n) FROM (SELECT COUNT(DISTINCT customer_id) AS n FROM done p
+                            WHERE p.full_name = done.full_name GROUP BY p.drop_month)) AS people_at_least
+FROM done GROUP BY full_name
+"""
+
+DIM_DATE_SQL = """
+WITH days AS (
+  SELECT drop_month, CAST(unnest(generate_series(as_of - INTERVAL 3 YEAR, as_of + INTERVAL 365 DAY,
+                                                 INTERVAL 1 DAY)) AS DATE) AS d
+  FROM (SELECT DISTINCT drop_month,
+               strptime(drop_month || '_01', '%Y_%m_%d') + INTERVAL 1 MONTH AS as_of FROM raw_orders))
+SELECT drop_month, CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key, d AS full_date, day(d) AS day,
+       month(d) AS month, year(d) AS year, quarter(d) AS quarter, isodow(d) - 1 AS day_of_week,
+       dayname(d) AS day_name, monthname(d) AS month_name, isodow(d) > 5 AS is_weekend
+FROM days
+"""

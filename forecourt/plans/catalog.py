@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import approx, audits, dashboard, promote, quality, reports, star
+from forecourt.operators import approx, audits, dashboard, insights, promote, quality, reports, star
 from forecourt.sources.tables import read_drop, read_raw_table
 
 # --- cleaning ----------------------------------------------------------------
@@ -83,6 +83,11 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.keyed_dimension(read_drop(spark, data_dir), "dim_customer")
 
 
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar of every drop month's run."""
+    return star.dim_date(reports.drop_months(read_raw_table(spark, data_dir, "orders")))
+
+
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.keyed_dimension(read_drop(spark, data_dir), "dim_product")
 
@@ -198,14 +203,42 @@ def dash_customer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dash_customer_trend(rolling_orders_sum(spark, data_dir))
 
 
+def _offered(rolling: DataFrame, offer, name: str) -> tuple[DataFrame, DataFrame]:
+    """The running spend, computed once, and what a slicer over it offers, stored for the dashboard."""
+    spark = rolling.sparkSession
+    path = f"{_root(spark, name)}/offer"
+    rolling = rolling.checkpoint()
+    offer(rolling).write.parquet(path)
+    return rolling, spark.read.parquet(path)
+
+
 def dash_date_slicer(spark: SparkSession, data_dir: str, date_from=None,
                      date_to=None) -> DataFrame:
-    return dashboard.dash_date_slicer(rolling_orders_sum(spark, data_dir), date_from, date_to)
+    """Running spend in a range of dates; the slicer's own range, which is stored, unless given."""
+    rolling, offer = _offered(rolling_orders_sum(spark, data_dir), dashboard.date_slicer_range, "date_slicer")
+    first, last = offer.first()
+    return dashboard.dash_date_slicer(rolling, date_from or first, date_to or last)
 
 
 def dash_name_slicer(spark: SparkSession, data_dir: str,
                      name: str = dashboard.DEFAULT_NAME) -> DataFrame:
-    return dashboard.dash_name_slicer(rolling_orders_sum(spark, data_dir), name)
+    """Running spend of one customer name; the names to choose from are stored."""
+    rolling, _ = _offered(rolling_orders_sum(spark, data_dir), dashboard.name_slicer_values, "name_slicer")
+    return dashboard.dash_name_slicer(rolling, name)
+
+
+# --- across months and spellings ---------------------------------------------
+
+def trailer_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.trailer_occupancy(read_raw_table(spark, data_dir, "trailers"))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.label_variants(read_drop(spark, data_dir))
+
+
+def customer_lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.customer_lifetime_spend(_fact(spark, data_dir))
 
 
 # --- audits -----------------------------------------------------------------
@@ -342,6 +375,13 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                            scratch_path(spark, "incremental_refresh"))
 
 
+def live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.session import scratch_path
+    from forecourt.streaming import incremental
+
+    return incremental.live_reports(spark, data_dir, scratch_path(spark, "live_reports"))
+
+
 # --- jobs that write layers -------------------------------------------------
 # Each writes under a new folder of the session's checkpoint location and
 # returns the job's result, read back from what it wrote.

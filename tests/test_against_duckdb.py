@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from forecourt.operators import audits, dashboard, promote, quality, reports, star
+from forecourt.operators import audits, dashboard, insights, promote, quality, reports, star
 from forecourt.plans import catalog
 
 CASES = {
@@ -60,6 +60,10 @@ CASES = {
     "rejected_orders": (catalog.rejected_orders, audits.REJECTED_ORDERS_SQL),
     "drop_month_summary": (catalog.drop_month_summary, audits.DROP_MONTH_SUMMARY_SQL),
     "trailer_fleet_status": (catalog.trailer_fleet_status, audits.TRAILER_FLEET_STATUS_SQL),
+    "dim_date": (catalog.dim_date, star.DIM_DATE_SQL),
+    "trailer_occupancy": (catalog.trailer_occupancy, insights.TRAILER_OCCUPANCY_SQL),
+    "label_variants": (catalog.label_variants, insights.LABEL_VARIANTS_SQL),
+    "customer_lifetime_spend": (catalog.customer_lifetime_spend, star.CUSTOMER_LIFETIME_SPEND_SQL),
     "duplicate_order_lines": (catalog.duplicate_order_lines, audits.DUPLICATE_ORDER_LINES_SQL),
     "late_orders": (catalog.late_orders, audits.LATE_ORDERS_SQL),
     "fuel_price_outliers": (catalog.fuel_price_outliers, audits.FUEL_PRICE_OUTLIERS_SQL),

@@ -98,17 +98,23 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Dat
         with store.open_output_stream(f"{folder}/{name}") as out:
             for batch in batches:
                 for at in range(0, batch.num_rows, ENCODE_ROWS):
-                    part, rows = batch.slice(at, ENCODE_ROWS), []
-                    for doc_id, ids in zip(part["doc_id"].to_pylist(),
-                                           encoder(tokenizer).encode(part["text"].to_pylist())):
+                    part = batch.slice(at, ENCODE_ROWS)
+                    found = encoder(tokenizer).encode(part["text"].to_pylist())
+                    # Every document ends with the end id; the group is converted and written at once.
+                    ids = np.frombuffer(end.join([*found, b""]), dtype="<u4").astype(f"<u{width}")
+                    out.write(ids)
+                    n = np.fromiter(map(len, found), "i8", len(found)) // 4 + 1
+                    copies = []
+                    for doc_id in part["doc_id"].to_pylist():
                         copy = copy + 1 if doc_id == last else 0
-                        last, n = doc_id, len(ids) // 4 + 1
-                        out.write(np.frombuffer(ids + end, dtype="<u4").astype(f"<u{width}").tobytes())
-                        rows.append((doc_id, copy, name, number, offset, n, width))
-                        offset += n
-                    yield pa.RecordBatch.from_pandas(pd.DataFrame(
-                        rows, columns=[x.split()[0] for x in ENTRIES.split(", ")]).astype({"doc_id": "Int64"}),
-                        schema=_ENTRY, preserve_index=False)
+                        last = doc_id
+                        copies.append(copy)
+                    same = [pa.array([x] * len(found), f.type) for x, f in ((name, _ENTRY.field("shard")),
+                            (number, _ENTRY.field("shard_no")), (width, _ENTRY.field("width")))]
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"], pa.array(copies, pa.int64()), *same[:2], pa.array(offset + np.cumsum(n) - n),
+                         pa.array(n), same[2]], schema=_ENTRY)
+                    offset += int(n.sum())
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange(
         F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first())

@@ -9,16 +9,24 @@ from forecourt.session import checkpoint_dir
 
 # Runs of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settled(df: DataFrame) -> DataFrame:
     """The rows written once to the shared checkpoint folder, so later steps reread them.
 
     Lost executors cost no recomputation beyond that copy, and values that
-    depend on the order of rows stay the same for every reader.
+    depend on the order of rows stay the same for every reader.  The shuffle
+    files behind the copy are removed at once, as nothing reads them again.
     """
+    conf = df.sparkSession.conf
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    before = conf.get(CLEAN_UP, None)
+    conf.set(CLEAN_UP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        conf.unset(CLEAN_UP) if before is None else conf.set(CLEAN_UP, before)
 
 
 def small_enough(df: DataFrame, rows: int = 200_000) -> DataFrame:

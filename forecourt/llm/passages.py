@@ -15,8 +15,9 @@ equal anchors, so only places with the same anchor need comparing.
    length.  Intervals of a single string are dropped on the way, and the
    expansion stops at 50 bytes.
 3. An anchor with more edges than a bin should hold, such as a line that very
-   many documents continue differently, goes to no bin.  Its strings of 50 bytes
-   become rows, and Spark finds the smallest doc_id of each.
+   many documents continue differently, would crowd one bin.  Its strings of 50
+   bytes go to the same bins one by one, each to the bin of its own hash, and of
+   equal strings in a batch only those of the first document.
 """
 
 from __future__ import annotations
@@ -39,7 +40,6 @@ FRAGMENT_ROWS = 500_000
 BATCH_ROWS = 400_000
 BIN_ROWS = 12_000
 DOCS_PER_RANGE = 8_000
-FREQUENT = 20_000
 
 
 def _sliding(pick: np.ufunc, x: np.ndarray) -> np.ndarray:
@@ -198,23 +198,66 @@ def _gather(group: pd.DataFrame) -> pd.DataFrame:
         for i, name in enumerate(("covered", "edges", "crowded"))})
 
 
-def _edge_texts(bins: int):
-    """The bytes around each edge anchor, with the bin of that anchor."""
+def _strings(found: list[tuple], bins: int) -> Iterator[tuple]:
+    """Rows for the strings around crowded anchors.
+
+    Each string of the first document that has it in ``found`` goes to the bin
+    of its hash.  The others are known to repeat; their starts pass through the
+    bins as one packed row per document, marked by a start of -1.
+    """
+    own = np.repeat(np.arange(len(found)), [len(x[2]) for x in found])
+    doc_id = np.array([x[0] for x in found])[own]
+    start, string, data = (np.concatenate(x) for x in list(zip(*found))[2:])
+    order = np.lexsort((doc_id, string))
+    new = np.diff(string[order], prepend=~string[order[:1]]) != 0
+    first = doc_id[order[new]][np.cumsum(new) - 1] == doc_id[order]
+    for i in order[first].tolist():
+        yield int(string[i] % np.uint64(bins)), found[own[i]][0], found[own[i]][1], int(start[i]), data[i].tobytes()
+    known = np.sort(order[~first])
+    cuts = np.flatnonzero(np.diff(own[known], prepend=-1, append=-1))
+    for a, b in zip(cuts, cuts[1:]):
+        doc, content = found[own[known[a]]][:2]
+        yield doc % bins, doc, content, -1, start[known[a:b]].astype("<u4").tobytes()
+
+
+def _pieces(bins: int):
+    """The bytes around each edge anchor with the bin of that anchor, and the strings around crowded ones."""
     names = ["bin", "doc_id", "content", "start", "bytes"]
     types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
+    def packed(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size, last = [], 0, None
         for batch in batches:
             for part in chunks(batch):
                 rows = []
-                for doc_id, content, text, edges in zip(*(part[n].to_pylist() for n in ("doc_id", "content", "text", "edges"))):
+                for doc_id, content, text, edges, crowded in zip(
+                        *(part[n].to_pylist() for n in ("doc_id", "content", "text", "edges", "crowded"))):
+                    if edges is None or (doc_id, content) == last:  # equal rows follow each other
+                        continue
+                    last = doc_id, content
                     text = text.encode()
+                    data = np.frombuffer(text, dtype="u1")
                     at = np.frombuffer(edges, dtype="<u4").astype("i8")
-                    bin_ = spans_hash(np.frombuffer(text, dtype="u1"), at, at + GRAM) % np.uint64(bins)
+                    bin_ = spans_hash(data, at, at + GRAM) % np.uint64(bins)
                     rows += [(b, doc_id, content, max(0, i - REACH), text[max(0, i - REACH):i + LEAST])
                              for b, i in zip(bin_.tolist(), at.tolist())]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=names)
+                    if crowded:
+                        at = np.frombuffer(crowded, dtype="<u4").astype("i8")
+                        start = np.unique(at[:, None] - np.arange(REACH + 1))
+                        start = start[(start >= 0) & (start <= len(data) - LEAST)]
+                        found.append((doc_id, content, start, spans_hash(data, start, start + LEAST),
+                                      data[start[:, None] + np.arange(LEAST)]))
+                        size += len(start)
+                yield from packed(rows)
+                if size > BATCH_ROWS:
+                    yield from packed(list(_strings(found, bins)))
+                    found, size = [], 0
+        if size:
+            yield from packed(list(_strings(found, bins)))
 
     return run
 
@@ -277,6 +320,11 @@ def repeated_starts(text: np.ndarray, doc_id: np.ndarray, least: int = LEAST) ->
 
 def _expand(group: pd.DataFrame) -> pd.DataFrame:
     """Places in the documents of one bin at which a repeated string starts."""
+    known = group[group["start"] < 0]
+    out = pd.DataFrame({"doc_id": known["doc_id"], "content": known["content"], "starts": known["bytes"]})
+    group = group[group["start"] >= 0]
+    if not len(group):
+        return out
     width = REACH + LEAST + 1
     text = np.zeros((len(group), width), dtype="i2")
     for row, piece in zip(text, group["bytes"]):
@@ -287,39 +335,7 @@ def _expand(group: pd.DataFrame) -> pd.DataFrame:
     cuts = np.flatnonzero(np.diff(row, prepend=-1, append=-1))
     parts = group.iloc[row[cuts[:-1]]] if len(at) else group.iloc[:0]
     starts = [(place[a:b] + s).astype("<u4").tobytes() for a, b, s in zip(cuts, cuts[1:], parts["start"])]
-    return pd.DataFrame({"doc_id": parts["doc_id"], "content": parts["content"], "starts": starts})
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and start of every string of LEAST bytes that holds a crowded anchor."""
-    names = ["doc_id", "content", "string", "starts"]
-    for batch in batches:
-        for part in chunks(batch):
-            for doc_id, content, text, crowded in zip(*(part[n].to_pylist() for n in ("doc_id", "content", "text", "crowded"))):
-                data = np.frombuffer(text.encode(), dtype="u1")
-                at = np.frombuffer(crowded, dtype="<u4").astype("i8")
-                start = np.unique(at[:, None] - np.arange(REACH + 1))
-                start = start[(start >= 0) & (start <= len(data) - LEAST)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(start), doc_id)), pa.array(np.full(len(start), content)),
-                     pa.array(spans_hash(data, start, start + LEAST).view("i8")),
-                     pa.array([x.tobytes() for x in start.astype("<u4")], pa.binary())], names=names)
-
-
-def _crowded_starts(texts: DataFrame, crowded: DataFrame, places: int) -> DataFrame:
-    """Where strings around crowded anchors start that a document with a smaller doc_id has too.
-
-    Strings that make up more than one in FREQUENT rows are few enough to be
-    broadcast, so no string brings many rows to one task.
-    """
-    strings = settled(texts.join(crowded, ["doc_id", "content"]).mapInArrow(
-        _strings, "doc_id long, content long, string long, starts binary"))
-    shared = settled(strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-                     .where("first < last").select("string", "first", "n"))
-    often = F.col("n") > places * (REACH + 1) / FREQUENT
-    frequent = F.broadcast(shared.where(often).select("string", "first"))
-    others = strings.join(frequent, "string", "left_anti").join(shared.where(~often).select("string", "first"), "string")
-    return strings.join(frequent, "string").unionByName(others).where("doc_id > first").select("doc_id", "content", "starts")
+    return pd.concat([out, pd.DataFrame({"doc_id": parts["doc_id"], "content": parts["content"], "starts": starts})])
 
 
 def cut_repeats(docs: DataFrame, characters: bool = False, crowd: int = BIN_ROWS) -> DataFrame:
@@ -330,11 +346,14 @@ def cut_repeats(docs: DataFrame, characters: bool = False, crowd: int = BIN_ROWS
     repeats of each other; rows without doc_id stay whole.  Equal columns of
     ``docs`` are replaced.  With ``characters``, a character that a cut goes
     through goes as a whole, so that ``kept`` is valid UTF-8.  Anchors with more
-    than ``crowd`` edges are compared outside the bins, with the same result.
+    than ``crowd`` edges are compared string by string, with the same result.
     """
     names = ("n_bytes", "n_removed", "n_spans", "kept")
-    whole = docs.drop(*names).withColumn("content", F.xxhash64("text"))
-    texts = whole.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "content", "text")
+    others = [c for c in docs.columns if c not in (*names, "text")]
+    # Both joins below read all of these columns, so Spark shuffles the texts once for the two.
+    whole = docs.select(F.struct(*others).alias("doc"), F.col("text").cast("string").alias("text"),
+                        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("content"))
+    texts = whole.where("doc_id is not null and text is not null").select("doc_id", "content", "text")
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     fragments = max(1, round((size or 0) / (REACH / 2 + 1) / FRAGMENT_ROWS))
     schema = "fragment int, docs binary, owner binary, place binary, hash binary, around binary"
@@ -345,23 +364,19 @@ def cut_repeats(docs: DataFrame, characters: bool = False, crowd: int = BIN_ROWS
         .groupBy("fragment").applyInPandas(_compare, "range int, docs binary, owner binary, place binary")
         .groupBy("range").applyInPandas(_gather, "doc_id long, content long, covered binary, edges binary, crowded binary"))
 
-    open_ = placed.select("doc_id", "content", "edges").where(F.octet_length("edges") > 0)
-    edges, places = placed.agg(*(F.sum(F.octet_length(c) / 4) for c in ("edges", "crowded"))).first()
-    bins = max(1, round((edges or 0) / BIN_ROWS))
-    single = texts.dropDuplicates(["doc_id", "content"])
-    starts = (single.join(open_, ["doc_id", "content"])
-              .mapInArrow(_edge_texts(bins), "bin int, doc_id long, content long, start long, bytes binary")
+    open_ = placed.drop("covered").where(F.octet_length("edges") + F.octet_length("crowded") > 0)
+    edges, crowded = placed.agg(*(F.sum(F.octet_length(c) / 4) for c in ("edges", "crowded"))).first()
+    bins = max(1, round(((edges or 0) + (crowded or 0) * (REACH + 1)) / BIN_ROWS))
+    starts = (whole.join(open_, ["doc_id", "content"], "left")
+              .mapInArrow(_pieces(bins), "bin int, doc_id long, content long, start long, bytes binary")
               .groupBy("bin").applyInPandas(_expand, "doc_id long, content long, starts binary"))
-    if places:
-        crowded = placed.select("doc_id", "content", "crowded").where(F.octet_length("crowded") > 0)
-        starts = starts.unionByName(_crowded_starts(single, crowded, int(places)))
     starts = starts.groupBy("doc_id", "content").agg(F.collect_list("starts").alias("starts"))
     repeats = placed.select("doc_id", "content", "covered").join(starts, ["doc_id", "content"], "left")
 
-    inner = whole.join(repeats, ["doc_id", "content"], "left").select(
-        F.struct(*[c for c in docs.columns if c not in names]).alias("doc"), F.col("text").cast("string"), "covered", "starts")
+    inner = whole.join(repeats, ["doc_id", "content"], "left").select("doc", "text", "covered", "starts")
     doc_type = inner.schema["doc"].dataType.simpleString()
-    return inner.mapInArrow(_cut(characters), f"doc {doc_type}, n_bytes long, n_removed long, n_spans long, kept binary").select("doc.*", *names)
+    cut = inner.mapInArrow(_cut(characters), f"doc {doc_type}, text string, n_bytes long, n_removed long, n_spans long, kept binary")
+    return cut.select(*("text" if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c not in names), *names)
 
 
 def _cut(characters: bool):
@@ -387,8 +402,8 @@ def _cut(characters: bool):
                     spans = int((np.diff(gone.astype("i1"), prepend=0) == 1).sum())
                     rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc"], *(pa.array(x, t) for x, t in zip(zip(*rows), 3 * [pa.int64()] + [pa.binary()]))],
-                    names=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+                    [part["doc"], part["text"], *(pa.array(x, t) for x, t in zip(zip(*rows), 3 * [pa.int64()] + [pa.binary()]))],
+                    names=["doc", "text", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return run
 

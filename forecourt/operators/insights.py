@@ -1,4 +1,8 @@
-"""Questions across months and spellings: trailer occupancy, label variants, lifetime spend."""
+"""Questions across tables, months and spellings.
+
+Trailer occupancy, label variants, lifetime spend, fuel sold against fuel
+charged, and products that the same customers buy.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import money
-from forecourt.operators.quality import RENTAL_STATUSES, clean_trailer_period
+from forecourt.functions.columns import exact_product_to_money, money
+from forecourt.operators.quality import RENTAL_STATUSES, clean_fuel, clean_trailer_period
+from forecourt.operators.star import FACT_LINES_CTE
 from forecourt.sources.tables import Drop
 
 # Category columns whose exact text decides what a report counts, with their table.
@@ -69,6 +74,53 @@ def customer_lifetime_spend(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("drop_months"), F.max("people").alias("people_at_least"))
 
 
+def fuel_revenue_reconciliation(fuel: DataFrame, fact: DataFrame, scope: str = "drop_month") -> DataFrame:
+    """Why reported fuel revenue differs from fuel sold, per drop and fuel type.
+
+    Some transactions have no completed order line, others are charged once for
+    each of several.  ``reported_revenue`` is summed from the lines, the other
+    amounts from the transactions, so that
+    reported = sold - uncharged + repeated holds only if both sides agree.
+    """
+    charged = fact.filter(F.col("order_status") == F.lit("completed")).groupBy(scope, "fuel_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("fuel_cost").alias("charged"))
+    worth, lines = exact_product_to_money(F.col("amount"), F.col("fuel_price")), F.col("lines")
+    sold = clean_fuel(fuel).select(scope, "fuel_id", "fuel_type", worth.alias("worth")).join(
+        charged, [scope, "fuel_id"], "left")
+
+    def total(value):
+        return money(F.coalesce(F.sum(value), F.lit(0)))
+
+    return sold.groupBy(scope, "fuel_type").agg(
+        total(F.col("worth")).alias("sold_value"), total(F.col("charged")).alias("reported_revenue"),
+        total(F.when(lines.isNull(), F.col("worth"))).alias("uncharged_value"),
+        total(F.col("worth") * (lines - 1).cast("decimal(18,0)")).alias("repeat_value"),
+        F.count(F.when(lines > 1, 1)).alias("repeat_transactions"))
+
+
+def products_bought_together(fact: DataFrame, scope: str = "drop_month") -> DataFrame:
+    """Pairs of product types that the same buyers buy, with the lift over chance.
+
+    A buyer is one customer id within one drop, as ids restart.  A basket holds
+    a buyer's different product types, so it is no longer than the catalogue.
+    Equal baskets are counted before they are split into pairs; what the pairs
+    cost grows with the different baskets, not with the buyers.
+    """
+    baskets = fact.filter((F.col("order_status") == F.lit("completed")) & F.col("product_type").isNotNull()) \
+        .groupBy(scope, "customer_id").agg(F.array_sort(F.collect_set("product_type")).alias("basket")) \
+        .groupBy("basket").agg(F.count(F.lit(1)).alias("buyers"))
+    pairs = baskets.select("buyers", "basket", F.explode("basket").alias("product_a")) \
+        .select("buyers", "product_a", F.explode("basket").alias("product_b")) \
+        .filter("product_a <= product_b").groupBy("product_a", "product_b").agg(F.sum("buyers").alias("buyers_both"))
+    alone = pairs.filter("product_a = product_b")
+    a = alone.select("product_a", F.col("buyers_both").alias("buyers_a"))
+    b = alone.select("product_b", F.col("buyers_both").alias("buyers_b"))
+    everyone = baskets.agg(F.sum("buyers").cast("double")).scalar()
+    return pairs.filter("product_a < product_b").join(a, "product_a").join(b, "product_b").select(
+        "product_a", "product_b", "buyers_both", "buyers_a", "buyers_b",
+        (F.col("buyers_both") * everyone / (F.col("buyers_a").cast("double") * F.col("buyers_b"))).alias("lift"))
+
+
 # --- DuckDB SQL stating the same results (used by the tests) ----------------
 # Occupancy counts every booked day by itself and joins equal neighbours afterwards.
 
@@ -102,3 +154,38 @@ FROM counts c
 WHERE c.value <> (SELECT u.value FROM counts u WHERE u.column_name = c.column_name AND u.label = c.label
                   ORDER BY u.row_count DESC, u.value LIMIT 1)
 """
+
+FUEL_REVENUE_RECONCILIATION_SQL = f"""
+WITH {FACT_LINES_CTE},
+sold AS (
+  SELECT drop_month, fuel_id, fuel_type,
+         CAST(CAST(amount AS DECIMAL(38,0)) * fuel_price * 0.01 AS DECIMAL(18,2)) AS worth,
+         (SELECT COUNT(*) FROM fact WHERE order_status = 'completed'
+          AND fact.drop_month = cf.drop_month AND fact.fuel_id = cf.fuel_id) AS n
+  FROM cf),
+reported AS (
+  SELECT drop_month, fuel_type, SUM(fuel_cost) AS revenue FROM fact WHERE order_status = 'completed' GROUP BY ALL)
+SELECT s.drop_month, s.fuel_type, CAST(SUM(worth) AS DECIMAL(18,2)) AS sold_value,
+       CAST(COALESCE(ANY_VALUE(r.revenue), 0) AS DECIMAL(18,2)) AS reported_revenue,
+       CAST(COALESCE(SUM(worth) FILTER (n = 0), 0) AS DECIMAL(18,2)) AS uncharged_value,
+       CAST(COALESCE(SUM(worth * (n - 1)) FILTER (n > 0), 0) AS DECIMAL(18,2)) AS repeat_value,
+       COUNT(*) FILTER (n > 1) AS repeat_transactions
+FROM sold s LEFT JOIN reported r ON r.drop_month = s.drop_month AND r.fuel_type = s.fuel_type
+GROUP BY s.drop_month, s.fuel_type
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {FACT_LINES_CTE},
+bought AS (
+  SELECT DISTINCT drop_month, customer_id, product_type FROM fact
+  WHERE order_status = 'completed' AND product_type IS NOT NULL),
+buyers AS (SELECT product_type, COUNT(*) AS n FROM bought GROUP BY ALL),
+pairs AS (
+  SELECT a.product_type AS product_a, b.product_type AS product_b, COUNT(*) AS buyers_both
+  FROM bought a JOIN bought b ON a.drop_month = b.drop_month AND a.customer_id = b.customer_id
+   AND a.product_type < b.product_type GROUP BY ALL)
+SELECT product_a, product_b, buyers_both, a.n AS buyers_a, b.n AS buyers_b,
+       buyers_both * (SELECT COUNT(*) FROM (SELECT DISTINCT drop_month, customer_id FROM bought))
+         / (a.n * b.n) AS lift
+FROM pairs JOIN buyers a ON a.product_type = product_a JOIN buyers b ON b.product_type = product_b
+"""

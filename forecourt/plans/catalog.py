@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import approx, audits, dashboard, insights, promote, quality, reports, star
+from forecourt.operators import approx, audits, dashboard, insights, profile, promote, quality, reports, star
 from forecourt.sources.tables import read_drop, read_raw_table
 
 # --- cleaning ----------------------------------------------------------------
@@ -237,6 +237,18 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.label_variants(read_drop(spark, data_dir))
 
 
+def fuel_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.fuel_revenue_reconciliation(read_raw_table(spark, data_dir, "fuel"), _fact(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.products_bought_together(_fact(spark, data_dir))
+
+
+def drop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.drop_profile(read_drop(spark, data_dir))
+
+
 def customer_lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.customer_lifetime_spend(_fact(spark, data_dir))
 

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from forecourt.operators import audits, dashboard, insights, promote, quality, reports, star
+from forecourt.operators import audits, dashboard, insights, profile, promote, quality, reports, star
 from forecourt.plans import catalog
 
 CASES = {
@@ -64,6 +64,9 @@ CASES = {
     "trailer_occupancy": (catalog.trailer_occupancy, insights.TRAILER_OCCUPANCY_SQL),
     "label_variants": (catalog.label_variants, insights.LABEL_VARIANTS_SQL),
     "customer_lifetime_spend": (catalog.customer_lifetime_spend, star.CUSTOMER_LIFETIME_SPEND_SQL),
+    "drop_profile": (catalog.drop_profile, profile.DROP_PROFILE_SQL),
+    "fuel_revenue_reconciliation": (catalog.fuel_revenue_reconciliation, insights.FUEL_REVENUE_RECONCILIATION_SQL),
+    "products_bought_together": (catalog.products_bought_together, insights.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "duplicate_order_lines": (catalog.duplicate_order_lines, audits.DUPLICATE_ORDER_LINES_SQL),
     "late_orders": (catalog.late_orders, audits.LATE_ORDERS_SQL),
     "fuel_price_outliers": (catalog.fuel_price_outliers, audits.FUEL_PRICE_OUTLIERS_SQL),

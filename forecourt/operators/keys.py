@@ -37,11 +37,12 @@ def key_prefix(scope: str) -> tuple[Column, int]:
 
 
 def with_surrogate_key(df: DataFrame, key_column: str, id_column: str,
-                       scope: str = "drop_month") -> DataFrame:
+                       scope: str = "drop_month", taken: DataFrame | None = None) -> DataFrame:
     """``df`` with a positive bigint ``key_column`` that no two rows share.
 
     ``id_column`` is unique in each value of ``scope``; rows without an id get
-    keys of their own too, which nothing refers to.
+    keys of their own too, which nothing refers to.  Rows that come late to a drop
+    get the places after those of ``taken``, whose rows keep their keys.
     """
     checkpoint_dir(df.sparkSession)
     placed = df.orderBy(scope, id_column).withColumn("_part", F.spark_partition_id()) \
@@ -51,6 +52,10 @@ def with_surrogate_key(df: DataFrame, key_column: str, id_column: str,
     starts = placed.groupBy("_part", scope).agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first")) \
         .select("_part", scope, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
     prefix, room = key_prefix(scope)
+    if taken is not None:  # one row per drop
+        last = taken.groupBy(scope).agg(F.max(key_column).alias("_last")).select(scope, (F.col("_last") - prefix).alias("_last"))
+        starts = starts.join(last, scope, "left").select(
+            "_part", scope, (F.col("_shift") + F.coalesce("_last", F.lit(0))).alias("_shift"))
     place = F.col("_place") + F.col("_shift")
     full = F.raise_error(F.concat(F.lit("too many rows for the keys of "), F.col(scope)))
     return placed.join(F.broadcast(starts), ["_part", scope]) \

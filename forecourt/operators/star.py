@@ -29,6 +29,7 @@ from forecourt.functions.columns import (
     minor_to_money,
     money,
 )
+from forecourt.operators.joins import lookup
 from forecourt.operators.keys import with_surrogate_key
 from forecourt.operators.promote import registry_as_int
 from forecourt.operators.quality import (
@@ -115,18 +116,19 @@ KEYS = {"customers": ("customer_key", "customer_id"), "fuel": ("fuel_key", "fuel
         "products": ("product_key", "product_id"), "trailers": ("trailer_key", "trailer_id")}
 
 
-def keyed_parent(parents: Drop, table: str) -> DataFrame:
+def keyed_parent(parents: Drop, table: str, taken: DataFrame | None = None) -> DataFrame:
     """One cleaned parent table with its surrogate keys.
 
     Exactly the rows of the dimension are numbered: trailers that are not
-    registered or not promoted have no key.
+    registered or not promoted have no key.  ``taken`` are the keyed rows that the
+    drop has already, if these come late.
     """
     rows, (key, natural_id) = parents.table(table), KEYS[table]
     if table != "trailers":
-        return with_surrogate_key(rows, key, natural_id, parents.scope)
+        return with_surrogate_key(rows, key, natural_id, parents.scope, taken)
     registry = F.col("registry_number")
     registered = registry.isNotNull() & registry_is_promotable(registry)
-    return with_surrogate_key(rows.filter(registered), key, natural_id, parents.scope).unionByName(
+    return with_surrogate_key(rows.filter(registered), key, natural_id, parents.scope, taken).unionByName(
         drop_where(rows, registered).withColumn(key, F.lit(None).cast("bigint")))
 
 
@@ -295,6 +297,27 @@ def fct_orders(drop: Drop) -> DataFrame:
     return star_schema(drop).fct_orders
 
 
+SALES_COLUMNS = ["drop_month", "order_id", "order_status", "order_date", "day_name", "is_weekend", "customer_id",
+                 "full_name", "fuel_id", "fuel_type", "price_per_liter", "fuel_amount", "product_id", "product_type",
+                 "category", "trailer_id", "registry_number", "fuel_cost", "product_cost", "trailer_cost", "total_cost"]
+
+
+def flat_sales(star: Star) -> DataFrame:
+    """One flat row per fact row, with the details of the dimension rows that its keys lead to.
+
+    A null key gives nulls.  Lines without a product or trailer are spread over
+    all tasks instead of meeting at the null key.
+    """
+    rows = star.fct_orders
+    for name, details in [("customer", ["customer_id", "full_name"]), ("fuel", ["fuel_id", "fuel_type", "price_per_liter"]),
+                          ("trailer", ["trailer_id", "registry_number"]), ("date", ["day_name", "is_weekend"]),
+                          ("product", ["product_id", "product_type", "category"])]:
+        # Only the product catalogue has a fixed size per month; the planner decides about the others.
+        rows = lookup(rows, getattr(star, f"dim_{name}"), "drop_month", f"{name}_key", f"{name}_key", details,
+                      "_found", name, ["drop_month", "order_id"], broadcast_parent=name == "product").drop("_found")
+    return rows.select(SALES_COLUMNS)
+
+
 __all__ = ["MONEY", "Star", "date_key_lookup", "dim_customer", "dim_date", "dim_fuel",
            "dim_product", "dim_trailer", "dimension", "fact_lines", "fct_orders",
            "keyed_parents", "order_costing", "order_enrich", "star_schema"]
@@ -400,3 +423,15 @@ SELECT drop_month, CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key, d AS full_
        dayname(d) AS day_name, monthname(d) AS month_name, isodow(d) > 5 AS is_weekend
 FROM days
 """
+
+SALES_EXTRACT_SQL = f"""
+WITH {FACT_LINES_CTE}
+SELECT f.drop_month, order_id, order_status, order_date, dayname(order_date) AS day_name,
+       isodow(order_date) > 5 AS is_weekend, customer_id, full_name, fuel_id, fuel_type,
+       CAST(CAST(fuel_price AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS price_per_liter, fuel_amount,
+       product_id, product_type, category, pt.trailer_id,
+       CAST(CAST(pt.registry_number AS INTEGER) AS VARCHAR) AS registry_number,
+       fuel_cost, product_cost, trailer_cost, total_cost
+FROM fact f LEFT JOIN pt ON pt.drop_month = f.drop_month AND pt.trailer_id = f.trailer_id
+ AND pt.registry_number IS NOT NULL
+"""

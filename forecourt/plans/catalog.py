@@ -444,6 +444,14 @@ def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.star_schema_load(spark, data_dir, _root(spark, "star_schema_load"))
 
 
+def sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.plans import jobs, sales
+
+    root = _root(spark, "sales_extract")
+    jobs.star_schema_load(spark, data_dir, root)
+    return sales.sales_extract(spark, root)
+
+
 def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     from forecourt.plans import jobs
 

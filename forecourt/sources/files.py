@@ -38,6 +38,12 @@ def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, dt.datetim
             for s in files.globStatus(where) or [] if s.getLen() == 0 and s.isFile()]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process has written."""
+    files, where = _file_system(spark, path)
+    files.delete(where, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file that appears whole or not at all, and never replaces another."""
     files, where = _file_system(spark, path)

@@ -5,13 +5,14 @@ A run writes its months under a folder of its own::
     <root>/runs/<run>/<layer>/<table>/of_month=YYYY_MM/
 
 and nothing there changes afterwards.  What readers see is the newest file in
-``<root>/versions/``: it names, for each month of each table, the run that holds
-it.  A run becomes visible by adding one such file, all its tables at once; a run
+``<root>/versions/``: it names, for each month of each table, the runs that hold
+it: one that wrote the month, and any that added rows since.  A run becomes visible by adding one such file, all its tables at once; a run
 that fails before leaves every reader on the last good version.  Files are
 written once and never copied.
 
 Runs that no version needs any more stay on disk until an operator removes them;
-``unused_runs`` lists them.
+``unused_runs`` lists them.  Only ``remove_copies`` deletes anything, and only what
+this process has written itself.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS, child_names, write_text
+from forecourt.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS, child_names, remove_folder, write_text
 
 
 class Store:
@@ -46,7 +47,8 @@ class Store:
 
     def paths(self, table: str, months: list[str] | None = None) -> list[str]:
         held = self.tables[table]["months"]
-        return [f"{self.root}/runs/{held[m]}/{table}/of_month={m}" for m in sorted(held) if months is None or m in months]
+        return [f"{self.root}/runs/{run}/{table}/of_month={m}" for m in sorted(held) if months is None or m in months
+                for run in held[m]]
 
     def read(self, table: str, months: list[str] | None = None) -> DataFrame:
         """The rows of a table, of all months or only of some; other months' files aren't listed."""
@@ -58,6 +60,15 @@ class Store:
             return self.spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_months(self, table: str, months: list[str] | None = None) -> DataFrame:
+        """``read``, with the month of each row for CSV tables too, which don't hold it."""
+        rows = self.read(table, months)
+        if "drop_month" in rows.columns:
+            return rows
+        if not self.paths(table, months):
+            return rows.withColumn("drop_month", F.lit(None).cast("string"))
+        return rows.select("*", F.regexp_extract("_metadata.file_path", "of_month=([^/]+)/", 1).alias("drop_month"))
+
     def relation(self, table: str) -> str:
         """SQL for the table's rows, to stand after FROM in a view."""
         paths = [p.removeprefix(f"{self.root}/runs/") for p in self.paths(table)]
@@ -73,10 +84,27 @@ class Store:
 
     def unused_runs(self) -> list[str]:
         """Folders of runs that the newest version doesn't read."""
-        used = {run for t in self.tables.values() for run in t["months"].values()}
+        used = {run for t in self.tables.values() for runs in t["months"].values() for run in runs}
         return [f"{self.root}/runs/{n}" for n in child_names(self.spark, f"{self.root}/runs")
                 if n not in used and self.extracts != f"{self.root}/runs/{n}/extracts"]
 
+    def old_copies(self, tables: list[str]) -> list[str]:
+        """Folders of these tables, and of extracts, that runs left and the newest version doesn't read."""
+        read = {p for t in tables for p in self.paths(t)}
+        runs = [f"{self.root}/runs/{n}" for n in child_names(self.spark, f"{self.root}/runs")]
+        months = [f"{run}/{t}/{n}" for run in runs for t in tables for n in child_names(self.spark, f"{run}/{t}")
+                  if n.startswith("of_month=")]
+        extracts = [f"{run}/extracts" for run in runs if "extracts" in child_names(self.spark, run)]
+        return [p for p in [*months, *extracts] if p not in read and p != self.extracts]
+
+    def remove_copies(self, tables: list[str]) -> list[str]:
+        """Delete the old copies that this process wrote; returns those of others, for an operator to remove."""
+        old = self.old_copies(tables)
+        own = [p for p in old if any(p.startswith(f"{folder}/") for folder in Run.made)]
+        for path in own:
+            remove_folder(self.spark, path)
+        return [p for p in old if p not in own]
+
 
 class Run(Store):
     """A new run over the newest version; ``publish`` makes it the next one.
@@ -86,14 +114,17 @@ class Run(Store):
     included; None replaces whole tables.
     """
 
+    made: set[str] = set()  # folders of all runs of this process
+
     def __init__(self, spark: SparkSession, root: str, months: list[str] | None = None):
         super().__init__(spark, root)
-        self.replaced, self.written = months, {}
+        self.replaced, self.written, self.added = months, {}, set()
         self.name = uuid.uuid4().hex[:12]
         self.folder = f"{self.root}/runs/{self.name}"
+        Run.made.add(self.folder)
 
-    def write(self, table: str, df: DataFrame, file_format: str = "parquet") -> None:
-        """Write the rows of all replaced months, by ``drop_month``.
+    def write(self, table: str, df: DataFrame, file_format: str = "parquet", add: bool = False) -> None:
+        """Write the rows of all replaced months, by ``drop_month``; with ``add``, rows beside those that are there.
 
         Rows are gathered by month first, large months in several tasks, so that
         a month has few files.  CSV files have no drop_month inside.
@@ -108,14 +139,20 @@ class Run(Store):
                 df.select(*columns).limit(0).coalesce(1).write.options(**CSV_OPTIONS).csv(f"{path}/of_month={label}")
                 found.append(label)
         self.written[table] = {"schema": df.select(*columns).schema.jsonValue(), "format": file_format,
-                               "months": dict.fromkeys(found, self.name)}
+                               "months": {m: [self.name] for m in found}}
+        if add:
+            self.added.add(table)
         self._show(table)
 
     def _show(self, table: str) -> None:
         old = self.tables.get(table, {"months": {}})["months"]
-        kept = {m: run for m, run in old.items() if self.replaced is not None and m not in self.replaced}
         new = self.written[table]
-        self.tables[table] = {**new, "months": {**kept, **new["months"]}}
+        if table in self.added:
+            months = {m: [*old.get(m, []), *new["months"].get(m, [])] for m in {**old, **new["months"]}}
+        else:
+            kept = {m: runs for m, runs in old.items() if self.replaced is not None and m not in self.replaced}
+            months = {**kept, **new["months"]}
+        self.tables[table] = {**new, "months": months}
 
     def extracts_folder(self) -> str:
         """Where this run puts its extracts."""

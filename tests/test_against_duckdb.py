@@ -64,6 +64,7 @@ CASES = {
     "trailer_occupancy": (catalog.trailer_occupancy, insights.TRAILER_OCCUPANCY_SQL),
     "label_variants": (catalog.label_variants, insights.LABEL_VARIANTS_SQL),
     "customer_lifetime_spend": (catalog.customer_lifetime_spend, star.CUSTOMER_LIFETIME_SPEND_SQL),
+    "sales_extract": (catalog.sales_extract, star.SALES_EXTRACT_SQL),
     "drop_profile": (catalog.drop_profile, profile.DROP_PROFILE_SQL),
     "fuel_revenue_reconciliation": (catalog.fuel_revenue_reconciliation, insights.FUEL_REVENUE_RECONCILIATION_SQL),
     "products_bought_together": (catalog.products_bought_together, insights.PRODUCTS_BOUGHT_TOGETHER_SQL),

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.vectors import best_rows, blocks, nearest, pair_blocks, usable
+from forecourt.llm.vectors import best_rows, nearest, pair_blocks, usable
 
 PIVOTS = 32
 STEP = 256
@@ -67,6 +67,4 @@ def top_k(vectors: DataFrame, every: int = 100, k: int = 10, factor: int = 1024,
                 ids, scores = ids[best], scores[best]
             yield query, ids, scores.astype("i8")
 
-    table = blocks(rows, to_pivots)
-    asked = blocks(rows.where(F.col("vec_id") % every == 0), to_pivots)
-    return nearest(pair_blocks(asked, table), search, k, "long")
+    return nearest(pair_blocks(vectors, rows, every, to_pivots), search, k, "long")

@@ -13,9 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from forecourt.llm.vectors import best_rows, blocks, nearest, pair_blocks, usable
+from forecourt.llm.vectors import best_rows, nearest, pair_blocks, usable
 
 QUERY_ROWS = 256
 
@@ -64,6 +63,4 @@ def neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
                 yield query, c_ids[near][best], scores[best]
 
     rows = usable(vectors, nonzero=True)
-    table = blocks(rows, _coded)
-    asked = blocks(rows.where(F.col("vec_id") % every == 0), _coded)
-    return nearest(pair_blocks(asked, table), search, k, "double")
+    return nearest(pair_blocks(vectors, rows, every, _coded), search, k, "double")

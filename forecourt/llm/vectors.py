@@ -1,8 +1,9 @@
 """Blocks of vectors, and the pairing of query blocks with candidate blocks.
 
-A block is one row with packed arrays.  Every candidate block meets every
-query block in one join on a cell number, so a task holds a few blocks at a
-time and nothing that grows is broadcast.
+A block is one row with packed arrays.  Query blocks form the rows of a grid
+and stripes of candidate blocks its columns.  Each cell of the grid is one key of
+a join, so a task reads a bounded part of both tables and nothing that grows is
+broadcast.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.common import settled
 
 BLOCK_ROWS = 2048
+STRIPE_ROWS = 8192  # candidates of one cell, about
+LEAST_BLOCKS = 4    # keeps the search of a small table parallel
 BLOCK_TYPE = "ids binary, vectors binary, extra binary"
 _BLOCK = pa.schema([("ids", pa.binary()), ("vectors", pa.binary()), ("extra", pa.binary())])
 
@@ -57,18 +60,30 @@ def blocks(rows: DataFrame, extra: Callable[[Vectors], bytes]) -> DataFrame:
     return rows.mapInArrow(pack, BLOCK_TYPE)
 
 
-def pair_blocks(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+def pair_blocks(vectors: DataFrame, rows: DataFrame, every: int, extra: Callable[[Vectors], bytes]) -> DataFrame:
     """Every candidate block beside every query block, once: columns ``q`` and ``c``.
 
-    Query blocks are spread over as many cells as there are blocks, and each
-    candidate block is sent to every cell.
+    ``rows`` are the usable rows of ``vectors``; queries are those whose vec_id
+    is divisible by ``every``.  They are gathered into full blocks first, so the
+    candidates are copied once per BLOCK_ROWS queries, however many files the
+    table has.
     """
-    queries = settled(queries)
-    cells = max(1, queries.count())
-    q = queries.select(F.pmod(F.xxhash64("ids"), F.lit(cells)).cast("int").alias("cell"), F.struct("*").alias("q"))
-    c = candidates.select(F.struct("*").alias("c")).select(
-        F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("cell"), "c")
-    return c.join(q, "cell").select("q", "c")
+    asked = F.col("vec_id") % every == 0
+    # Counts of ids alone; unusable vectors among them only make the blocks smaller.
+    total, wanted = vectors.select(F.count("vec_id"), F.count_if(asked)).first()
+    height, width = max(LEAST_BLOCKS, -(-wanted // BLOCK_ROWS)), max(1, -(-total // STRIPE_ROWS))
+
+    def place(parts: int) -> Column:
+        return F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")
+
+    def each(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    queries = settled(blocks(rows.where(asked).repartition(height), extra))
+    q = queries.select(place(height).alias("line"), F.struct("*").alias("q")).select("line", each(width).alias("stripe"), "q")
+    c = blocks(rows, extra).select(place(width).alias("stripe"), F.struct("*").alias("c")) \
+        .select(each(height).alias("line"), "stripe", "c")
+    return c.join(q, ["line", "stripe"]).select("q", "c")
 
 
 def nearest(pairs: DataFrame, search: Callable[..., Iterator[tuple[int, Vectors, Vectors]]], k: int,

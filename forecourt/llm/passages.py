@@ -11,7 +11,7 @@ equal anchors, so only places with the same anchor need comparing.
 2. What is left are the edges of repeats.  The bytes around these anchors go to
    bins, each with a suffix array and its Burrows-Wheeler transform.  Starting
    from the empty string, intervals of equal suffixes are extended backwards by
-   one byte at a time, breadth first, so common prefixes come by increasing
+   two bytes at a time, breadth first, so common prefixes come by increasing
    length.  Intervals of a single string are dropped on the way, and the
    expansion stops at 50 bytes.
 3. An anchor with more edges than a bin should hold, such as a line that very
@@ -38,7 +38,8 @@ GRAM = 20
 REACH = LEAST - GRAM
 FRAGMENT_ROWS = 500_000
 BATCH_ROWS = 400_000
-BIN_ROWS = 12_000
+BIN_ROWS = 12_000  # edges of one anchor that a bin takes
+USUAL_ROWS = 3_000  # rows of an ordinary bin, whose arrays fit a processor's cache
 DOCS_PER_RANGE = 8_000
 
 
@@ -262,50 +263,66 @@ def _pieces(bins: int):
     return run
 
 
-def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted suffixes of many short strings, one per row, zero-padded; bytes count from 1.
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers in rising order and their positions; equal ones keep their order.
 
-    Returns positions in the flat array and the byte before each suffix, 0 at
-    the start of a string.  The padding counts as the end, so equal suffixes
-    keep the order of their strings, however long these are.
+    Where number and position fit into 64 bits together, sorting plain values
+    is several times faster than sorting positions.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    both = np.sort(keys << bits | np.arange(len(keys)))
+    return both >> bits, both & (1 << bits) - 1
+
+
+def suffix_order(text: np.ndarray, depth: int = LEAST) -> np.ndarray:
+    """Suffixes of many short strings, one per row, zero-padded, sorted by their first ``depth`` bytes at least.
+
+    Bytes count from 1.  Returns positions in the flat array.  The padding
+    counts as the end, so equal suffixes keep the order of their strings,
+    however long these are.
     """
     rows, width = text.shape
-    # Nine bits for each of the first seven bytes, then ranks of twice the length each time.
-    joint, reach = np.zeros((rows, width + 7), dtype="i8"), 7
-    for i in range(7):
-        joint[:, :width - i] |= text[:, i:].astype("i8") << 9 * (6 - i)
-    joint = joint[:, :width]
-    while reach < width:
-        rank = np.unique(joint, return_inverse=True)[1].reshape(rows, width)
-        joint = rank * (int(rank.max()) + 2)
+    # Nine bits for each of the first four bytes, then ranks of twice the length each time.
+    joint, reach = np.zeros((rows, width), dtype="i8"), 4
+    for i in range(min(reach, width)):
+        joint[:, :width - i] |= text[:, i:].astype("i8") << 9 * (3 - i)
+    value, order = _sorted(joint.ravel())
+    while reach < min(depth, width):
+        rank = np.empty(rows * width, dtype="i8")
+        rank[order] = np.cumsum(np.diff(value, prepend=value[:1]) != 0)
+        rank = rank.reshape(rows, width)
+        joint = rank * (int(rank.max(initial=0)) + 2)
         joint[:, :-reach] += np.where(text[:, reach:] > 0, rank[:, reach:] + 1, 0)
+        value, order = _sorted(joint.ravel())
         reach *= 2
-    order = np.argsort(joint.ravel(), kind="stable")
-    before = np.zeros_like(text)
-    before[:, 1:] = text[:, :-1]
-    return order, before.ravel()[order]
+    return order
 
 
 def repeated_starts(text: np.ndarray, doc_id: np.ndarray, least: int = LEAST) -> np.ndarray:
     """Flat positions at which a string of ``least`` bytes starts that also starts in a row with a smaller doc_id.
 
-    Breadth-first backward extension: all intervals of one length are extended
-    together.  An interval is the run of suffixes that begin with one string.
+    ``least`` is even.  Breadth-first backward extension: all intervals of one
+    length are extended together.  An interval is the run of suffixes that begin
+    with one string.
     """
-    suffix, before = suffix_order(text)
-    # Where the suffix one byte longer stands in the order.
-    longer = np.empty(len(suffix), dtype="i8")
-    longer[np.argsort(before, kind="stable")] = np.arange(len(suffix))
-    # Only a suffix with ``least`` bytes before it can grow to that length.
-    row = np.flatnonzero(suffix % text.shape[1] >= least)
+    suffix = suffix_order(text, least)
+    place = np.empty(len(suffix), dtype="i8")
+    place[suffix] = np.arange(len(suffix))
+    # The Burrows-Wheeler transform for two bytes at once: those before each suffix, and
+    # where the suffix that begins with them stands in the order.
+    before = np.zeros(text.shape, dtype="i8")
+    before[:, 2:] = text[:, :-2].astype("i8") << 9 | text[:, 1:-1]
+    before, longer = before.ravel()[suffix], place[suffix - 2]
+    # Only a suffix with ``least`` bytes before it, none of them padding, can grow to that length.
+    row = np.flatnonzero((suffix % text.shape[1] >= least) & (before & 511 > 0))
     interval = np.zeros(len(row), dtype="i8")
-    for _ in range(least):
-        can = before[row] > 0
-        row, interval = row[can], interval[can]
-        extended = np.full(len(suffix), -1)
-        extended[longer[row]] = interval * 257 + before[row]
-        row = np.flatnonzero(extended >= 0)
-        interval = extended[row]
+    for _ in range(least // 2):
+        extended = interval << 18 | before[row]
+        row, order = _sorted(longer[row])
+        interval = extended[order]
         new = np.diff(interval, prepend=-1) != 0
         several = ~(new & np.append(new[1:], True))
         row, interval = row[several], np.cumsum(new)[several]
@@ -366,7 +383,7 @@ def cut_repeats(docs: DataFrame, characters: bool = False, crowd: int = BIN_ROWS
 
     open_ = placed.drop("covered").where(F.octet_length("edges") + F.octet_length("crowded") > 0)
     edges, crowded = placed.agg(*(F.sum(F.octet_length(c) / 4) for c in ("edges", "crowded"))).first()
-    bins = max(1, round(((edges or 0) + (crowded or 0) * (REACH + 1)) / BIN_ROWS))
+    bins = max(1, round(((edges or 0) + (crowded or 0) * (REACH + 1)) / USUAL_ROWS))
     starts = (whole.join(open_, ["doc_id", "content"], "left")
               .mapInArrow(_pieces(bins), "bin int, doc_id long, content long, start long, bytes binary")
               .groupBy("bin").applyInPandas(_expand, "doc_id long, content long, starts binary"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -50,3 +51,26 @@ def test_mixed_documents_fill_windows(spark, texts):
     assert {r.text for r in mixed.collect()} <= set(texts)
     pieces = corpus_pipeline.pack(spark, docs, "").collect()
     assert {r.doc_id for r in pieces} == set(range(len(texts)))
+
+
+@pytest.mark.parametrize("least", [50, 4])
+def test_repeated_starts_equal_brute_force(least):
+    random, width = np.random.default_rng(3), 81
+    text, common = np.zeros((300, width), dtype="i2"), random.integers(1, 4, 200)
+    for row, size, at in zip(text, random.integers(0, width, len(text)), random.integers(0, 100, len(text))):
+        row[:size] = common[at:at + size]
+    doc_id = random.integers(0, 100, len(text))
+    starts = [(i * width + j, text[i, j:j + least].tobytes(), doc_id[i])
+              for i in range(len(text)) for j in range(np.count_nonzero(text[i]) - least + 1)]
+    first: dict[bytes, int] = {}
+    for _, string, doc in starts:
+        first[string] = min(doc, first.get(string, doc))
+    assert passages.repeated_starts(text, doc_id, least).tolist() == [p for p, string, doc in starts if doc > first[string]]
+
+
+def test_suffixes_are_sorted_no_further_than_asked():
+    text = np.tile(np.arange(1, 82, dtype="i2"), (2, 1))
+    text[:, 40:] = 7
+    text[0, 80] = 9  # beyond the depth, so both rows keep their order
+    order = passages.suffix_order(text, 8).tolist()
+    assert order.index(0) < order.index(81)

@@ -37,3 +37,10 @@ def test_export_holds_every_row_of_every_view(spark, small_dir, stored):
     summary = spark.read.json(f"{Store(spark, root).extracts}/_manifest").first()
     assert (summary.total_views, summary.failed, summary.status) == (len(REPORT_VIEWS), 0, "completed")
     assert summary.total_rows == sum(r.row_count for r in exported.values())
+
+
+@pytest.mark.parametrize("name, work", [("rolling_orders_sum", "Aggregate"), ("top_customers", "Aggregate"), ("top_spenders", "Window")])
+def test_order_lines_are_reduced_before_names_are_joined(spark, stored, name, work):
+    query = publish.view_queries(Store(spark, stored[0]).relations("star"))[name]
+    plan = spark.sql(query)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.rindex(work), plan

@@ -79,6 +79,20 @@ def lookup(left: DataFrame, parent: DataFrame, scope: str, left_key: str,
     return out.withColumn(matched, F.coalesce(F.col(matched), F.lit(False)))
 
 
+def lookup_named(left: DataFrame, parent: DataFrame, scope: str, key: str, columns: list[str],
+                 matched: str, what: str, salt: list[str]) -> DataFrame:
+    """``lookup`` for a parent that few lines name: only these are shuffled.
+
+    The others pass by with nulls.  ``left`` is read twice, so this comes first,
+    right behind the scan.
+    """
+    found = lookup(left.filter(F.col(key).isNotNull()), parent, scope, key, key, columns, matched, what, salt)
+    types = parent.schema
+    rest = left.filter(F.col(key).isNull()).select(
+        "*", F.lit(False).alias(matched), *[F.lit(None).cast(types[c].dataType).alias(c) for c in columns])
+    return found.unionByName(rest)
+
+
 def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     """``df`` written once, and marked for broadcast if it has at most ``rows`` rows."""
     checkpoint_dir(df.sparkSession)

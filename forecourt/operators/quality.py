@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import drop_where
-from forecourt.operators.joins import attach_scope_flag, lookup, scopes_present
+from forecourt.operators.joins import attach_scope_flag, lookup, lookup_named, scopes_present
 from forecourt.sources.tables import Drop
 
 RENTAL_STATUSES = ["rented", "reserved"]
@@ -100,16 +100,15 @@ def order_refs(orders: DataFrame, parents: Drop, with_scope_flags: bool = False,
     prod_cols = list(product_columns) + (["product_key"] if keyed else [])
     trl_cols = list(trailer_columns) + (["trailer_key"] if keyed else [])
 
-    out = lookup(orders, parents.customers, scope, "customer_id", "customer_id", cust_cols,
-                 "c_in", "customer", salt)
-    out = lookup(out, parents.fuel, scope, "fuel_id", "fuel_id", fuel_cols, "f_in", "fuel", salt)
     trailers = parents.trailers.withColumn(
         "_t_promotable", registry_is_promotable(F.col("registry_number")))
-    out = lookup(out, trailers, scope, "trailer_id", "trailer_id", trl_cols + ["_t_promotable"],
-                 "t_in", "trailer", salt)
+    out = lookup_named(orders, trailers, scope, "trailer_id", trl_cols + ["_t_promotable"], "t_in", "trailer", salt)
     out = out.withColumn("t_promoted", F.col("t_in") & F.coalesce(F.col("_t_promotable"),
                                                                   F.lit(False))) \
         .drop("_t_promotable")
+    out = lookup(out, parents.customers, scope, "customer_id", "customer_id", cust_cols,
+                 "c_in", "customer", salt)
+    out = lookup(out, parents.fuel, scope, "fuel_id", "fuel_id", fuel_cols, "f_in", "fuel", salt)
     # The product catalogue has a fixed size per month, so it is broadcast; folders can be any number.
     out = lookup(out, parents.products, scope, "product_id", "product_id", prod_cols, "p_in",
                  "product", salt, broadcast_parent=scope == "drop_month")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from forecourt.operators.joins import lookup, lookup_named
 from forecourt.plans import catalog
 
 
@@ -53,3 +54,15 @@ def test_lines_without_a_trailer_are_spread(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert re.search(r"hashpartitioning\(drop_month#\d+, trailer_id#\d+L, _spread#\d+L", plan)
+
+
+def test_lines_without_a_parent_pass_a_lookup_unshuffled(spark):
+    lines = spark.createDataFrame([("2025_06", i, i if i % 4 == 0 else None) for i in range(40)],
+                                  "drop_month string, order_id long, trailer_id long")
+    trailers = spark.createDataFrame([("2025_06", i, str(i)) for i in range(20)],
+                                     "drop_month string, trailer_id long, registry_number string")
+    salt = ["drop_month", "order_id"]
+    found = lookup_named(lines, trailers, "drop_month", "trailer_id", ["registry_number"], "t_in", "trailer", salt)
+    plain = lookup(lines, trailers, "drop_month", "trailer_id", "trailer_id", ["registry_number"], "t_in", "trailer", salt)
+    assert sorted(map(str, found.select(plain.columns).collect())) == sorted(map(str, plain.collect()))
+    assert "isnull(trailer_id" in found._jdf.queryExecution().optimizedPlan().toString()

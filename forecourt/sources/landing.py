@@ -45,6 +45,8 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("raw", T.StringType(), True),
 ])
 
+RECORDS_AT_ONCE = 5_000  # parsed records that a task holds, however many files it reads
+
 ID_TEXT = r"\A *[+-]?[0-9]+ *\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -104,15 +106,18 @@ def _records(content: str) -> Iterator[tuple[list[str], str]]:
 
 def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
+    rows: list[tuple] = []
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
             records = _records(content or "")
             header, _ = next(records, (None, None))
-            rows += [(path, number, header, fields, raw)
-                     for number, (fields, raw) in enumerate(records, 1)]
-        if rows:
-            yield pd.DataFrame(rows, columns=RECORD_SCHEMA.names)
+            for number, (fields, raw) in enumerate(records, 1):
+                rows.append((path, number, header, fields, raw))
+                if len(rows) == RECORDS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=RECORD_SCHEMA.names)
+                    rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=RECORD_SCHEMA.names)
 
 
 def split_records(files: DataFrame) -> DataFrame:

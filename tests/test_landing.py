@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 from forecourt.sources import landing
 
 BATCH = "landing/2025_06/batch_000001"
@@ -102,3 +104,11 @@ def test_folder_of_files_reads_like_the_stored_table(spark, tmp_path):
     assert landing.csv_ingest(df, "customers").first().first_name == "Zoë"
     assert {r.path[-10:]: (r.status, r.rejected_record_numbers) for r in landing.ingest_report(df).collect()} == {
         "orders.csv": ("loaded", [2]), "tomers.csv": ("loaded", []), "1/fuel.csv": ("empty", [])}
+
+
+def test_a_task_holds_few_parsed_records_however_many_files_it_reads():
+    text = "order_id\n" + "\n".join(map(str, range(landing.RECORDS_AT_ONCE)))
+    files = pd.DataFrame({"path": ["a/orders.csv", "b/orders.csv", "c/orders.csv"], "content": [text, "order_id\n7", text]})
+    parts = list(landing._split(iter([files])))
+    assert max(map(len, parts)) <= landing.RECORDS_AT_ONCE
+    assert pd.concat(parts).groupby("path")["record_number"].max().tolist() == [landing.RECORDS_AT_ONCE, 1, landing.RECORDS_AT_ONCE]

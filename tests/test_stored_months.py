@@ -84,3 +84,16 @@ def test_names_leave_every_table_extract_and_old_copy(spark, scratch):
     assert spark.table(f"{publish.NAMESPACE}.rolling_orders_sum").filter("full_name like 'Ann%'").count() == 0
     assert _text(store.read("star/fct_orders")) == _text(before.read("star/fct_orders"))
     assert erase_customers(spark, root, names) == [] and Store(spark, root).number == store.number
+
+
+def test_looked_up_lines_are_stored_without_names(spark, scratch, monkeypatch):
+    stored, real = [], jobs.quality.order_refs
+
+    def seen(*args, **options):
+        stored.append(real(*args, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(jobs.quality, "order_refs", seen)
+    tables = jobs.layer_tables(edge_drop(spark))
+    assert not {"first_name", "last_name", "fuel_type", "product_type"} & set(stored[0].columns)
+    assert tables["star/fct_orders"].count() > 0

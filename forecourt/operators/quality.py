@@ -82,7 +82,7 @@ def order_refs(orders: DataFrame, parents: Drop, with_scope_flags: bool = False,
                fuel_columns: tuple[str, ...] = ("fuel_type", "amount", "fuel_price"),
                trailer_columns: tuple[str, ...] = (),
                product_columns: tuple[str, ...] = ("product_type", "price"),
-               keyed: bool = False) -> DataFrame:
+               keyed: bool = False, read_once: bool = False) -> DataFrame:
     """Order lines with membership flags and attributes of their parents.
 
     ``parents`` must hold the *cleaned* parent tables.  Added columns:
@@ -92,6 +92,8 @@ def order_refs(orders: DataFrame, parents: Drop, with_scope_flags: bool = False,
     ``with_scope_flags`` also ``c_any``/``f_any``: whether the scope has
     any cleaned customer / fuel row, which three-valued ``NOT IN`` needs.
     With ``keyed`` the parents carry surrogate keys that are passed on.
+    With ``read_once`` lines without a trailer are shuffled too, and ``orders``
+    is read once instead of twice.
     """
     scope = parents.scope
     salt = [scope, "order_id"]
@@ -102,7 +104,9 @@ def order_refs(orders: DataFrame, parents: Drop, with_scope_flags: bool = False,
 
     trailers = parents.trailers.withColumn(
         "_t_promotable", registry_is_promotable(F.col("registry_number")))
-    out = lookup_named(orders, trailers, scope, "trailer_id", trl_cols + ["_t_promotable"], "t_in", "trailer", salt)
+    asked = trl_cols + ["_t_promotable"]
+    out = lookup(orders, trailers, scope, "trailer_id", "trailer_id", asked, "t_in", "trailer", salt) if read_once \
+        else lookup_named(orders, trailers, scope, "trailer_id", asked, "t_in", "trailer", salt)
     out = out.withColumn("t_promoted", F.col("t_in") & F.coalesce(F.col("_t_promotable"),
                                                                   F.lit(False))) \
         .drop("_t_promotable")

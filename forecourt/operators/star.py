@@ -183,7 +183,7 @@ def promoted_lines(drop: Drop, parents: Drop | None = None, keyed: bool = False)
     refs = order_refs(drop.orders, parents,
                       customer_columns=("first_name", "last_name"),
                       fuel_columns=("fuel_type", "amount", "fuel_price"),
-                      product_columns=("product_type", "price"), keyed=keyed)
+                      product_columns=("product_type", "price"), keyed=keyed, read_once=True)
     return refs.filter(~fails_promotion())
 
 

@@ -16,8 +16,8 @@ equal anchors, so only places with the same anchor need comparing.
    expansion stops at 50 bytes.
 3. An anchor with more edges than a bin should hold, such as a line that very
    many documents continue differently, would crowd one bin.  Its strings of 50
-   bytes go to the same bins one by one, each to the bin of its own hash, and of
-   equal strings in a batch only those of the first document.
+   bytes are told apart by their hashes instead.  These are dealt out by hash, packed,
+   and of equal strings in a batch only those of the first document are sent.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ BATCH_ROWS = 400_000
 BIN_ROWS = 12_000  # edges of one anchor that a bin takes
 USUAL_ROWS = 3_000  # rows of an ordinary bin, whose arrays fit a processor's cache
 DOCS_PER_RANGE = 8_000
+STRING = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("content", "<i8"), ("start", "<u4")])
 
 
 def _sliding(pick: np.ufunc, x: np.ndarray) -> np.ndarray:
@@ -199,29 +200,43 @@ def _gather(group: pd.DataFrame) -> pd.DataFrame:
         for i, name in enumerate(("covered", "edges", "crowded"))})
 
 
-def _strings(found: list[tuple], bins: int) -> Iterator[tuple]:
+def _by_document(found: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """doc_id, content and packed starts of the documents that ``found`` holds strings of."""
+    found = found[np.lexsort((found["start"], found["content"], found["doc_id"]))]
+    new = (np.diff(found["doc_id"]) != 0) | (np.diff(found["content"]) != 0)
+    cuts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(found)]]) if len(found) else []
+    for a, b in zip(cuts, cuts[1:]):
+        yield int(found["doc_id"][a]), int(found["content"][a]), found["start"][a:b].tobytes()
+
+
+def _first_and_later(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Strings of the first document that has them, and those that repeat one of a smaller doc_id."""
+    found = found[np.lexsort((found["doc_id"], found["hash"]))]
+    new = np.diff(found["hash"], prepend=~found["hash"][:1]) != 0
+    later = found["doc_id"] > found["doc_id"][new][np.cumsum(new) - 1]
+    return found[~later], found[later]
+
+
+def _strings(found: np.ndarray, bins: int, groups: int) -> Iterator[tuple]:
     """Rows for the strings around crowded anchors.
 
-    Each string of the first document that has it in ``found`` goes to the bin
-    of its hash.  The others are known to repeat; their starts pass through the
-    bins as one packed row per document, marked by a start of -1.
+    Those of the first document that has them in ``found`` go to the group of
+    their hash, one packed row for each; groups count down from -1.  The others are
+    known to repeat; their starts pass through the bins as one packed row per
+    document, marked by a start of -1.
     """
-    own = np.repeat(np.arange(len(found)), [len(x[2]) for x in found])
-    doc_id = np.array([x[0] for x in found])[own]
-    start, string, data = (np.concatenate(x) for x in list(zip(*found))[2:])
-    order = np.lexsort((doc_id, string))
-    new = np.diff(string[order], prepend=~string[order[:1]]) != 0
-    first = doc_id[order[new]][np.cumsum(new) - 1] == doc_id[order]
-    for i in order[first].tolist():
-        yield int(string[i] % np.uint64(bins)), found[own[i]][0], found[own[i]][1], int(start[i]), data[i].tobytes()
-    known = np.sort(order[~first])
-    cuts = np.flatnonzero(np.diff(own[known], prepend=-1, append=-1))
+    first, later = _first_and_later(found)
+    group = (first["hash"] % np.uint64(groups)).astype("i8")
+    order = np.lexsort((first["start"], first["doc_id"], group))
+    first, group = first[order], group[order]
+    cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
     for a, b in zip(cuts, cuts[1:]):
-        doc, content = found[own[known[a]]][:2]
-        yield doc % bins, doc, content, -1, start[known[a:b]].astype("<u4").tobytes()
+        yield -1 - int(group[a]), 0, 0, 0, first[a:b].tobytes()
+    for doc_id, content, starts in _by_document(later):
+        yield doc_id % bins, doc_id, content, -1, starts
 
 
-def _pieces(bins: int):
+def _pieces(bins: int, groups: int):
     """The bytes around each edge anchor with the bin of that anchor, and the strings around crowded ones."""
     names = ["bin", "doc_id", "content", "start", "bytes"]
     types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
@@ -250,15 +265,17 @@ def _pieces(bins: int):
                         at = np.frombuffer(crowded, dtype="<u4").astype("i8")
                         start = np.unique(at[:, None] - np.arange(REACH + 1))
                         start = start[(start >= 0) & (start <= len(data) - LEAST)]
-                        found.append((doc_id, content, start, spans_hash(data, start, start + LEAST),
-                                      data[start[:, None] + np.arange(LEAST)]))
+                        own = np.empty(len(start), dtype=STRING)
+                        own["hash"], own["start"] = spans_hash(data, start, start + LEAST), start
+                        own["doc_id"], own["content"] = doc_id, content
+                        found.append(own)
                         size += len(start)
                 yield from packed(rows)
                 if size > BATCH_ROWS:
-                    yield from packed(list(_strings(found, bins)))
+                    yield from packed(list(_strings(np.concatenate(found), bins, groups)))
                     found, size = [], 0
         if size:
-            yield from packed(list(_strings(found, bins)))
+            yield from packed(list(_strings(np.concatenate(found), bins, groups)))
 
     return run
 
@@ -336,7 +353,10 @@ def repeated_starts(text: np.ndarray, doc_id: np.ndarray, least: int = LEAST) ->
 
 
 def _expand(group: pd.DataFrame) -> pd.DataFrame:
-    """Places in the documents of one bin at which a repeated string starts."""
+    """Places in the documents of one bin, or of one group of packed strings, at which a repeated string starts."""
+    if len(group) and group["bin"].iloc[0] < 0:
+        _, later = _first_and_later(np.frombuffer(b"".join(group["bytes"]), dtype=STRING))
+        return pd.DataFrame(_by_document(later), columns=["doc_id", "content", "starts"])
     known = group[group["start"] < 0]
     out = pd.DataFrame({"doc_id": known["doc_id"], "content": known["content"], "starts": known["bytes"]})
     group = group[group["start"] >= 0]
@@ -363,7 +383,7 @@ def cut_repeats(docs: DataFrame, characters: bool = False, crowd: int = BIN_ROWS
     repeats of each other; rows without doc_id stay whole.  Equal columns of
     ``docs`` are replaced.  With ``characters``, a character that a cut goes
     through goes as a whole, so that ``kept`` is valid UTF-8.  Anchors with more
-    than ``crowd`` edges are compared string by string, with the same result.
+    than ``crowd`` edges are compared string by string, by hashes of 64 bits.
     """
     names = ("n_bytes", "n_removed", "n_spans", "kept")
     others = [c for c in docs.columns if c not in (*names, "text")]
@@ -383,9 +403,10 @@ def cut_repeats(docs: DataFrame, characters: bool = False, crowd: int = BIN_ROWS
 
     open_ = placed.drop("covered").where(F.octet_length("edges") + F.octet_length("crowded") > 0)
     edges, crowded = placed.agg(*(F.sum(F.octet_length(c) / 4) for c in ("edges", "crowded"))).first()
-    bins = max(1, round(((edges or 0) + (crowded or 0) * (REACH + 1)) / USUAL_ROWS))
+    bins = max(1, round((edges or 0) / USUAL_ROWS))
+    groups = max(1, round((crowded or 0) * (REACH + 1) / FRAGMENT_ROWS))
     starts = (whole.join(open_, ["doc_id", "content"], "left")
-              .mapInArrow(_pieces(bins), "bin int, doc_id long, content long, start long, bytes binary")
+              .mapInArrow(_pieces(bins, groups), "bin int, doc_id long, content long, start long, bytes binary")
               .groupBy("bin").applyInPandas(_expand, "doc_id long, content long, starts binary"))
     starts = starts.groupBy("doc_id", "content").agg(F.collect_list("starts").alias("starts"))
     repeats = placed.select("doc_id", "content", "covered").join(starts, ["doc_id", "content"], "left")

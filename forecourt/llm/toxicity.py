@@ -237,14 +237,18 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
         return docs.withColumn("toxicity", F.lit(0.0))
     direction = model.basis @ model.weights
     kept = [c for c in docs.columns if c != "toxicity"]
-    whole = docs.select(F.struct(*kept).alias("doc"), F.col("text").cast("string"))
+    # The text goes to Python and back once, beside the other columns.
+    others = F.struct(F.lit(0).alias("_"), *[c for c in kept if c != "text"])
+    whole = docs.select(others.alias("doc"), F.col("text").cast("string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, CHUNK_BYTES):
                 side = _kernel(model.landmarks).describe(part["text"].to_pylist()) @ direction + model.bias
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc"], pa.array(1 / (1 + np.exp(-np.clip(model.slope * side, -50, 50))))], names=["doc", "toxicity"])
+                    [part["doc"], part["text"], pa.array(1 / (1 + np.exp(-np.clip(model.slope * side, -50, 50))))],
+                    names=["doc", "text", "toxicity"])
 
     doc_type = whole.schema["doc"].dataType.simpleString()
-    return whole.mapInArrow(run, f"doc {doc_type}, toxicity double").select("doc.*", "toxicity")
+    scored = whole.mapInArrow(run, f"doc {doc_type}, text string, toxicity double")
+    return scored.select(*("text" if c == "text" else F.col("doc")[c].alias(c) for c in kept), "toxicity")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -74,3 +76,18 @@ def test_suffixes_are_sorted_no_further_than_asked():
     text[0, 80] = 9  # beyond the depth, so both rows keep their order
     order = passages.suffix_order(text, 8).tolist()
     assert order.index(0) < order.index(81)
+
+
+def test_strings_around_a_crowded_anchor_travel_packed():
+    # Made-up texts that share a line and go on differently.
+    texts = [f"{i:04d} a line that very many documents continue differently {prose(i, 9)}" for i in range(200)]
+    places = np.array([30], dtype="<u4").tobytes()
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(200)), "content": list(range(200)), "text": texts,
+                                        "edges": [b""] * 200, "crowded": [places] * 200})
+    sent = pa.Table.from_batches(passages._pieces(3, 2)(iter([batch]))).to_pandas()
+    assert len(sent) <= 2 + 200, "a row for each string"
+    found = pd.concat([passages._expand(group) for _, group in sent.groupby("bin")])
+    shared = len(" a line that very many documents continue differently w") - passages.LEAST + 1
+    repeated = {r.doc_id: np.frombuffer(r.starts, dtype="<u4").tolist() for r in found.itertuples()}
+    assert 0 not in repeated and len(repeated) == 199
+    assert all(set(range(4, 4 + shared)) <= set(starts) for starts in repeated.values())

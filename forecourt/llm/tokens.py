@@ -43,7 +43,7 @@ class PieceEncoder:
     starts afresh, which costs time but changes no result.
     """
 
-    def __init__(self, definition: str, max_pieces: int = 1_000_000):
+    def __init__(self, definition: str, max_pieces: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._max_pieces = max_pieces

@@ -34,7 +34,7 @@ POWER = 4
 MOST = 3.0
 _SPELLED = re.compile(r"(?<![^\W_])[^\W_](?:[\W_]{1,2}[^\W_](?![^\W_])){2,}")
 _WORD = re.compile(r"[^\W_]+")
-_INNER = re.compile(r"(?<=[^\W\d_])[-.*_'](?=[^\W\d_])")
+_INNER = re.compile(r"[-.*_'](?<=[^\W\d_].)(?=[^\W\d_])")  # the mark comes first, as few characters are one
 
 
 class Model(NamedTuple):
@@ -149,7 +149,7 @@ class WordKernel:
         return np.minimum(out, MOST)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)  # a Python worker outlives the query, and so does what this holds
 def _kernel(landmarks: tuple[str, ...]) -> WordKernel:
     return WordKernel(landmarks)
 

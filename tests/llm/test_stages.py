@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from forecourt.llm import passages
+from forecourt.llm import passages, toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, component_id string, size string"
 
@@ -91,3 +91,9 @@ def test_strings_around_a_crowded_anchor_travel_packed():
     repeated = {r.doc_id: np.frombuffer(r.starts, dtype="<u4").tolist() for r in found.itertuples()}
     assert 0 not in repeated and len(repeated) == 199
     assert all(set(range(4, 4 + shared)) <= set(starts) for starts in repeated.values())
+
+
+def test_a_worker_keeps_the_words_of_one_model_only():
+    for landmarks in (("first",), ("second",)):
+        toxicity._kernel(landmarks)
+    assert toxicity._kernel.cache_info().currsize == 1

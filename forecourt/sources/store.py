@@ -24,7 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS, child_names, remove_folder, write_text
+from forecourt.session import make_room
+from forecourt.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS, child_names, remove_folder, stored_bytes, write_text
+
+CSV_TIMES_PARQUET = 5  # about how much larger a table is as CSV
 
 
 class Store:
@@ -50,12 +53,17 @@ class Store:
         return [f"{self.root}/runs/{run}/{table}/of_month={m}" for m in sorted(held) if months is None or m in months
                 for run in held[m]]
 
+    def _make_room(self, table: str, paths: list[str]) -> None:
+        size = sum(stored_bytes(self.spark, p) for p in paths)
+        make_room(self.spark, size // CSV_TIMES_PARQUET if self.tables[table]["format"] == "csv" else size)
+
     def read(self, table: str, months: list[str] | None = None) -> DataFrame:
         """The rows of a table, of all months or only of some; other months' files aren't listed."""
         schema = T.StructType.fromJson(self.tables[table]["schema"])
         paths = self.paths(table, months)
         if not paths:
             return self.spark.createDataFrame([], schema)
+        self._make_room(table, paths)
         if self.tables[table]["format"] == "csv":
             return self.spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -73,6 +81,7 @@ class Store:
         """SQL for the table's rows, to stand after FROM in a view."""
         paths = [p.removeprefix(f"{self.root}/runs/") for p in self.paths(table)]
         if paths:
+            self._make_room(table, self.paths(table))
             inner = paths[0] if len(paths) == 1 else f"{{{','.join(paths)}}}"
             return f"parquet.`{self.root}/runs/{inner}`"
         fields = T.StructType.fromJson(self.tables[table]["schema"])

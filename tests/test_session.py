@@ -6,6 +6,7 @@ import pytest
 
 from forecourt import session
 from forecourt.sources.files import stored_bytes
+from forecourt.sources.store import Run
 from forecourt.sources.tables import read_drop
 from tests.edge import edge_drop
 
@@ -28,6 +29,16 @@ def test_raw_tables_get_partitions_by_their_size(spark, scratch, small_partition
     assert int(spark.conf.get(INITIAL)) == -(-largest // 100) > 4
 
 
+def test_stored_tables_get_partitions_by_their_size(spark, scratch, small_partitions):
+    run = Run(spark, scratch)
+    run.write("a", spark.createDataFrame([(i, "2025_06") for i in range(99)], "id long, drop_month string"))
+    store = run.publish()
+    for read in (store.read, store.relation):
+        spark.conf.unset(INITIAL)
+        read("a")
+        assert int(spark.conf.get(INITIAL)) == -(-stored_bytes(spark, store.paths("a")[0]) // 100) > 4
+
+
 def test_the_number_is_never_lowered(spark, small_partitions):
     spark.conf.set(INITIAL, "50")
     session.make_room(spark, 4_900)

@@ -120,8 +120,8 @@ def archive_production(run: Run, months: list[str] | None = None) -> None:
     A month whose table is empty gets a header-only file.
     """
     for table in TABLES:
-        production = run.read(f"production/{table}", months)
-        run.write(f"archive/{table}", production.withColumn("load_date", as_of_date(F.col("drop_month"))), "csv")
+        run.write_csv_copy(f"archive/{table}", f"production/{table}",
+                           lambda rows: rows.withColumn("load_date", as_of_date(F.col("drop_month"))), months)
 
 
 def export_run(run: Run) -> tuple[list, DataFrame]:

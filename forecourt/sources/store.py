@@ -19,15 +19,19 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from forecourt.session import make_room
 from forecourt.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS, child_names, remove_folder, stored_bytes, write_text
 
 CSV_TIMES_PARQUET = 5  # about how much larger a table is as CSV
+MONTHS_AT_ONCE = 8
 
 
 class Store:
@@ -153,6 +157,29 @@ class Run(Store):
             self.added.add(table)
         self._show(table)
 
+    def write_csv_copy(self, table: str, source: str, change: Callable[[DataFrame], DataFrame],
+                       months: list[str] | None = None) -> None:
+        """Write the changed rows of a stored table as CSV, without gathering them by month again.
+
+        Each month is read from its own folder and written to its own, several side
+        by side.  ``months`` limits what is read; replaced months without rows get a
+        file with the header alone.
+        """
+        held = [m for m in self.months(source) if months is None or m in months]
+        labels = sorted({*held, *(self.replaced or [])})
+
+        def rows(month: str) -> DataFrame:
+            return change(self.read(source, [month] if month in held else [])).drop("drop_month")
+
+        def write(month: str) -> None:
+            rows(month).write.options(**CSV_OPTIONS).csv(f"{self.folder}/{table}/of_month={month}")
+
+        with ThreadPool(MONTHS_AT_ONCE) as pool:
+            pool.map(inheritable_thread_target(self.spark)(write), labels)
+        self.written[table] = {"schema": rows("").schema.jsonValue(), "format": "csv",
+                               "months": {m: [self.name] for m in labels}}
+        self._show(table)
+
     def _show(self, table: str) -> None:
         old = self.tables.get(table, {"months": {}})["months"]
         new = self.written[table]

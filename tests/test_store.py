@@ -56,6 +56,24 @@ def test_archive_keeps_every_text(spark, scratch):
     assert store.months("archive/x") == ["2025_06", "2025_07"] and store.read("archive/x", ["2025_07"]).count() == 0
 
 
+def test_archive_copies_months_without_a_shuffle(spark, scratch):
+    rows = spark.createDataFrame([(i, f"2025_0{1 + i % 3}") for i in range(30)], "id long, drop_month string")
+    run = Run(spark, scratch, ["2025_01", "2025_02", "2025_03", "2025_04"])
+    run.write("production/x", rows)
+    context = spark.sparkContext
+    context.setJobGroup("archive", "archive")
+    try:
+        run.write_csv_copy("archive/x", "production/x", lambda df: df.withColumn("twice", F.col("id") * 2))
+        jobs_run = context.statusTracker().getJobIdsForGroup("archive")
+        assert jobs_run and all(len(context.statusTracker().getJobInfo(j).stageIds) == 1 for j in jobs_run)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    store = run.publish()
+    found = store.read_months("archive/x").select("id", "twice", "drop_month").collect()
+    assert sorted(found) == [(i, 2 * i, m) for i, m in sorted(rows.collect())]
+    assert store.months("archive/x") == run.replaced and store.read("archive/x", ["2025_04"]).count() == 0
+
+
 def test_star_rebuilt_from_the_archive_alone(spark, scratch):
     drop = edge_drop(spark)
     names = F.when(F.col("customer_id") == 1, F.lit('Ann, "A"\n ')).otherwise(F.col("first_name"))
